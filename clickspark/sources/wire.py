@@ -20,70 +20,65 @@ _TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def _type_of(value: Column) -> Column:
-    """Variant type name of a field, NULL when the key is absent."""
-    return F.when(value.isNotNull(), F.schema_of_variant(value))
-
-
-def decode_columns(value: Column) -> dict[str, Column]:
-    """Typed event columns plus ``reason`` (NULL when the message is accepted)."""
-    v = F.try_parse_json(value)
-    cols: dict[str, Column] = {}
-    reason = F.when(value.isNull(), F.lit("null_value")) \
-        .when(v.isNull(), F.lit("not_json")) \
-        .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_an_object"))
-
-    for name in STRING_FIELDS:
-        f = _field(v, name)
-        cols[name] = F.try_variant_get(f, "$", "string")
-        reason = reason.when(_type_of(f) != F.lit("STRING"), F.lit(f"bad_{name}")) \
-            .when(f.isNull(), F.lit(f"missing_{name}"))
-
-    t = _field(v, "event_time")
-    t_text = F.try_variant_get(t, "$", "string")
-    cols["event_time"] = F.try_to_timestamp(F.concat(t_text, F.lit("Z")), F.lit(TIME_FORMAT + "X"))
-    reason = reason.when(t.isNull(), F.lit("missing_event_time")) \
-        .when(_type_of(t) != F.lit("STRING"), F.lit("bad_event_time")) \
-        .when(~t_text.rlike(_TIME_PATTERN) | cols["event_time"].isNull(), F.lit("bad_event_time"))
-
-    u = _field(v, "user_id")
-    cols["user_id"] = F.try_variant_get(u, "$", "bigint")
-    reason = reason.when(u.isNull(), F.lit("missing_user_id")) \
-        .when(~_type_of(u).isin(_INTEGER_TYPES) | cols["user_id"].isNull() | (cols["user_id"] < 0),
-              F.lit("bad_user_id"))
-
-    r = _field(v, "referrer")
-    r_type = _type_of(r)
-    cols["referrer"] = F.coalesce(F.try_variant_get(r, "$", "string"), F.lit(""))
-    reason = reason.when(r_type.isNotNull() & (r_type != F.lit("NULL")) & (r_type != F.lit("STRING")),
-                         F.lit("bad_referrer"))
-
-    p = _field(v, "price")
-    p_type = _type_of(p)
-    exact = F.try_variant_get(p, "$", "decimal(38,18)")
-    fitted = F.try_variant_get(p, "$", "decimal(10,2)")
-    numeric = p_type.startswith("DECIMAL") | p_type.isin(_INTEGER_TYPES) | p_type.isin("DOUBLE", "FLOAT")
-    present = p_type.isNotNull() & (p_type != F.lit("NULL"))
-    cols["price"] = F.when(present, fitted).otherwise(F.lit(0).cast(PRICE_TYPE))
-    reason = reason.when(present & ~numeric, F.lit("bad_price")) \
-        .when(present & (fitted.isNull() | exact.isNull() | (fitted != exact)), F.lit("bad_price"))
-
-    cols["reason"] = reason
-    return cols
+ALL_FIELDS = STRING_FIELDS + ["event_time", "user_id", "referrer", "price"]
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """All messages with typed event columns and ``reason`` (NULL if accepted).
 
+    The value is parsed once, each field is extracted once, and the checks then
+    read plain columns. (Written as one expression, every branch of the reason
+    would re-parse the JSON, as Spark does not share work across branches.)
     The message key plays no part; the value alone decides.
     """
-    cols = decode_columns(F.col("value"))
     keep = [c for c in messages.columns if c != "value"] + ["value"]
-    return messages.select(*keep, *[cols[c].alias(c) for c in EVENT_COLUMNS], cols["reason"].alias("reason"))
+    parsed = messages.select(*keep, F.try_parse_json("value").alias("_v"))
+    fields = parsed.select(
+        *keep, F.when(F.col("_v").isNotNull(), F.schema_of_variant("_v")).alias("_root"),
+        *[F.try_variant_get("_v", f"$.{n}", "variant").alias(f"_f_{n}") for n in ALL_FIELDS])
+    typed = fields.select(
+        *keep, "_root",
+        *[F.when(F.col(f"_f_{n}").isNotNull(), F.schema_of_variant(f"_f_{n}")).alias(f"_t_{n}")
+          for n in ALL_FIELDS],
+        *[F.try_variant_get(f"_f_{n}", "$", "string").alias(n) for n in STRING_FIELDS + ["referrer"]],
+        F.try_variant_get("_f_event_time", "$", "string").alias("_time_text"),
+        F.try_variant_get("_f_user_id", "$", "bigint").alias("user_id"),
+        F.try_variant_get("_f_price", "$", "decimal(10,2)").alias("_price"),
+        F.try_variant_get("_f_price", "$", "decimal(38,18)").alias("_price_exact"))
+    with_time = typed.withColumn(
+        "event_time", F.try_to_timestamp(F.concat(F.col("_time_text"), F.lit("Z")), F.lit(TIME_FORMAT + "X")))
+
+    def t(n: str) -> Column:
+        return F.col(f"_t_{n}")
+
+    reason = F.when(F.col("value").isNull(), F.lit("null_value")) \
+        .when(F.col("_root").isNull(), F.lit("not_json")) \
+        .when(~F.col("_root").startswith("OBJECT"), F.lit("not_an_object"))
+    for n in STRING_FIELDS:
+        reason = reason.when(t(n).isNull(), F.lit(f"missing_{n}")) \
+            .when(t(n) != F.lit("STRING"), F.lit(f"bad_{n}"))
+    reason = reason.when(t("event_time").isNull(), F.lit("missing_event_time")) \
+        .when((t("event_time") != F.lit("STRING")) | ~F.col("_time_text").rlike(_TIME_PATTERN)
+              | F.col("event_time").isNull(), F.lit("bad_event_time"))
+    reason = reason.when(t("user_id").isNull(), F.lit("missing_user_id")) \
+        .when(~t("user_id").isin(_INTEGER_TYPES) | F.col("user_id").isNull() | (F.col("user_id") < 0),
+              F.lit("bad_user_id"))
+    reason = reason.when(t("referrer").isNotNull() & ~t("referrer").isin("VOID", "STRING"),
+                         F.lit("bad_referrer"))
+    price_present = t("price").isNotNull() & (t("price") != F.lit("VOID"))
+    numeric = t("price").startswith("DECIMAL") | t("price").isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT")
+    reason = reason.when(price_present & (~numeric | F.col("_price").isNull() | F.col("_price_exact").isNull()
+                                          | (F.col("_price") != F.col("_price_exact"))), F.lit("bad_price"))
+
+    price = F.when(price_present, F.col("_price")).otherwise(F.lit(0).cast(PRICE_TYPE))
+    out = [F.col(c) for c in keep]
+    out += [(price if c == "price" else F.coalesce(F.col("referrer"), F.lit("")) if c == "referrer"
+             else F.col(c)).alias(c) for c in EVENT_COLUMNS]
+    out.append(reason.alias("reason"))
+    # A filter on ``reason`` would otherwise be pushed below these projections
+    # with every expression inlined, re-parsing each message dozens of times.
+    # Filters on a generator's output stay above it.
+    return with_time.select(F.inline(F.array(F.struct(*out))))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
