@@ -106,11 +106,15 @@ def read_events(spark: SparkSession, table: str, since=None, until=None,
     return rows.select(*cols)
 
 
-def retained(events: DataFrame, now=None, days: int = 90) -> DataFrame:
-    """Rows that retention keeps: second-truncated time plus ``days`` after ``now``."""
+def _kept(now, days: int):
     from clickspark.plans.reports import now_literal
     limit = F.unix_seconds(now_literal(now)) - F.lit(int(days) * 86_400)
-    return events.where(whole_seconds("event_time") > limit)
+    return whole_seconds("event_time") > limit
+
+
+def retained(events: DataFrame, now=None, days: int = 90) -> DataFrame:
+    """Rows that retention keeps: second-truncated time plus ``days`` after ``now``."""
+    return events.where(_kept(now, days))
 
 
 def _month_bounds(ym: int) -> tuple[dt.datetime, dt.datetime]:
@@ -142,9 +146,11 @@ def expire_events(spark: SparkSession, table: str, now, days: int = 90) -> dict:
             files.remove_managed(spark, table, name)
             dropped.append(ym)
         elif start < keep_from:
+            month = read_table_rows(spark, table).where(F.col("ym") == ym).select(*EVENT_COLUMNS)
+            if not month.where(~_kept(now, days)).take(1):
+                continue
+            kept = month.where(_kept(now, days))
             staging = f"{table}/_staging-{run}"
-            month = read_table_rows(spark, table).where(F.col("ym") == ym)
-            kept = retained(month.select(*EVENT_COLUMNS), now, days)
             (with_partition_key(kept).withColumn("load", F.lit(f"expire-{run}"))
              .sortWithinPartitions(*SORT_KEY)
              .write.mode("overwrite").partitionBy("ym", "load").parquet(staging))
