@@ -18,8 +18,9 @@ How it runs without a self-join and without one task per hot key:
    anchor: ``a1`` is the newest step-1 second so far, ``a(i)`` the newest
    ``a(i-1)`` seen on a step-``i`` row within the window. The latest anchor is
    always the best one, as it leaves the most time for later steps.
-4. The deepest level per key is a max over buckets, unioned with every key at
-   level 0 so keys without step rows are kept.
+4. The deepest level per key is a max over buckets. Rows that are not steps
+   are reduced in the same pass to one level-0 row per key, so keys without
+   step rows are kept and the events are scanned once.
 """
 
 from __future__ import annotations
@@ -52,15 +53,22 @@ def funnel_levels(events: DataFrame, window_seconds: int = 3600, key: str = "ses
     for i, name in reversed(list(enumerate(steps, start=1))):
         step_index = F.when(F.col(step_column) == F.lit(name), F.lit(i)).otherwise(step_index)
 
-    step_rows = (events
-                 .where(F.col(step_column).isin(list(steps)))
-                 .select(F.col(key).alias("k"), step_index.alias("s"),
-                         whole_seconds(time_column).alias("t"))
-                 .distinct())
+    # One scan: rows that are not steps collapse to one (key, 0, NULL) row per
+    # key, which keeps keys without steps at level 0.
+    is_step = F.col(step_column).isin(list(steps))
+    rows = events.select(F.col(key).alias("k"),
+                         F.when(is_step, step_index).otherwise(F.lit(0)).alias("s"),
+                         F.when(is_step, whole_seconds(time_column)).alias("t"),
+                         *[F.struct(F.col(time_column).alias("t"), F.col("event_id").alias("id"),
+                                    F.col(c).alias("v")).alias(f"first_{c}") for c in first_of])
+    if first_of:
+        step_rows = rows.groupBy("k", "s", "t").agg(*[F.min(f"first_{c}").alias(f"first_{c}") for c in first_of])
+    else:
+        step_rows = rows.distinct()
 
     bucket = F.floor(F.col("t") / F.lit(width)).cast("long")
     carried = step_rows.withColumn(
-        "b", F.explode(F.when(F.col("s") < F.lit(n), F.array(bucket, bucket + 1))
+        "b", F.explode(F.when((F.col("s") > 0) & (F.col("s") < F.lit(n)), F.array(bucket, bucket + 1))
                        .otherwise(F.array(bucket))))
 
     w = (Window.partitionBy("k", "b").orderBy("t")
@@ -74,14 +82,7 @@ def funnel_levels(events: DataFrame, window_seconds: int = 3600, key: str = "ses
         solved = solved.withColumn(f"a{i}", F.max(F.col(f"c{i}")).over(w))
         level = F.when(F.col(f"c{i}").isNotNull(), F.lit(i)).otherwise(level)
 
-    reached = solved.select(F.col("k"), level.alias("level"))
-
-    every_key = events.select(
-        F.col(key).alias("k"), F.lit(0).alias("level"),
-        *[F.struct(F.col(time_column).alias("t"), F.col("event_id").alias("id"),
-                   F.col(c).alias("v")).alias(f"first_{c}") for c in first_of])
-
-    combined = every_key.unionByName(reached, allowMissingColumns=True)
+    combined = solved.select(F.col("k"), level.alias("level"), *[f"first_{c}" for c in first_of])
     aggs = [F.max("level").cast("int").alias("level")]
     aggs += [F.min(f"first_{c}").getField("v").alias(c) for c in first_of]
     return combined.groupBy(F.col("k").alias(key)).agg(*aggs)

@@ -33,7 +33,9 @@ def number_within(rows: DataFrame, key: str, order_by: Sequence[str],
              .withColumn("_rn", F.row_number().over(w))
              .withColumn("_prev", F.lag(time_column).over(w)))
 
-    sizes = local.groupBy(key, "_minute").agg(
+    # Bucket sizes straight from the rows: a map-side-combined aggregate, so the
+    # window above is not computed a second time for them.
+    sizes = bucketed.groupBy(key, "_minute").agg(
         F.count(F.lit(1)).alias("_n"), F.max(time_column).alias("_last"))
     wk = Window.partitionBy(key).orderBy("_minute")
     offsets = sizes.select(
