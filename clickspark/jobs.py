@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickspark.plans import audit, behavior, insights, reports, rollup, storage, timeseries, workload
+from clickspark.plans import audit, behavior, delivery, insights, reports, rollup, storage, timeseries, workload
 from clickspark.session import new_work_dir
 from clickspark.sources import event_table, wire
 from clickspark.sources.publish import publish_events
@@ -73,6 +73,14 @@ def busiest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.busiest_sessions(load_events(spark, data_dir), 10)
 
 
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behavior.session_summary(load_events(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behavior.cohort_retention(load_events(spark, data_dir))
+
+
 def user_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.user_latest_state(load_events(spark, data_dir))
 
@@ -193,6 +201,14 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.duplicate_event_ids(load_events(spark, data_dir))
 
 
+def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.redelivered_messages(load_messages(spark, data_dir))
+
+
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.message_lateness(load_messages(spark, data_dir))
+
+
 # The rollup.
 
 def read_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -236,3 +236,67 @@ SELECT device, CAST(level AS INTEGER) AS level, count(*) AS sessions,
             // (2 * sum(count(*)) OVER (PARTITION BY device)) AS DOUBLE) / 10 AS pct_of_device
 FROM lv JOIN first_device USING (session_id) GROUP BY device, level
 """
+
+
+def session_summary(events: DataFrame) -> DataFrame:
+    """One row per session: its user, start, end, length, events, views,
+    purchases and purchase revenue, in a single map-side-combined aggregate."""
+    purchase = exact_type("purchase")
+    first = F.min(F.struct("event_time", "event_id", "user_id"))
+    return (events.groupBy("session_id")
+            .agg(first.alias("f"), F.max("event_time").alias("last_event"),
+                 F.count(F.lit(1)).alias("events"),
+                 F.sum(exact_type("page_view").cast("long")).alias("page_views"),
+                 F.sum(purchase.cast("long")).alias("purchases"),
+                 F.coalesce(F.sum(F.when(purchase, F.col("price"))), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+            .select("session_id", F.col("f.user_id").alias("user_id"), F.col("f.event_time").alias("first_event"),
+                    "last_event",
+                    (F.unix_seconds("last_event") - F.unix_seconds(F.col("f.event_time"))).alias("duration_seconds"),
+                    "events", "page_views", "purchases", "revenue"))
+
+
+SESSION_SUMMARY_SQL = """
+SELECT session_id, arg_min(user_id, (event_time, event_id, user_id)) AS user_id,
+       min(event_time) AS first_event, max(event_time) AS last_event,
+       CAST(epoch(date_trunc('second', max(event_time))) - epoch(date_trunc('second', min(event_time))) AS BIGINT)
+         AS duration_seconds,
+       count(*) AS events, count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(price) FILTER (WHERE event_type = 'purchase'), 0) AS DECIMAL(20,2)) AS revenue
+FROM clickstream_events GROUP BY session_id
+"""
+
+
+def _monday(day):
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
+
+
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """Weekly cohorts: users by the Monday-starting UTC week of their first
+    active day, and how many of them are active in each later calendar week.
+
+    Works from each user's distinct active days (bounded by days of history),
+    so only one row per user crosses the shuffle.
+    """
+    per_user = _active_days(events).withColumn("cohort_week", _monday(F.element_at("active_days", 1)))
+    weeks = per_user.select("cohort_week", F.explode(F.array_distinct(F.transform(
+        "active_days", lambda d: F.floor(F.datediff(d, F.col("cohort_week")) / F.lit(7)).cast("int"))))
+        .alias("weeks_since_first"))
+    counts = weeks.groupBy("cohort_week", "weeks_since_first").agg(F.count(F.lit(1)).alias("users"))
+    # One row per (cohort, week) reaches this window: a few thousand at most per decade.
+    size = F.max(F.when(F.col("weeks_since_first") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
+    return counts.select("cohort_week", "weeks_since_first", "users", size.alias("cohort_users"),
+                         (F.col("users") / size).alias("retention"))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, {sql_utc_date('event_time')} AS day FROM clickstream_events),
+f AS (SELECT user_id, CAST(date_trunc('week', min(day)) AS DATE) AS cohort_week FROM d GROUP BY user_id),
+w AS (SELECT DISTINCT d.user_id, f.cohort_week, CAST(floor((d.day - f.cohort_week) / 7) AS INTEGER) AS weeks_since_first
+      FROM d JOIN f USING (user_id)),
+c AS (SELECT cohort_week, weeks_since_first, count(*) AS users FROM w GROUP BY 1, 2)
+SELECT cohort_week, weeks_since_first, users,
+       max(users) FILTER (WHERE weeks_since_first = 0) OVER (PARTITION BY cohort_week) AS cohort_users,
+       users / max(users) FILTER (WHERE weeks_since_first = 0) OVER (PARTITION BY cohort_week) AS retention
+FROM c
+"""

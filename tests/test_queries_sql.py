@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickspark import jobs
-from clickspark.plans import audit, behavior, insights, reports, rollup, timeseries, workload
+from clickspark.plans import audit, behavior, delivery, insights, reports, rollup, timeseries, workload
 from tests.compare import as_rows, duck
 
 CASES = {
@@ -50,6 +50,9 @@ CASES = {
     "minute_series_last_hour": timeseries.MINUTE_SERIES_LAST_HOUR_SQL,
     "daily_event_series": timeseries.DAILY_EVENT_SERIES_SQL,
     "workload_summary": workload.WORKLOAD_SUMMARY_SQL,
+    "session_summary": behavior.SESSION_SUMMARY_SQL,
+    "cohort_retention": behavior.COHORT_RETENTION_SQL,
+    "redelivered_messages": delivery.REDELIVERED_MESSAGES_SQL,
 }
 
 

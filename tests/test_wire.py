@@ -151,3 +151,29 @@ def test_encoded_json_shape(spark, sf_dir):
     assert set(body) == set(EVENT_COLUMNS)
     assert re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}", body["event_time"])
     assert isinstance(body["user_id"], int)
+
+
+def test_message_lateness_against_python(spark, odd_dir):
+    import math
+    from collections import defaultdict
+
+    from clickspark.plans.delivery import message_lateness
+    m = tables.load_messages(spark, odd_dir)
+    late = defaultdict(list)
+    for r in m.collect():
+        if _python_accepts(r.value):
+            body = json.loads(r.value)
+            when = dt.datetime.strptime(body["event_time"], "%Y-%m-%d %H:%M:%S.%f").replace(tzinfo=dt.timezone.utc)
+            late[r.partition].append(math.floor(r.broker_time.timestamp()) - math.floor(when.timestamp()))
+    got = {r.partition: r for r in message_lateness(m).collect()}
+    assert set(got) == set(late)
+    for p, values in late.items():
+        values.sort()
+        row = got[p]
+        assert row.events == len(values) and row.max_seconds == values[-1]
+        assert row.over_1_hour == sum(v > 3600 for v in values)
+        assert row.over_1_day == sum(v > 86_400 for v in values)
+        assert row.over_90_days == sum(v > 90 * 86_400 for v in values)
+        for q, value in ((0.5, row.p50_seconds), (0.99, row.p99_seconds)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(k - math.ceil(q * len(values))) for k in ranks) <= math.ceil(0.001 * len(values))
