@@ -10,9 +10,10 @@ How it runs without a self-join and without one task per hot key:
 1. Step rows are reduced to distinct ``(key, step, second)``; repeats change
    nothing, and the reduction is a map-side-combined aggregate, so even a key
    holding a third of all rows shrinks to at most ``steps * seconds`` rows.
-2. Time is cut into buckets of ``window_seconds``. A chain that ends in bucket
-   ``b`` starts in ``b - 1`` or ``b``, so every non-final step row is also
-   copied into the next bucket and each ``(key, bucket)`` is solved alone.
+2. Time is cut into buckets of several windows. A chain that ends in bucket
+   ``b`` starts in ``b`` or within one window before it, so non-final step
+   rows in the last window of a bucket are also copied into the next bucket,
+   and each ``(key, bucket)`` is solved alone.
 3. Inside a bucket one window, ordered by second with a RANGE frame up to the
    current second (same-second rows are peers), carries the latest usable
    anchor: ``a1`` is the newest step-1 second so far, ``a(i)`` the newest
@@ -33,6 +34,10 @@ from pyspark.sql import functions as F
 from clickspark.functions.time import whole_seconds
 from clickspark.schema import FUNNEL_STEPS
 
+# Time buckets span this many windows: only rows in a bucket's last window
+# can start a chain that ends in the next bucket, so only they are copied.
+BUCKET_WINDOWS = 8
+
 
 def funnel_levels(events: DataFrame, window_seconds: int = 3600, key: str = "session_id",
                   steps: Sequence[str] = FUNNEL_STEPS, step_column: str = "event_type",
@@ -47,7 +52,7 @@ def funnel_levels(events: DataFrame, window_seconds: int = 3600, key: str = "ses
     if window_seconds < 0:
         raise ValueError("window_seconds must be >= 0")
     n = len(steps)
-    width = max(int(window_seconds), 1)
+    width = max(int(window_seconds), 1) * BUCKET_WINDOWS
 
     step_index = F.lit(None).cast("int")
     for i, name in reversed(list(enumerate(steps, start=1))):
@@ -67,9 +72,10 @@ def funnel_levels(events: DataFrame, window_seconds: int = 3600, key: str = "ses
         step_rows = rows.distinct()
 
     bucket = F.floor(F.col("t") / F.lit(width)).cast("long")
+    reaches_next = (F.col("s") > 0) & (F.col("s") < F.lit(n)) & \
+        (F.pmod(F.col("t"), F.lit(width)) >= F.lit(width - int(window_seconds)))
     carried = step_rows.withColumn(
-        "b", F.explode(F.when((F.col("s") > 0) & (F.col("s") < F.lit(n)), F.array(bucket, bucket + 1))
-                       .otherwise(F.array(bucket))))
+        "b", F.explode(F.when(reaches_next, F.array(bucket, bucket + 1)).otherwise(F.array(bucket))))
 
     w = (Window.partitionBy("k", "b").orderBy("t")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))

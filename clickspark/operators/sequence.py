@@ -13,8 +13,9 @@ the whole table:
    matches inside the bucket and its first and last kinds.
 2. Bucket summaries ``(first kind, last kind, matches)`` compose in order:
    ``a + b`` adds one match when ``a`` ends with ``first`` and ``b`` starts
-   with ``then``. They are folded per ``(key, day)`` and then per key with
-   sorted arrays, each bounded by minutes per day and days of history.
+   with ``then``. With a key they are folded per key (bounded by the key's
+   active minutes); without one, per day and then over the days, so no array
+   grows beyond minutes per day or days of history.
 """
 
 from __future__ import annotations
@@ -65,18 +66,21 @@ def sequence_matches(events: DataFrame, first: Column, then: Column,
         F.max_by("kind", order_struct).alias("l"),
         F.sum("hit").cast("long").alias("m"))
 
+    minute_struct = F.struct("minute", "f", "l", "m")
+    if key:
+        # Per key, the minute summaries are bounded by the key's active minutes,
+        # so they fold in one step; every key joins the same aggregate so keys
+        # without matching rows are kept with 0.
+        every_key = events.select(F.col(key))
+        folded = (per_minute.select(key, minute_struct.alias("d"))
+                  .unionByName(every_key, allowMissingColumns=True)
+                  .groupBy(key).agg(_fold(F.collect_list("d")).alias("s")))
+        return folded.select(key, F.coalesce(F.col("s.m"), F.lit(0)).cast("long").alias(output))
+
     per_day = (per_minute
                .withColumn("day", F.floor(F.col("minute") / F.lit(1440)).cast("long"))
-               .groupBy(*keys, "day")
-               .agg(_fold(F.collect_list(F.struct("minute", "f", "l", "m"))).alias("s"))
-               .select(*keys, "day", "s.f", "s.l", "s.m"))
-
-    day_struct = F.struct("day", "f", "l", "m")
-    if not key:
-        total = per_day.agg(_fold(F.collect_list(day_struct)).alias("s"))
-        return total.select(F.coalesce(F.col("s.m"), F.lit(0)).cast("long").alias(output))
-
-    every_key = events.select(F.col(key))
-    folded_input = per_day.select(key, day_struct.alias("d")).unionByName(every_key, allowMissingColumns=True)
-    folded = folded_input.groupBy(key).agg(_fold(F.collect_list("d")).alias("s"))
-    return folded.select(key, F.col("s.m").cast("long").alias(output))
+               .groupBy("day")
+               .agg(_fold(F.collect_list(minute_struct)).alias("s"))
+               .select("day", "s.f", "s.l", "s.m"))
+    total = per_day.agg(_fold(F.collect_list(F.struct("day", "f", "l", "m"))).alias("s"))
+    return total.select(F.coalesce(F.col("s.m"), F.lit(0)).cast("long").alias(output))
