@@ -97,9 +97,14 @@ def encode_events(events: DataFrame) -> DataFrame:
     """One ``(key, value)`` message per event: key is the session, value the JSON
     object of the 11 fields with ``event_time`` as UTC text and ``price`` a
     number with two decimals."""
+    # date_format renders in the session zone; shifting by that zone first
+    # makes the text UTC whatever the session zone is.
+    zone = events.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+    utc_wall = F.to_utc_timestamp(F.col("event_time"), zone) if zone not in ("UTC", "Z", "Etc/UTC") \
+        else F.col("event_time")
     body = F.struct(
         "event_id",
-        F.date_format("event_time", TIME_FORMAT).alias("event_time"),
+        F.date_format(utc_wall, TIME_FORMAT).alias("event_time"),
         "event_type", "user_id", "session_id", "url", "referrer", "device", "browser", "country",
         "price")
     return events.select(F.col("session_id").alias("key"), F.to_json(body).alias("value"))

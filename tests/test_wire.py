@@ -177,3 +177,15 @@ def test_message_lateness_against_python(spark, odd_dir):
         for q, value in ((0.5, row.p50_seconds), (0.99, row.p99_seconds)):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(k - math.ceil(q * len(values))) for k in ranks) <= math.ceil(0.001 * len(values))
+
+
+def test_encoding_is_utc_in_any_session_zone(spark):
+    from tests.fixtures import edge_events
+    df = edge_events(spark).limit(1)
+    before = wire.encode_events(df).first().value
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = wire.encode_events(df).first().value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after and '"event_time":"2024-01-31 23:00:00.000"' in after
