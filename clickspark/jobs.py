@@ -209,6 +209,10 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.message_lateness(load_messages(spark, data_dir))
 
 
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.offset_gaps(load_messages(spark, data_dir))
+
+
 # The rollup.
 
 def read_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,6 +304,18 @@ def drop_event_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_table.read_events(spark, table, with_ym=True)
 
 
+def compact_event_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load the history, ingest the topic, then merge each month's loads;
+    returns the month layout after compaction."""
+    work = new_work_dir(spark, "compact-months")
+    table = f"{work}/events"
+    event_table.write_events(spark, load_events(spark, data_dir), table)
+    messages = read_event_stream(spark, "files", path=data_dir, file_name="event_messages.parquet")
+    ingest.start_ingest(spark, messages, f"{work}/checkpoint", table=table, once=True).awaitTermination()
+    event_table.compact_months(spark, table)
+    return storage.layout_audit(spark, table)
+
+
 def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.decode_events(load_messages(spark, data_dir))
 

@@ -50,3 +50,39 @@ def message_lateness(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
                  q.alias("q"), F.max("lateness_seconds").alias("max_seconds"))
             .select("partition", "events", "over_1_hour", "over_1_day", "over_90_days",
                     F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p99_seconds"), "max_seconds"))
+
+
+OFFSET_BUCKET = 1 << 20
+
+
+def offset_gaps(messages: DataFrame, bucket_size: int = OFFSET_BUCKET) -> DataFrame:
+    """Ranges of offsets missing inside each topic partition.
+
+    A partition can hold a large share of all messages, so offsets are cut
+    into buckets (2^20 offsets by default): gaps inside a bucket come from a window per
+    ``(partition, bucket)``, and gaps between buckets from a window over the
+    bucket summaries (one row per bucket), so no task holds a whole partition.
+    """
+    from pyspark.sql import Window
+    rows = messages.select("partition", "offset",
+                           F.floor(F.col("offset") / F.lit(bucket_size)).cast("long").alias("bucket"))
+    w = Window.partitionBy("partition", "bucket").orderBy("offset")
+    inside = (rows.withColumn("prev", F.lag("offset").over(w))
+              .where(F.col("offset") - F.col("prev") > 1)
+              .select("partition", (F.col("prev") + 1).alias("gap_start"), (F.col("offset") - 1).alias("gap_end")))
+    buckets = rows.groupBy("partition", "bucket").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    wb = Window.partitionBy("partition").orderBy("bucket")
+    between = (buckets.withColumn("prev_hi", F.lag("hi").over(wb))
+               .where(F.col("lo") - F.col("prev_hi") > 1)
+               .select("partition", (F.col("prev_hi") + 1).alias("gap_start"), (F.col("lo") - 1).alias("gap_end")))
+    return (inside.unionByName(between)
+            .withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
+            .orderBy("partition", "gap_start"))
+
+
+OFFSET_GAPS_SQL = """
+SELECT partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM (SELECT partition, "offset", lag("offset") OVER (PARTITION BY partition ORDER BY "offset") AS prev
+      FROM event_messages)
+WHERE "offset" - prev > 1 ORDER BY partition, gap_start
+"""

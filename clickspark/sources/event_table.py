@@ -40,20 +40,43 @@ def with_partition_key(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS, year_month("event_time").alias("ym"))
 
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def planned_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Write tasks for ``df``: its estimated input size over ``target_bytes``.
+
+    The estimate is the optimizer's (file sizes for a scan), read on the
+    driver without touching data, so output files come out near the target
+    size at any scale instead of a fixed shuffle-partition count.
+    """
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(-(-size // target_bytes), 1_000_000))
+
+
+def _write_sorted(rows: DataFrame, path: str, partitions: int | None) -> None:
+    """Range-partition on the sort key, sort inside each task, write by month and load."""
+    n = partitions or planned_partitions(rows)
+    (rows.repartitionByRange(n, *SORT_KEY).sortWithinPartitions(*SORT_KEY)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ym", "load").parquet(path))
+
+
 def write_events(spark: SparkSession, events: DataFrame, table: str, load: str | None = None,
                  partitions: int | None = None) -> str:
     """Bulk-load ``events`` into ``table`` (created if absent); returns the load tag.
 
-    Values are stored unchanged: no row is dropped, merged or fixed.
+    Values are stored unchanged: no row is dropped, merged or fixed. Rows are
+    range-partitioned on ``(ym, event_type, country, event_time)``, so each
+    file covers a narrow slice of that key and its min/max statistics skip well.
     """
     ensure_utc(spark)
     create_table(spark, table)
     load = load or f"bulk-{uuid.uuid4().hex[:12]}"
-    rows = with_partition_key(events).withColumn("load", F.lit(load))
-    ranged = rows.repartitionByRange(partitions, *SORT_KEY) if partitions else rows.repartitionByRange(*SORT_KEY)
-    (ranged.sortWithinPartitions(*SORT_KEY)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ym", "load").parquet(table))
+    _write_sorted(with_partition_key(events).withColumn("load", F.lit(load)), table, partitions)
     return load
 
 
@@ -149,21 +172,53 @@ def expire_events(spark: SparkSession, table: str, now, days: int = 90) -> dict:
             month = read_table_rows(spark, table).where(F.col("ym") == ym).select(*EVENT_COLUMNS)
             if not month.where(~_kept(now, days)).take(1):
                 continue
-            kept = month.where(_kept(now, days))
-            staging = f"{table}/_staging-{run}"
-            (with_partition_key(kept).withColumn("load", F.lit(f"expire-{run}"))
-             .sortWithinPartitions(*SORT_KEY)
-             .write.mode("overwrite").partitionBy("ym", "load").parquet(staging))
-            old = f"{table}/_replaced-{run}/{name}"
-            files.rename(spark, f"{table}/{name}", old)
-            if files.exists(spark, f"{staging}/{name}"):
-                files.rename(spark, f"{staging}/{name}", f"{table}/{name}")
-            files.remove_managed(spark, table, f"_replaced-{run}")
-            files.remove_managed(spark, table, f"_staging-{run}")
+            _swap_month(spark, table, name, month.where(_kept(now, days)), run, f"expire-{run}")
             rewritten.append(ym)
     return {"dropped": dropped, "rewritten": rewritten}
 
 
+def _swap_month(spark: SparkSession, table: str, name: str, rows: DataFrame, run: str, tag: str,
+                partitions: int | None = None) -> None:
+    """Write ``rows`` as the new content of month folder ``name`` and swap it in.
+
+    The new month is written beside the table, then the old folder is renamed
+    away and the new one renamed into place; readers see the old month or the
+    new one, never a mix.
+    """
+    staging = f"{table}/_staging-{run}"
+    _write_sorted(with_partition_key(rows).withColumn("load", F.lit(tag)), staging, partitions)
+    files.rename(spark, f"{table}/{name}", f"{table}/_replaced-{run}/{name}")
+    if files.exists(spark, f"{staging}/{name}"):
+        files.rename(spark, f"{staging}/{name}", f"{table}/{name}")
+    files.remove_managed(spark, table, f"_replaced-{run}")
+    files.remove_managed(spark, table, f"_staging-{run}")
+
+
+def compact_months(spark: SparkSession, table: str, min_loads: int = 2, yms: list[int] | None = None) -> list[int]:
+    """Merge each month's many small loads (one per micro-batch) into one sorted load.
+
+    Months with fewer than ``min_loads`` loads are left alone. Rows are
+    unchanged; only the number and order of files change. Returns the months
+    rewritten. Run it for months that ingestion no longer writes to, or with
+    ingestion paused: a batch landing in a month during its rewrite is lost
+    with the old folder.
+    """
+    done = []
+    run = uuid.uuid4().hex[:12]
+    for name in sorted(files.list_dirs(spark, table)):
+        if not name.startswith("ym="):
+            continue
+        ym = int(name[3:])
+        if yms is not None and ym not in yms:
+            continue
+        if len(files.list_dirs(spark, f"{table}/{name}")) < min_loads:
+            continue
+        month = read_table_rows(spark, table).where(F.col("ym") == ym).select(*EVENT_COLUMNS)
+        _swap_month(spark, table, name, month, f"{run}-{ym}", f"compact-{run}")
+        done.append(ym)
+    return done
+
+
 def drop_month(spark: SparkSession, table: str, ym: int) -> bool:
     """Delete one month's folder; a month that is absent changes nothing."""
     return files.remove_managed(spark, table, f"ym={int(ym)}")

@@ -106,3 +106,24 @@ def test_expire_rewrites_the_boundary_month(spark):
     assert done == {"dropped": [202401], "rewritten": [202402]}
     left = sorted(r.event_id for r in event_table.read_events(spark, path).collect())
     assert left == ["000000000003", "000000000004", "000000000005"]
+
+
+def test_compact_months_merges_small_loads(spark, sf_dir):
+    path = os.path.join(tempfile.mkdtemp(prefix="events-"), "events")
+    event_table.create_table(spark, path)
+    source = tables.load_events(spark, sf_dir).withColumn("part", F.abs(F.hash("event_id")) % 4)
+    for i in range(4):
+        event_table.append_batch(source.where(F.col("part") == i).drop("part"), path, f"batch-{i}")
+    before = sorted(event_table.read_events(spark, path, with_ym=True).collect())
+    done = event_table.compact_months(spark, path)
+    assert done and sorted(event_table.read_events(spark, path, with_ym=True).collect()) == before
+    for month in (d for d in os.listdir(path) if d.startswith("ym=")):
+        assert len(os.listdir(os.path.join(path, month))) == 1
+    assert event_table.compact_months(spark, path) == []
+    assert not [d for d in os.listdir(path) if d.startswith("_staging") or d.startswith("_replaced")]
+
+
+def test_planned_partitions_follow_input_size(spark, sf_dir):
+    df = tables.load_events(spark, sf_dir)
+    assert event_table.planned_partitions(df) == 1
+    assert event_table.planned_partitions(df, target_bytes=64 * 1024) > 1

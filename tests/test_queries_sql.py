@@ -53,6 +53,7 @@ CASES = {
     "session_summary": behavior.SESSION_SUMMARY_SQL,
     "cohort_retention": behavior.COHORT_RETENTION_SQL,
     "redelivered_messages": delivery.REDELIVERED_MESSAGES_SQL,
+    "offset_gaps": delivery.OFFSET_GAPS_SQL,
 }
 
 

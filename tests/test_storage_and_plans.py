@@ -59,3 +59,11 @@ def test_no_rows_reach_the_driver_for_the_busiest_session(spark, sf_dir):
     plan = _plan(df)
     assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan
     assert df.where(F.col("step") == 1).count() == 1
+
+
+def test_compacted_months_keep_every_row(spark, sf_dir):
+    from clickspark.sources import wire
+    got = jobs.compact_event_months(spark, sf_dir).collect()
+    accepted = wire.decode_events(tables.load_messages(spark, sf_dir)).count()
+    assert sum(r.rows for r in got) == tables.load_events(spark, sf_dir).count() + accepted
+    assert all(r.files >= 1 for r in got)

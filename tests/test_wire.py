@@ -189,3 +189,18 @@ def test_encoding_is_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after and '"event_time":"2024-01-31 23:00:00.000"' in after
+
+
+@pytest.mark.parametrize("bucket_size", [3, 1 << 20])
+def test_offset_gaps_against_python(spark, bucket_size):
+    import random
+
+    from clickspark.plans.delivery import offset_gaps
+    rnd = random.Random(bucket_size)
+    offsets = {p: sorted(set(rnd.sample(range(200), 120))) for p in range(3)}
+    rows = [("t", p, o, "k", "v", None) for p, os_ in offsets.items() for o in os_]
+    rows += rows[:5]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = [(r.partition, r.gap_start, r.gap_end, r.missing) for r in offset_gaps(df, bucket_size).collect()]
+    expected = [(p, a + 1, b - 1, b - a - 1) for p, os_ in offsets.items() for a, b in zip(os_, os_[1:]) if b - a > 1]
+    assert got == sorted(expected)
