@@ -42,13 +42,14 @@ def round_half_up(value: Column, scale: int, precision: int | None = None) -> Co
     return rounded
 
 
-def approx_distinct(value, lg_entries: int = 16) -> Column:
+def approx_distinct(value, lg_entries: int = 18) -> Column:
     """Distinct count from a theta sketch with ``2**lg_entries`` nominal entries.
 
     The sketch is exact up to the nominal entry count and has a relative
-    standard error of about ``1 / sqrt(2**lg_entries)`` above it (0.4% at 16).
-    Sketch states merge across partitions, so the count is a single pass with
-    map-side partial aggregation.
+    standard error of about ``1 / sqrt(2**lg_entries)`` above it (0.2% at 18,
+    so 1% is five standard errors). Sketch states merge across partitions, so
+    the count is a single pass with map-side partial aggregation, and a task's
+    partial sketch holds no more entries than the values that task saw.
     """
     col = value if isinstance(value, Column) else F.col(value)
     return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_entries)).cast("long")
