@@ -15,8 +15,13 @@ from clickspark.schema import MESSAGE_SCHEMA
 
 def kafka_options(bootstrap_servers: str, topic: str = "clickstream", starting: str = "earliest",
                   username: str | None = None, password: str | None = None,
-                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
-    """Reader options for the topic: TLS with SCRAM-SHA-256 when credentials are given."""
+                  max_offsets_per_trigger: int | None = None,
+                  min_partitions: int | None = None) -> dict[str, str]:
+    """Reader options for the topic: TLS with SCRAM-SHA-256 when credentials are given.
+
+    ``min_partitions`` splits each topic partition's offset range into more
+    Spark tasks, so decoding is not limited to one task per topic partition.
+    """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
     opts = {
@@ -35,6 +40,8 @@ def kafka_options(bootstrap_servers: str, topic: str = "clickstream", starting:
         })
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 

@@ -144,3 +144,13 @@ def test_user_state_upserts(spark):
     assert sorted(user_state.read_user_state(spark, state_path).collect()) == expected
     state.compact()
     assert sorted(user_state.read_user_state(spark, state_path).collect()) == expected
+
+
+def test_kafka_options():
+    from clickspark.streaming.source import kafka_options
+    opts = kafka_options("broker:9093", starting="latest", username="u", password="p",
+                         max_offsets_per_trigger=1000, min_partitions=48)
+    assert opts["subscribe"] == "clickstream" and opts["startingOffsets"] == "latest"
+    assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.mechanism"] == "SCRAM-SHA-256"
+    assert opts["maxOffsetsPerTrigger"] == "1000" and opts["minPartitions"] == "48"
+    assert "kafka.security.protocol" not in kafka_options("broker:9092")
