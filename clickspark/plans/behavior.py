@@ -99,6 +99,13 @@ def user_active_days(events: DataFrame) -> DataFrame:
         "user_id", F.element_at("active_days", 1).alias("first_day"), "active_days")
 
 
+USER_ACTIVE_DAYS_SQL = f"""
+SELECT user_id, min({sql_utc_date('event_time')}) AS first_day,
+       list(DISTINCT {sql_utc_date('event_time')} ORDER BY {sql_utc_date('event_time')}) AS active_days
+FROM clickstream_events GROUP BY user_id
+"""
+
+
 def retention_curve(events: DataFrame) -> DataFrame:
     """Users active exactly N calendar days after their own first day."""
     offsets = _active_days(events).select(F.explode(F.transform(

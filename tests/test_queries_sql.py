@@ -35,6 +35,7 @@ CASES = {
     "view_then_purchase": behavior.VIEW_THEN_PURCHASE_SQL,
     "view_then_purchase_by_session": behavior.VIEW_THEN_PURCHASE_BY_SESSION_SQL,
     "retention_curve": behavior.RETENTION_CURVE_SQL,
+    "user_active_days": behavior.USER_ACTIVE_DAYS_SQL,
     "session_steps": behavior.SESSION_STEPS_SQL,
     "session_timeline": behavior.SESSION_TIMELINE_SQL,
     "user_latest_state": behavior.USER_LATEST_STATE_SQL,
