@@ -45,6 +45,10 @@ def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.funnel_by_device(load_events(spark, data_dir), 3600)
 
 
+def funnel_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behavior.funnel_by_referrer(load_events(spark, data_dir), 3600)
+
+
 def view_then_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.view_then_purchase(load_events(spark, data_dir))
 
@@ -219,6 +223,10 @@ def read_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.read_minute_rollup(load_rollup(spark, data_dir))
 
 
+def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollup.hourly_rollup(load_rollup(spark, data_dir))
+
+
 def rollup_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.rollup_dashboard(load_rollup(spark, data_dir), 20)
 

@@ -45,14 +45,25 @@ def funnel_report(events: DataFrame, window_seconds: int = 3600) -> DataFrame:
             .orderBy("level"))
 
 
+def funnel_by(events: DataFrame, column: str, window_seconds: int = 3600,
+              pct_name: str | None = None) -> DataFrame:
+    """Funnel levels split by the value of ``column`` on each session's first row."""
+    levels = funnel_levels(events, window_seconds, first_of=[column])
+    per = levels.groupBy(column, "level").agg(F.count(F.lit(1)).alias("sessions"))
+    # One row per (value, level): at most four per value reach this window.
+    total = F.sum("sessions").over(Window.partitionBy(column))
+    return per.select(column, F.col("level").cast("int"), "sessions",
+                      _percent(F.col("sessions"), total).alias(pct_name or f"pct_of_{column}"))
+
+
 def funnel_by_device(events: DataFrame, window_seconds: int = 3600) -> DataFrame:
     """Funnel levels split by the device each session started on."""
-    levels = funnel_levels(events, window_seconds, first_of=["device"])
-    per = levels.groupBy("device", "level").agg(F.count(F.lit(1)).alias("sessions"))
-    # One row per (device, level): at most four per device reach this window.
-    total = F.sum("sessions").over(Window.partitionBy("device"))
-    return per.select("device", F.col("level").cast("int"), "sessions",
-                      _percent(F.col("sessions"), total).alias("pct_of_device"))
+    return funnel_by(events, "device", window_seconds)
+
+
+def funnel_by_referrer(events: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Funnel levels split by the referrer each session started from ('' is direct)."""
+    return funnel_by(events, "referrer", window_seconds)
 
 
 def view_then_purchase(events: DataFrame) -> DataFrame:
@@ -234,16 +245,19 @@ SELECT CAST(level AS INTEGER) AS level, count(*) AS sessions,
 FROM lv GROUP BY level ORDER BY level
 """
 
-FUNNEL_BY_DEVICE_SQL = _FUNNEL_SQL.format(w=3600) + """
-, first_device AS (
-  SELECT session_id, arg_min(device, (event_time, event_id, device)) AS device
+_FUNNEL_BY_SQL = _FUNNEL_SQL.format(w=3600) + """
+, first_value AS (
+  SELECT session_id, arg_min({c}, (event_time, event_id, {c})) AS {c}
   FROM clickstream_events GROUP BY session_id)
-SELECT device, CAST(level AS INTEGER) AS level, count(*) AS sessions,
-       CAST((2000 * count(*) + sum(count(*)) OVER (PARTITION BY device))
-            // (2 * sum(count(*)) OVER (PARTITION BY device)) AS DOUBLE) / 10 AS pct_of_device
-FROM lv JOIN first_device USING (session_id) GROUP BY device, level
+SELECT {c}, CAST(level AS INTEGER) AS level, count(*) AS sessions,
+       CAST((2000 * count(*) + sum(count(*)) OVER (PARTITION BY {c}))
+            // (2 * sum(count(*)) OVER (PARTITION BY {c})) AS DOUBLE) / 10 AS pct_of_{c}
+FROM lv JOIN first_value USING (session_id) GROUP BY {c}, level
 """
 
+FUNNEL_BY_DEVICE_SQL = _FUNNEL_BY_SQL.replace("{c}", "device")
+FUNNEL_BY_REFERRER_SQL = _FUNNEL_BY_SQL.replace("{c}", "referrer")
+
 
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per session: its user, start, end, length, events, views,

@@ -66,6 +66,25 @@ SELECT * FROM ({RAW_MINUTE_ROLLUP_SQL}) ORDER BY minute DESC, events DESC, event
 """
 
 
+def hourly_rollup(rollup: DataFrame) -> DataFrame:
+    """Hour-level counts and revenue per event type, read from the minute rollup.
+
+    Partial rows are reduced straight to hours in one aggregate; the result is
+    what the raw events give per UTC hour when the rollup ties out.
+    """
+    secs = F.unix_seconds("minute")
+    return (rollup.groupBy(F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600))).alias("hour"), "event_type")
+            .agg(F.sum("events").cast("long").alias("events"),
+                 F.sum("revenue").cast(REVENUE_TYPE).alias("revenue")))
+
+
+HOURLY_ROLLUP_SQL = """
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', minute))) AS hour, event_type,
+       CAST(sum(events) AS BIGINT) AS events, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue
+FROM minute_rollup GROUP BY 1, 2
+"""
+
+
 def reconcile(events: DataFrame, rollup: DataFrame, since=None) -> DataFrame:
     """Keys where the rollup and the raw aggregate disagree.
 

@@ -55,6 +55,8 @@ CASES = {
     "cohort_retention": behavior.COHORT_RETENTION_SQL,
     "redelivered_messages": delivery.REDELIVERED_MESSAGES_SQL,
     "offset_gaps": delivery.OFFSET_GAPS_SQL,
+    "funnel_by_referrer": behavior.FUNNEL_BY_REFERRER_SQL,
+    "hourly_rollup": rollup.HOURLY_ROLLUP_SQL,
 }
 
 
