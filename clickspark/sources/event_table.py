@@ -41,20 +41,27 @@ def with_partition_key(events: DataFrame) -> DataFrame:
 
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+MIN_TASK_BYTES = 8 * 1024 * 1024
 
 
-def planned_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Write tasks for ``df``: its estimated input size over ``target_bytes``.
+def planned_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES,
+                       min_task_bytes: int = MIN_TASK_BYTES) -> int:
+    """Write tasks for ``df`` from its estimated input size.
 
-    The estimate is the optimizer's (file sizes for a scan), read on the
-    driver without touching data, so output files come out near the target
-    size at any scale instead of a fixed shuffle-partition count.
+    Large inputs get one task per ``target_bytes``, so files come out near that
+    size at any scale instead of a fixed shuffle-partition count. Smaller ones
+    still use every core as long as each task gets ``min_task_bytes``. The
+    estimate is the optimizer's (file sizes for a scan), read on the driver
+    without touching data.
     """
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(-(-size // target_bytes), 1_000_000))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    by_target = -(-size // target_bytes)
+    by_cores = min(cores, -(-size // min_task_bytes))
+    return max(1, min(max(by_target, by_cores), 1_000_000))
 
 
 def _write_sorted(rows: DataFrame, path: str, partitions: int | None) -> None:

@@ -127,3 +127,4 @@ def test_planned_partitions_follow_input_size(spark, sf_dir):
     df = tables.load_events(spark, sf_dir)
     assert event_table.planned_partitions(df) == 1
     assert event_table.planned_partitions(df, target_bytes=64 * 1024) > 1
+    assert event_table.planned_partitions(df, min_task_bytes=64 * 1024) == spark.sparkContext.defaultParallelism
