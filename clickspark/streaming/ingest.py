@@ -54,6 +54,9 @@ class IngestBatch:
         return f"s{self._query_id}-{batch_id:010d}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        for target in (self.rollup, self.user_state):
+            if target is not None and target.is_fenced():
+                raise RuntimeError(f"{target.path} is fenced; batch {batch_id} will replay after a restart")
         tag = self.tag(batch_id)
         decoded = decode(batch).persist()
         try:

@@ -10,6 +10,7 @@ or the new ones, never both. Superseded folders are deleted afterwards.
 
 from __future__ import annotations
 
+import contextlib
 import json
 import uuid
 from collections.abc import Callable
@@ -22,6 +23,7 @@ from clickspark.session import work_root
 from clickspark.sources import files
 
 COMMITS = "_superseded"
+FENCE = "_fence"
 
 
 class PartialTable:
@@ -93,6 +95,26 @@ class PartialTable:
                 files.remove_managed(self.spark, self.path, f"load={old}")
         return tag
 
+    @contextlib.contextmanager
+    def fenced(self, holder: str):
+        """Keep writers out while the body runs (a rebuild, for instance).
+
+        Writers check ``is_fenced`` before each write and fail instead of
+        writing; a stream that fails this way has not committed its batch and
+        replays it after a restart from its checkpoint.
+        """
+        marker = f"{self.path}/{FENCE}"
+        if files.exists(self.spark, marker):
+            raise RuntimeError(f"{self.path} is already fenced by {files.read_text(self.spark, marker)}")
+        files.write_text(self.spark, marker, holder)
+        try:
+            yield self
+        finally:
+            files.remove_managed(self.spark, self.path, FENCE)
+
+    def is_fenced(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/{FENCE}")
+
     def compact(self) -> str:
         """Merge all live partial rows into one row per key, totals unchanged."""
         live = [t for t in self.loads() if t not in self.superseded()]

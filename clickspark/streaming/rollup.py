@@ -53,11 +53,13 @@ def backfill_rollup(spark: SparkSession, events_table: str, rollup_path: str) ->
 def rebuild_rollup(spark: SparkSession, events: DataFrame, rollup_path: str) -> str:
     """Replace the whole rollup with a fresh aggregate of ``events``.
 
-    Run it while ingestion is paused: partial rows written by a running stream
-    during the rebuild would be retired with the old contents.
+    The rollup is fenced for the duration: an ingestion batch that reaches it
+    meanwhile fails instead of writing rows that the rebuild would retire, and
+    replays after the stream restarts.
     """
     rollup = rollup_table(spark, rollup_path).create()
-    return rollup.replace(minute_rollup_of(events), "rebuild", rollup.loads())
+    with rollup.fenced("rebuild"):
+        return rollup.replace(minute_rollup_of(events), "rebuild", rollup.loads())
 
 
 def compact_rollup(spark: SparkSession, rollup_path: str) -> str:

@@ -154,3 +154,23 @@ def test_kafka_options():
     assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.mechanism"] == "SCRAM-SHA-256"
     assert opts["maxOffsetsPerTrigger"] == "1000" and opts["minPartitions"] == "48"
     assert "kafka.security.protocol" not in kafka_options("broker:9092")
+
+
+def test_fenced_rollup_refuses_batches(spark):
+    import pytest
+    work = tempfile.mkdtemp(prefix="fence-")
+    staged = f"{work}/staged"
+    _write_batches(spark, staged)
+    rollup_path = f"{work}/rollup"
+    sink = ingest.IngestBatch(spark, f"{work}/checkpoint", rollup=rollup_path)
+    batch = spark.read.parquet(f"{staged}/batch-0.parquet")
+    table = live_rollup.rollup_table(spark, rollup_path)
+    with table.fenced("test"):
+        with pytest.raises(RuntimeError):
+            sink(batch, 0)
+        with pytest.raises(RuntimeError):
+            with table.fenced("second"):
+                pass
+    sink(batch, 0)
+    assert live_rollup.read_rollup(spark, rollup_path).agg(F.sum("events")).first()[0] == 5
+    assert not table.is_fenced()
