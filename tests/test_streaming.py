@@ -174,3 +174,17 @@ def test_fenced_rollup_refuses_batches(spark):
     sink(batch, 0)
     assert live_rollup.read_rollup(spark, rollup_path).agg(F.sum("events")).first()[0] == 5
     assert not table.is_fenced()
+
+
+def test_publish_as_a_stream(spark):
+    from clickspark.schema import EVENT_SCHEMA
+    from clickspark.sources.publish import publish_stream
+    work = tempfile.mkdtemp(prefix="publish-")
+    edge_events(spark).write.parquet(f"{work}/events")
+    stream = spark.readStream.schema(EVENT_SCHEMA).parquet(f"{work}/events")
+    query = publish_stream(stream, f"{work}/checkpoint", "files", path=f"{work}/out")
+    query.processAllAvailable()
+    query.stop()
+    written = spark.read.schema("key string, value string").parquet(f"{work}/out")
+    expected = wire.encode_events(edge_events(spark))
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
