@@ -58,11 +58,23 @@ class IngestBatch:
             if target is not None and target.is_fenced():
                 raise RuntimeError(f"{target.path} is fenced; batch {batch_id} will replay after a restart")
         tag = self.tag(batch_id)
+        # A batch from a few large files (or topic partitions) arrives in few
+        # partitions. Spread it so JSON decoding uses every core, materialize
+        # the decoded batch once, and write the table from as many partitions
+        # as arrived, so the batch does not add more files than before.
+        cores = self.spark.sparkContext.defaultParallelism
+        arrived = batch.rdd.getNumPartitions()
+        spread = arrived < cores
+        if spread:
+            batch = batch.repartition(cores)
         decoded = decode(batch).persist()
         try:
+            if spread:
+                decoded.count()
             accepted = decoded.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
             if self.table:
-                event_table.append_batch(accepted, self.table, tag)
+                event_table.append_batch(accepted.coalesce(max(arrived, 1)) if spread else accepted,
+                                         self.table, tag)
             if self.quarantine:
                 (decoded.where(F.col("reason").isNotNull())
                  .select("topic", "partition", "offset", "key", "value", "broker_time", "reason",
