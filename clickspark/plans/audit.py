@@ -16,33 +16,49 @@ AUDIT_RULES = [
 ]
 
 
+def _changed(prefix_min: str = "min_", prefix_max: str = "max_"):
+    changed = F.lit(False)
+    for c in SESSION_ATTRIBUTES:
+        changed = changed | (F.col(f"{prefix_min}{c}") != F.col(f"{prefix_max}{c}"))
+    return changed
+
+
+def _attribute_bounds():
+    aggs = []
+    for c in SESSION_ATTRIBUTES:
+        aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
+    return aggs
+
+
 def changed_sessions(events: DataFrame) -> DataFrame:
     """Sessions whose rows hold more than one value of a per-session attribute.
 
     ``min != max`` per attribute is an ordinary aggregate, so a hot session is
     combined map-side instead of expanding a distinct count per attribute.
     """
-    aggs = []
-    for c in SESSION_ATTRIBUTES:
-        aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    per = events.groupBy("session_id").agg(*aggs)
-    changed = F.lit(False)
-    for c in SESSION_ATTRIBUTES:
-        changed = changed | (F.col(f"min_{c}") != F.col(f"max_{c}"))
-    return per.where(changed).select("session_id")
+    return events.groupBy("session_id").agg(*_attribute_bounds()).where(_changed()).select("session_id")
 
 
 def audit_events(events: DataFrame, now=None) -> DataFrame:
-    """Violation counts for each rule, 0 when none (always five rows)."""
+    """Violation counts for each rule, 0 when none (always five rows).
+
+    Two scans: the per-row rules ride along as partial counts in the
+    per-session aggregate, and repeated ids need their own grouping.
+    """
     t = F.col("event_type")
-    row_rules = events.agg(
+    per_session = events.groupBy("session_id").agg(
         count_if(~t.isin(KNOWN_EVENT_TYPES)).alias("unknown_event_type"),
         count_if((F.col("price") != 0) & ~t.isin(PRICED_EVENT_TYPES)).alias("price_outside_cart_or_purchase"),
-        count_if(F.col("event_time") > now_literal(now)).alias("future_event_time"))
-    sessions = changed_sessions(events).agg(F.count(F.lit(1)).alias("session_attribute_change"))
+        count_if(F.col("event_time") > now_literal(now)).alias("future_event_time"),
+        *_attribute_bounds())
+    sessions = per_session.agg(
+        F.coalesce(F.sum("unknown_event_type"), F.lit(0)).alias("unknown_event_type"),
+        F.coalesce(F.sum("price_outside_cart_or_purchase"), F.lit(0)).alias("price_outside_cart_or_purchase"),
+        F.coalesce(F.sum("future_event_time"), F.lit(0)).alias("future_event_time"),
+        count_if(_changed()).alias("session_attribute_change"))
     dup_ids = (events.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
                .agg(F.count(F.lit(1)).alias("duplicate_event_id")))
-    wide = row_rules.crossJoin(sessions).crossJoin(dup_ids)
+    wide = sessions.crossJoin(dup_ids)
     pairs = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations"))
                                 for r in AUDIT_RULES]))
     return wide.select(pairs.alias("p")).select("p.rule", "p.violations")
