@@ -6,13 +6,13 @@ from clickspark.functions.aggregates import (
 )
 from clickspark.functions.format import readable_quantity
 from clickspark.functions.time import (
-    seconds_between, trunc_minute, trunc_second, ts_col, utc_date, utc_hour, whole_seconds,
+    seconds_between, trunc_minute, trunc_second, ts_col, utc_date, utc_day_range, utc_hour, whole_seconds,
     year_month,
 )
 
 __all__ = [
     "approx_distinct", "approx_top_values", "avg_if", "conversion_pct", "count_distinct_if",
     "count_if", "exact_type", "hll_distinct", "round_half_up", "sum_if", "readable_quantity",
-    "seconds_between", "trunc_minute", "trunc_second", "ts_col", "utc_date", "utc_hour",
+    "seconds_between", "trunc_minute", "trunc_second", "ts_col", "utc_date", "utc_day_range", "utc_hour",
     "whole_seconds", "year_month",
 ]

@@ -53,3 +53,15 @@ def seconds_between(start, end) -> Column:
     0.900 to 1.100 gives 1, as when both sides are truncated to the second.
     """
     return (whole_seconds(end) - whole_seconds(start)).cast("long")
+
+
+def utc_day_range(ts, start: str, end: str) -> Column:
+    """``start <= UTC date of ts <= end`` (ISO dates), as instant bounds.
+
+    Written as a comparison with two constant instants, so Parquet statistics
+    and partition pruning can use it, unlike a filter on the derived date.
+    """
+    lo = F.timestamp_seconds(F.unix_date(F.to_date(F.lit(start))).cast("long") * F.lit(SECONDS_PER_DAY))
+    hi = F.timestamp_seconds(F.unix_date(F.date_add(F.to_date(F.lit(end)), 1)).cast("long") * F.lit(SECONDS_PER_DAY))
+    col = ts_col(ts)
+    return (col >= lo) & (col < hi)

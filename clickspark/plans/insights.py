@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickspark.functions import conversion_pct, count_if, exact_type, utc_date, utc_hour
+from clickspark.functions import conversion_pct, count_if, exact_type, utc_date, utc_day_range, utc_hour
 from clickspark.operators import date_spine, descending_prefix_counts
 from clickspark.plans.sqltext import utc_date as sql_utc_date
 
@@ -150,7 +150,7 @@ def daily_anomalies(events: DataFrame, start: str = "2024-02-01", end: str = "20
     """
     spark = events.sparkSession
     day = utc_date("event_time")
-    in_range = events.where((day >= F.to_date(F.lit(start))) & (day <= F.to_date(F.lit(end))))
+    in_range = events.where(utc_day_range("event_time", start, end))
     daily = in_range.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         count_if(exact_type("page_view")).alias("views"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.functions import count_if, exact_type, trunc_minute, utc_date
+from clickspark.functions import count_if, exact_type, trunc_minute, utc_date, utc_day_range
 from clickspark.operators import date_spine, fill_gaps
 from clickspark.plans.reports import now_literal
 from clickspark.plans.sqltext import instant, utc_date as sql_utc_date, utc_minute
@@ -36,7 +36,7 @@ FROM s LEFT JOIN m USING (minute) ORDER BY minute
 def daily_series(events: DataFrame, start: str = "2024-02-01", end: str = "2024-04-30") -> DataFrame:
     """Events and purchases for every UTC date from ``start`` to ``end``, zeros included."""
     day = utc_date("event_time")
-    per_day = (events.where((day >= F.to_date(F.lit(start))) & (day <= F.to_date(F.lit(end))))
+    per_day = (events.where(utc_day_range("event_time", start, end))
                .groupBy(day.alias("day"))
                .agg(F.count(F.lit(1)).alias("events"), count_if(exact_type("purchase")).alias("purchases")))
     return (date_spine(events.sparkSession, start, end).join(per_day, "day", "left")

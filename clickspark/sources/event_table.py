@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickspark.functions import whole_seconds, year_month
+from clickspark.functions import year_month
 from clickspark.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from clickspark.session import ensure_utc
 from clickspark.sources import files
@@ -137,9 +137,15 @@ def read_events(spark: SparkSession, table: str, since=None, until=None,
 
 
 def _kept(now, days: int):
+    """Second-truncated time plus ``days`` after ``now``.
+
+    Written as ``event_time >= first kept second``, a comparison with a
+    constant, so Parquet statistics can skip expired row groups; it is the
+    same as comparing whole seconds.
+    """
     from clickspark.plans.reports import now_literal
-    limit = F.unix_seconds(now_literal(now)) - F.lit(int(days) * 86_400)
-    return whole_seconds("event_time") > limit
+    first_kept = F.timestamp_seconds(F.unix_seconds(now_literal(now)) - F.lit(int(days) * 86_400) + F.lit(1))
+    return F.col("event_time") >= first_kept
 
 
 def retained(events: DataFrame, now=None, days: int = 90) -> DataFrame:
