@@ -37,7 +37,7 @@ def _fold(summaries: Column) -> Column:
 
     def merge(acc, x):
         joined = F.when((acc["l"] == F.lit(_FIRST)) & (x["f"] == F.lit(_THEN)), F.lit(1)).otherwise(F.lit(0))
-        return F.struct(F.coalesce(acc["f"], x["f"]).alias("f"), x["l"].alias("l"),
+        return F.struct(F.coalesce(acc["f"], x["f"]).alias("f"), F.coalesce(x["l"], acc["l"]).alias("l"),
                         (acc["m"] + x["m"] + joined).cast("long").alias("m"))
 
     return F.aggregate(F.array_sort(summaries), init, merge)

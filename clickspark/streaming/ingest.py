@@ -11,7 +11,9 @@ Every output is written under the same tag, ``<query id>-<batch id>``. The
 query id is Spark's own, stored in the checkpoint, so it survives restarts; a
 replayed batch therefore overwrites exactly the folders it wrote before and
 never adds rows twice. No watermark is used: late events simply land in old
-minutes.
+minutes. A batch that finds the rollup or state fenced (a rebuild is running)
+fails before writing anything and is replayed after a restart. A batch that
+arrives in fewer partitions than there are cores is spread for decoding.
 """
 
 from __future__ import annotations
