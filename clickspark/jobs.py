@@ -10,11 +10,13 @@ Parameters default to the values the questions are asked with.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickspark.plans import audit, behavior, delivery, insights, reports, rollup, storage, timeseries, workload
 from clickspark.session import new_work_dir
-from clickspark.sources import event_table, wire
+from clickspark.sources import event_table, files, wire
 from clickspark.sources.publish import publish_events
 from clickspark.sources.tables import load_events, load_messages, load_query_log, load_rollup
 from clickspark.streaming import ingest, user_state
@@ -359,10 +361,29 @@ def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Health of the event table, with the state of this session's ingest stream."""
-    table = _loaded_table(spark, data_dir, "health")
-    active = [q for q in spark.streams.active if (q.name or "").startswith("ingest")]
-    return pipeline_health(event_table.read_events(spark, table), NOW, active[0] if active else None)
+    """Health of the event table while an ingest stream runs against it.
+
+    The history is bulk-loaded, an ingest query is started on the table
+    (watching a message folder that has no new files yet, so the table keeps
+    exactly its rows), and the report reads that query's status and last
+    progress before it is stopped.
+    """
+    work = new_work_dir(spark, "health")
+    table = f"{work}/events"
+    event_table.write_events(spark, load_events(spark, data_dir), table)
+    inbox = f"{work}/inbox"
+    files.mkdirs(spark, inbox)
+    messages = read_event_stream(spark, "files", path=inbox)
+    query = ingest.start_ingest(spark, messages, f"{work}/checkpoint", table=table,
+                                processing_time="1 second")
+    try:
+        deadline = time.monotonic() + 60
+        while query.lastProgress is None and query.isActive and time.monotonic() < deadline:
+            time.sleep(0.2)
+        report = pipeline_health(event_table.read_events(spark, table), NOW, query)
+    finally:
+        query.stop()
+    return report
 
 
 def upsert_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:

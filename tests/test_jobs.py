@@ -54,3 +54,11 @@ def test_maintained_rollup_equals_batch_aggregate(spark, odd_dir):
     streamed = jobs.maintain_minute_rollup(spark, odd_dir)
     batch = minute_rollup_of(wire.decode_events(tables.load_messages(spark, odd_dir)))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_ingest_health_reads_a_running_stream(spark, sf_dir):
+    row = jobs.ingest_health(spark, sf_dir).first()
+    events = tables.load_events(spark, sf_dir)
+    assert row.total_rows == events.count()
+    assert row.state in ("running", "processing") and row.source and "FileStreamSource" in row.source
+    assert not [q for q in spark.streams.active]
