@@ -32,216 +32,268 @@ RANGE_START, RANGE_END = "2024-02-01", "2024-04-30"
 # Funnels, sequences, retention and sessions.
 
 def funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per deepest funnel step (view, cart, purchase in order within an hour), with percent of all sessions."""
     return behavior.funnel_report(load_events(spark, data_dir), 3600)
 
 
 def funnel_report_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel report with a one-day window."""
     return behavior.funnel_report(load_events(spark, data_dir), 86_400)
 
 
 def session_funnel_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's funnel level (0 to 3) within an hour."""
     return behavior.session_funnel_levels(load_events(spark, data_dir), 3600)
 
 
 def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel levels per device a session started on, with percent of that device's sessions."""
     return behavior.funnel_by_device(load_events(spark, data_dir), 3600)
 
 
 def funnel_by_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel levels per referrer a session started from, with percent of that referrer's sessions."""
     return behavior.funnel_by_referrer(load_events(spark, data_dir), 3600)
 
 
 def view_then_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views directly followed by a purchase, over the whole table in time order."""
     return behavior.view_then_purchase(load_events(spark, data_dir))
 
 
 def view_then_purchase_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same count within each session; every session listed."""
     return behavior.view_then_purchase_by_session(load_events(spark, data_dir))
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active exactly N UTC days after their own first active day."""
     return behavior.retention_curve(load_events(spark, data_dir))
 
 
 def user_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first active day and sorted distinct active days."""
     return behavior.user_active_days(load_events(spark, data_dir))
 
 
 def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps and gaps of the session with the most events."""
     return behavior.session_timeline(load_events(spark, data_dir))
 
 
 def session_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event numbered within its session, with seconds since the previous one."""
     return behavior.session_steps(load_events(spark, data_dir))
 
 
 def busiest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten sessions with the most events, with first and last event times."""
     return reports.busiest_sessions(load_events(spark, data_dir), 10)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session: user, start, end, length, events, views, purchases, revenue."""
     return behavior.session_summary(load_events(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly first-visit cohorts and how many of each are active in later weeks."""
     return behavior.cohort_retention(load_events(spark, data_dir))
 
 
 def user_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's latest page, device and time, and event count."""
     return behavior.user_latest_state(load_events(spark, data_dir))
 
 
 def last_seen_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most recently seen users with their latest state."""
     return behavior.last_seen_users(load_events(spark, data_dir), 10)
 
 
 # Everyday reports.
 
 def landing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total rows and newest event time."""
     return reports.landing_check(load_events(spark, data_dir))
 
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty newest events."""
     return reports.recent_events(load_events(spark, data_dir), 20)
 
 
 def event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per event type, largest first."""
     return reports.event_mix(load_events(spark, data_dir))
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase revenue and purchases per country, highest revenue first."""
     return reports.revenue_by_country(load_events(spark, data_dir))
 
 
 def events_per_minute_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per minute since an hour before now; empty minutes omitted."""
     return reports.events_per_minute(load_events(spark, data_dir), NOW, 60)
 
 
 def stage_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that viewed, carted and purchased, in any order."""
     return reports.stage_reach(load_events(spark, data_dir))
 
 
 def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable row count, newest event and seconds behind now."""
     return reports.freshness(load_events(spark, data_dir), NOW)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, approximate users and sessions, purchases, revenue and average order value in one pass."""
     return reports.kpi_summary(load_events(spark, data_dir))
 
 
 def distinct_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users and sessions beside theta and HyperLogLog estimates."""
     return reports.distinct_comparison(load_events(spark, data_dir))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top pages, referrers and countries in one pass."""
     return reports.top_values(load_events(spark, data_dir))
 
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and approximate p50, p90, p99 of positive prices per event type."""
     return reports.price_distribution(load_events(spark, data_dir))
 
 
 def price_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p50, p90, p99 of positive prices per event type."""
     return reports.price_quantiles_exact(load_events(spark, data_dir))
 
 
 def country_device_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per country and device with per-country subtotals and a grand total."""
     return reports.country_device_subtotals(load_events(spark, data_dir))
 
 
 def top_pages_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most visited pages in each country."""
     return reports.top_pages_by_country(load_events(spark, data_dir), 3)
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: events, users, sessions, purchases, revenue, average order value."""
     return reports.daily_kpis(load_events(spark, data_dir))
 
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate and exact distinct users per UTC day."""
     return reports.daily_active_users(load_events(spark, data_dir))
 
 
 def minute_series_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and purchases per minute since an hour before now, empty minutes as zeros."""
     return timeseries.minute_series(load_events(spark, data_dir), NOW, 60)
 
 
 def daily_event_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and purchases for every day of a fixed range, empty days as zeros."""
     return timeseries.daily_series(load_events(spark, data_dir), RANGE_START, RANGE_END)
 
 
 def workload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queries per kind in the last two hours of the query log: count, mean duration, data read."""
     return workload.workload_summary(load_query_log(spark, data_dir), LOG_NOW, 120)
 
 
 # Business questions and audits.
 
 def conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion per device with the gap and ratio to the best device."""
     return insights.conversion_by_device(load_events(spark, data_dir))
 
 
 def channel_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referrers ranked by conversion; direct traffic is its own channel."""
     return insights.channel_ranking(load_events(spark, data_dir))
 
 
 def segment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion for every value of device, referrer, country and browser."""
     return insights.segment_conversion(load_events(spark, data_dir))
 
 
 def purchases_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases per UTC hour with share, peak and trough."""
     return insights.purchases_by_hour(load_events(spark, data_dir))
 
 
 def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose traffic or conversion stands out against the range's medians, and why."""
     return insights.daily_anomalies(load_events(spark, data_dir), RANGE_START, RANGE_END, 1.5, 1.2)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative revenue share by user percentile, buyers or not."""
     return insights.revenue_concentration(load_events(spark, data_dir))
 
 
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts of the event stream's guarantees."""
     return audit.audit_events(load_events(spark, data_dir), NOW)
 
 
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids on more than one row, with copies and distinct versions."""
     return audit.duplicate_event_ids(load_events(spark, data_dir))
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages delivered more than once."""
     return delivery.redelivered_messages(load_messages(spark, data_dir))
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, how late accepted events reach the broker."""
     return delivery.message_lateness(load_messages(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of missing offsets per topic partition."""
     return delivery.offset_gaps(load_messages(spark, data_dir))
 
 
 # The rollup.
 
 def read_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rollup with partial rows summed per minute and event type."""
     return rollup.read_minute_rollup(load_rollup(spark, data_dir))
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts and revenue per event type from the minute rollup."""
     return rollup.hourly_rollup(load_rollup(spark, data_dir))
 
 
 def rollup_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty newest per-minute rows from the rollup."""
     return rollup.rollup_dashboard(load_rollup(spark, data_dir), 20)
 
 
 def raw_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same newest per-minute rows computed from raw events."""
     return reports.raw_dashboard(load_events(spark, data_dir), 20)
 
 
 def reconcile_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes and event types where the rollup and the raw events disagree."""
     return rollup.reconcile(load_events(spark, data_dir), load_rollup(spark, data_dir))
 
 
 def reconcile_retained_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same reconciliation after retention, on fully retained minutes only."""
     return rollup.reconcile_retained(load_events(spark, data_dir), load_rollup(spark, data_dir), NOW, 90)
 
 
@@ -255,6 +307,7 @@ def compact_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the rollup's rows into a managed rollup, rebuild it from the raw events, return it summed."""
     path = f"{new_work_dir(spark, 'rollup')}/rollup"
     live_rollup.load_rollup_rows(spark, path, load_rollup(spark, data_dir))
     live_rollup.rebuild_rollup(spark, load_events(spark, data_dir), path)
@@ -293,22 +346,26 @@ def _loaded_table(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def bulk_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load the events into a new month-partitioned table and return it."""
     table = _loaded_table(spark, data_dir, "bulk-load")
     return event_table.read_events(spark, table, with_ym=True)
 
 
 def read_events_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read one month of events from the table, pruning the other months."""
     table = _loaded_table(spark, data_dir, "range")
     return event_table.read_events(spark, table, "2024-03-01 00:00:00", "2024-04-01 00:00:00")
 
 
 def expire_old_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply 90-day retention to the table and return what remains."""
     table = _loaded_table(spark, data_dir, "expire")
     event_table.expire_events(spark, table, NOW, 90)
     return event_table.read_events(spark, table, with_ym=True)
 
 
 def drop_event_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop one month from the table and return what remains."""
     table = _loaded_table(spark, data_dir, "drop-month")
     event_table.drop_month(spark, table, 202402)
     return event_table.read_events(spark, table, with_ym=True)
@@ -327,6 +384,7 @@ def compact_event_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages decoded into typed event rows; rejects left out."""
     return wire.decode_events(load_messages(spark, data_dir))
 
 
@@ -338,6 +396,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event as a keyed JSON message."""
     return wire.encode_events(load_events(spark, data_dir))
 
 
@@ -401,13 +460,16 @@ def upsert_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 # Storage.
 
 def column_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and uncompressed bytes per column of the event table."""
     return storage.column_footprint(spark, _loaded_table(spark, data_dir, "footprint"))
 
 
 def layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, rows, bytes and small files per month of the event table."""
     return storage.layout_audit(spark, _loaded_table(spark, data_dir, "layout"))
 
 
 def storage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON bytes per event, replicated in the log, against stored bytes per row."""
     table = _loaded_table(spark, data_dir, "storage")
     return storage.storage_comparison(spark, table, load_messages(spark, data_dir), 3)
