@@ -62,3 +62,27 @@ def test_ingest_health_reads_a_running_stream(spark, sf_dir):
     assert row.total_rows == events.count()
     assert row.state in ("running", "processing") and row.source and "FileStreamSource" in row.source
     assert not [q for q in spark.streams.active]
+
+
+def test_backfilled_rollup_counts_history_and_messages_once(spark, odd_dir):
+    got = jobs.backfill_minute_rollup(spark, odd_dir)
+    everything = tables.load_events(spark, odd_dir).unionByName(
+        wire.decode_events(tables.load_messages(spark, odd_dir)).select(*EVENT_COLUMNS))
+    expected = minute_rollup_of(everything)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_upserted_user_state_equals_state_of_everything(spark, odd_dir):
+    from clickspark.plans.behavior import user_latest_state
+    got = jobs.upsert_user_last_seen(spark, odd_dir)
+    everything = tables.load_events(spark, odd_dir).unionByName(
+        wire.decode_events(tables.load_messages(spark, odd_dir)).select(*EVENT_COLUMNS))
+    expected = user_latest_state(everything)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_ingested_table_holds_history_and_accepted_messages(spark, odd_dir):
+    got = jobs.ingest_event_stream(spark, odd_dir).select(*EVENT_COLUMNS)
+    everything = tables.load_events(spark, odd_dir).unionByName(
+        wire.decode_events(tables.load_messages(spark, odd_dir)).select(*EVENT_COLUMNS))
+    assert got.exceptAll(everything).count() == 0 and everything.exceptAll(got).count() == 0
