@@ -85,11 +85,20 @@ class PartialTable:
         return self.merge(self.partial_rows())
 
     def replace(self, rows: DataFrame, prefix: str, supersede: list[str]) -> str:
-        """Write ``rows`` as a new load, then atomically retire ``supersede``."""
+        """Write ``rows`` as a new load, then atomically retire ``supersede``.
+
+        The new commit file lists every load retired so far, so older commit
+        files can go once it exists: readers always find a superset, and a
+        read opens one small file however many compactions have run.
+        """
         tag = f"{prefix}-{uuid.uuid4().hex[:12]}"
         self.write(rows, tag)
-        commit = json.dumps({"by": tag, "loads": sorted(set(supersede) - {tag})})
+        earlier = self._commit_files()
+        retired = (self.superseded() | set(supersede)) - {tag}
+        commit = json.dumps({"by": tag, "loads": sorted(retired)})
         files.write_text(self.spark, f"{self.path}/{COMMITS}/{tag}.json", commit)
+        for name in earlier:
+            files.remove_managed(self.spark, self.path, f"{COMMITS}/{name}")
         for old in supersede:
             if old != tag:
                 files.remove_managed(self.spark, self.path, f"load={old}")

@@ -188,3 +188,17 @@ def test_publish_as_a_stream(spark):
     written = spark.read.schema("key string, value string").parquet(f"{work}/out")
     expected = wire.encode_events(edge_events(spark))
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+
+
+def test_commit_files_do_not_pile_up(spark):
+    work = tempfile.mkdtemp(prefix="commits-")
+    path = f"{work}/rollup"
+    table = live_rollup.load_rollup_rows(spark, path, live_rollup.rollup_table(spark, path).create().partial_rows(),
+                                         "empty")
+    from clickspark.plans.rollup import minute_rollup_of
+    for i in range(3):
+        table.write(minute_rollup_of(edge_events(spark)), f"batch-{i}")
+        table.compact()
+    assert len([f for f in os.listdir(f"{path}/_superseded") if not f.startswith(".")]) == 1
+    assert {"batch-0", "batch-1", "batch-2"} <= table.superseded()
+    assert table.read().agg(F.sum("events")).first()[0] == 45
