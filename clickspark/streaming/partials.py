@@ -76,7 +76,9 @@ class PartialTable:
         """Live partial rows (superseded loads skipped by partition pruning)."""
         schema = T.StructType(self.schema.fields + [T.StructField("load", T.StringType())])
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
-        gone = sorted(self.superseded())
+        # Retired folders are deleted right after their commit, so only the few
+        # still on disk (or rewritten by a replayed old batch) need filtering.
+        gone = sorted(self.superseded() & set(self.loads()))
         if gone:
             rows = rows.where(~F.col("load").isin(gone))
         return rows.select(*self.schema.fieldNames())
