@@ -95,6 +95,15 @@ def append_batch(events: DataFrame, table: str, load: str) -> None:
      .partitionBy("ym", "load").parquet(table))
 
 
+def loads(spark: SparkSession, table: str) -> set[str]:
+    """Tags of the loads present in the table, across all months (folder names only)."""
+    found: set[str] = set()
+    for month in files.list_dirs(spark, table):
+        if month.startswith("ym="):
+            found.update(d[5:] for d in files.list_dirs(spark, f"{table}/{month}") if d.startswith("load="))
+    return found
+
+
 def read_table_rows(spark: SparkSession, table: str) -> DataFrame:
     """Every row with its ``ym`` and ``load`` partition values."""
     ensure_utc(spark)

@@ -41,11 +41,15 @@ def backfill_rollup(spark: SparkSession, events_table: str, rollup_path: str) ->
     so running it again changes nothing; a marker records that it ran.
     """
     rollup = rollup_table(spark, rollup_path).create()
-    covered = sorted(rollup.covered() - {BACKFILL_LOAD})
+    covered = rollup.covered() - {BACKFILL_LOAD}
+    # The loads to add are those of the event table the rollup has not seen:
+    # usually only the bulk loads that predate it, so partition pruning reads
+    # just their folders.
+    missing = sorted(event_table.loads(spark, events_table) - covered)
     raw = event_table.read_table_rows(spark, events_table)
-    history = raw.where(~F.col("load").isin(covered)) if covered else raw
+    history = raw.where(F.col("load").isin(missing) if missing else F.lit(False))
     rollup.write(minute_rollup_of(history), BACKFILL_LOAD)
-    info = {"ran_at": dt.datetime.now(dt.timezone.utc).isoformat(), "excluded_loads": len(covered)}
+    info = {"ran_at": dt.datetime.now(dt.timezone.utc).isoformat(), "loads_added": missing}
     files.write_text(spark, f"{rollup_path}/_backfill.json", json.dumps(info))
     return info
 
