@@ -19,7 +19,6 @@ from clickspark.functions import (
 )
 from clickspark.plans.sqltext import avg_price_half_up, instant, utc_date as sql_utc_date, utc_minute
 
-DEFAULT_NOW = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
 
 def now_literal(now: dt.datetime | str | None = None):
