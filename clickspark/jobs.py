@@ -101,6 +101,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.cohort_retention(load_events(spark, data_dir))
 
 
+def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase conversion per weekly first-visit cohort and week since the first visit."""
+    return behavior.cohort_conversion(load_events(spark, data_dir))
+
+
 def user_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's latest page, device and time, and event count."""
     return behavior.user_latest_state(load_events(spark, data_dir))

@@ -321,3 +321,42 @@ SELECT cohort_week, weeks_since_first, users,
        users / max(users) FILTER (WHERE weeks_since_first = 0) OVER (PARTITION BY cohort_week) AS retention
 FROM c
 """
+
+
+def cohort_conversion(events: DataFrame) -> DataFrame:
+    """Purchase conversion per weekly first-visit cohort and week since first visit.
+
+    Events are first reduced to one row per (user, UTC day) with view and
+    purchase counts (combined map-side, so the guest user's rows never travel
+    one by one); each user's cohort is the Monday of the first of those days,
+    found with a window over the user's days, which are bounded by history.
+    """
+    day = utc_date("event_time")
+    per_day = events.groupBy("user_id", day.alias("day")).agg(
+        F.sum(exact_type("page_view").cast("long")).alias("views"),
+        F.sum(exact_type("purchase").cast("long")).alias("purchases"))
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    placed = (per_day.withColumn("cohort_week", _monday(first))
+              .withColumn("weeks_since_first",
+                          F.floor(F.datediff("day", "cohort_week") / F.lit(7)).cast("int")))
+    return (placed.groupBy("cohort_week", "weeks_since_first")
+            .agg(F.count_distinct("user_id").alias("users"),
+                 F.sum("views").cast("long").alias("views"),
+                 F.sum("purchases").cast("long").alias("purchases"))
+            .withColumn("conversion", F.try_divide(F.col("purchases").cast("double") * F.lit(100.0),
+                                                   F.col("views").cast("double"))))
+
+
+COHORT_CONVERSION_SQL = f"""
+WITH d AS (SELECT user_id, {sql_utc_date('event_time')} AS day,
+                  count(*) FILTER (WHERE event_type = 'page_view') AS views,
+                  count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+           FROM clickstream_events GROUP BY 1, 2),
+f AS (SELECT user_id, CAST(date_trunc('week', min(day)) AS DATE) AS cohort_week FROM d GROUP BY user_id),
+w AS (SELECT d.user_id, f.cohort_week, CAST(floor((d.day - f.cohort_week) / 7) AS INTEGER) AS weeks_since_first,
+             d.views, d.purchases FROM d JOIN f USING (user_id))
+SELECT cohort_week, weeks_since_first, count(DISTINCT user_id) AS users,
+       CAST(sum(views) AS BIGINT) AS views, CAST(sum(purchases) AS BIGINT) AS purchases,
+       CASE WHEN sum(views) > 0 THEN 100.0 * sum(purchases) / sum(views) END AS conversion
+FROM w GROUP BY 1, 2
+"""

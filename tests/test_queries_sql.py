@@ -57,6 +57,7 @@ CASES = {
     "offset_gaps": delivery.OFFSET_GAPS_SQL,
     "funnel_by_referrer": behavior.FUNNEL_BY_REFERRER_SQL,
     "hourly_rollup": rollup.HOURLY_ROLLUP_SQL,
+    "cohort_conversion": behavior.COHORT_CONVERSION_SQL,
 }
 
 
