@@ -1,4 +1,4 @@
-"""Shared fragments for the reference SQL (DuckDB dialect) kept beside queries.
+"""Shared fragments for the DuckDB SQL that states some queries' answers, kept beside them.
 
 Times in the tables are instants; the fragments bucket them in UTC whatever
 the SQL session's zone is.
