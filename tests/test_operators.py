@@ -111,3 +111,19 @@ def test_steps_match_brute_force(spark, seed):
             gap = int(r[1].timestamp() // 1) - int(prev.timestamp() // 1) if prev else None
             expected[(s, i)] = (r[0], r[1], gap)
     assert {k: (v[0], v[2]) for k, v in got.items()} == {k: (v[0], v[2]) for k, v in expected.items()}
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_results_do_not_depend_on_partitioning(spark, partitions):
+    rows = random_rows(31, 400)
+    base = spark.createDataFrame(rows, edge_events(spark).schema)
+    split = base.repartition(partitions)
+    view, buy = exact_type("page_view"), exact_type("purchase")
+    assert sorted(funnel_levels(split, 600).collect()) == sorted(funnel_levels(base, 600).collect())
+    assert sorted(sequence_matches(split, view, buy, key="session_id").collect()) == \
+        sorted(sequence_matches(base, view, buy, key="session_id").collect())
+    assert sequence_matches(split, view, buy).collect() == sequence_matches(base, view, buy).collect()
+    order = ["event_time", "event_id", "event_type", "url"]
+    steps = number_within(split, "session_id", order).select("session_id", "step", "event_id", "secs_since_prev")
+    again = number_within(base, "session_id", order).select("session_id", "step", "event_id", "secs_since_prev")
+    assert sorted(steps.collect()) == sorted(again.collect())
