@@ -86,3 +86,12 @@ def test_ingested_table_holds_history_and_accepted_messages(spark, odd_dir):
     everything = tables.load_events(spark, odd_dir).unionByName(
         wire.decode_events(tables.load_messages(spark, odd_dir)).select(*EVENT_COLUMNS))
     assert got.exceptAll(everything).count() == 0 and everything.exceptAll(got).count() == 0
+
+
+def test_command_line(spark, data_root, capsys):
+    from clickspark.__main__ import available, main
+    assert {"funnel_report", "ingest_event_stream", "cohort_conversion"} <= set(available())
+    assert main(["--list"]) == 0
+    assert "funnel_report" in capsys.readouterr().out
+    assert main(["event_mix", f"{data_root}/sf0.001", "--rows", "3"]) == 0
+    assert "event_type" in capsys.readouterr().out
