@@ -95,3 +95,13 @@ def test_command_line(spark, data_root, capsys):
     assert "funnel_report" in capsys.readouterr().out
     assert main(["event_mix", f"{data_root}/sf0.001", "--rows", "3"]) == 0
     assert "event_type" in capsys.readouterr().out
+
+
+def test_readable_quantity_on_random_counts(spark):
+    import random
+    rnd = random.Random(7)
+    values = [rnd.randrange(10 ** rnd.randrange(1, 16)) for _ in range(300)]
+    values += [10 ** k - d for k in (3, 6, 9, 12) for d in (0, 1, 5, 6)]
+    df = spark.createDataFrame([(v,) for v in values], "n long")
+    got = {r.n: r.s for r in df.select("n", readable_quantity(F.col("n")).alias("s")).collect()}
+    assert all(got[v] == _readable(v) for v in values)
