@@ -127,3 +127,20 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     steps = number_within(split, "session_id", order).select("session_id", "step", "event_id", "secs_since_prev")
     again = number_within(base, "session_id", order).select("session_id", "step", "event_id", "secs_since_prev")
     assert sorted(steps.collect()) == sorted(again.collect())
+
+
+def test_fill_gaps_with_and_without_fixed_bounds(spark):
+    import datetime as dt
+
+    from clickspark.operators import fill_gaps
+    t = lambda s: dt.datetime.fromisoformat(s).replace(tzinfo=dt.timezone.utc)
+    agg = spark.createDataFrame([(t("2024-01-31 23:58:00"), 2), (t("2024-02-01 00:01:00"), 5)],
+                                "minute timestamp, events long")
+    filled = fill_gaps(agg, "minute", 60, {"events": F.lit(0).cast("long")}).orderBy("minute").collect()
+    assert [r.events for r in filled] == [2, 0, 0, 5]
+    wide = fill_gaps(agg, "minute", 60, {"events": F.lit(0).cast("long")},
+                     start=F.lit(t("2024-01-31 23:55:00")), end=F.lit(t("2024-02-01 00:03:00")))
+    got = [r.events for r in wide.orderBy("minute").collect()]
+    assert got == [0, 0, 0, 2, 0, 0, 5, 0, 0]
+    empty = fill_gaps(agg.where(F.lit(False)), "minute", 60, {"events": F.lit(0).cast("long")})
+    assert empty.count() == 0
