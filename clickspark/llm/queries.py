@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickspark.llm import decontamination, mixing, secret_scan, simhash, toxicity
+from clickspark.llm import decontamination, licences, mixing, neighbours, quality, secret_scan, simhash, toxicity
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -65,3 +65,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(docs, learnable_labels(spark, data_dir))
     scored = docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of trusted texts, and whether its language's threshold keeps it."""
+    trusted = learnable_labels(spark, data_dir).where("quality = 1")
+    return quality.judge(load(spark, data_dir, "documents"), trusted).select(
+        F.col("row_doc").alias("doc_id"), "lang", "perplexity", "threshold", "keep")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest embeddings of every hundredth one."""
+    vectors = load(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors, 11), vectors.where("vec_id % 100 = 0"), 10)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families that each document's notices name."""
+    return licences.find_licences(load(spark, data_dir, "documents")).select(
+        F.col("row_doc").alias("doc_id"), "licences", "notices", "unknown")
