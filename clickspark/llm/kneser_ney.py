@@ -16,9 +16,11 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from clickspark.llm.tables import stored
 
 START, END = "\x02", "\x03"
 ORDER = 5
-#: Most sequences a broadcast model may hold (about 100 bytes each on a worker).
+#: Most sequences a broadcast model may hold (about 300 bytes each on a worker).
 MOST_SEQUENCES = 1_500_000
 
 
@@ -98,22 +100,50 @@ class Memo(dict):
 class Model:
     """A finished model: log-probabilities of a word's characters, by the sequences that end in them.
 
-    ``top`` and ``top_rest`` hold one value per class, for the longest sequences and
-    for what their contexts leave to shorter ones; ``low`` and ``low_rest`` hold the
-    same for the shorter sequences that all classes share.
+    It travels as two Arrow tables and is indexed where it is first used. ``longest``
+    has a ``gram``, and for each class the log-probability ``p<class>`` of its last
+    character and ``rest<class>``, what its context leaves to shorter sequences;
+    ``shorter`` has the same for the sequences that all classes share.
     """
     order: int
-    top: dict[str, tuple[float, ...]]
-    top_rest: dict[str, tuple[float, ...]]
-    low: dict[str, float]
-    low_rest: dict[str, float]
-    unseen: float
+    classes: int
+    longest: pa.Table
+    shorter: pa.Table
+    letters: int
 
-    def __post_init__(self) -> None:
-        self.likelihoods, self.contrasts = Memo(self.likelihood), Memo(self.contrast)
+    def __getstate__(self) -> dict:
+        return {name: self.__dict__[name] for name in self.__dataclass_fields__}
 
-    def __reduce__(self) -> tuple:
-        return Model, (self.order, self.top, self.top_rest, self.low, self.low_rest, self.unseen)
+    def _by_class(self, name: str) -> list[tuple[float, ...]]:
+        return list(zip(*[self.longest[f"{name}{c}"].to_pylist() for c in range(self.classes)], strict=True))
+
+    @cached_property
+    def top(self) -> dict[str, tuple[float, ...]]:
+        return dict(zip(self.longest["gram"].to_pylist(), self._by_class("p"), strict=True))
+
+    @cached_property
+    def top_rest(self) -> dict[str, tuple[float, ...]]:
+        return {g[:-1]: rest for g, rest in zip(self.longest["gram"].to_pylist(), self._by_class("rest"), strict=True)}
+
+    @cached_property
+    def low(self) -> dict[str, float]:
+        return dict(zip(self.shorter["gram"].to_pylist(), self.shorter["p"].to_pylist(), strict=True))
+
+    @cached_property
+    def low_rest(self) -> dict[str, float]:
+        return {g[:-1]: rest for g, rest in zip(self.shorter["gram"].to_pylist(), self.shorter["rest"].to_pylist(), strict=True)}
+
+    @cached_property
+    def unseen(self) -> float:
+        return self.low_rest[""] - math.log(self.letters)
+
+    @cached_property
+    def likelihoods(self) -> Memo:
+        return Memo(self.likelihood)
+
+    @cached_property
+    def contrasts(self) -> Memo:
+        return Memo(self.contrast)
 
     def shared(self, gram: str) -> float:
         """Log-probability of the last character of a shorter sequence, after those before it."""
@@ -174,15 +204,10 @@ def fit(counts: DataFrame, classes: int, order: int = ORDER, most: int = MOST_SE
     names = [f"c{c}" for c in range(classes)]
     longest = counts.where((size >= 2) & ((size == order) | (F.col("gram").startswith(START) & (size < order))))
     longest = _discounted(longest.select("gram", *[F.col("counts")[c].alias(n) for c, n in enumerate(names)]), names)
-    top = longest.join(low.select(F.col("gram").alias("suffix"), "p"), F.substring("gram", 2, order) == F.col("suffix")).select(
-        "gram", F.array(*[F.log(F.col(f"share_{n}") + F.col(f"rest_{n}") * F.col("p")) for n in names]).alias("p"),
-        F.array(*[F.log(F.greatest(F.col(f"rest_{n}"), F.lit(1e-12))) for n in names]).alias("rest"))
+    below = low.select(F.col("gram").alias("suffix"), "p")
+    top = longest.join(below, F.substring("gram", 2, order) == F.col("suffix")).select(
+        "gram", *[F.log(F.col(f"share_{n}") + F.col(f"rest_{n}") * F.col("p")).alias(f"p{c}") for c, n in enumerate(names)],
+        *[F.log(F.greatest(f"rest_{n}", F.lit(1e-12))).alias(f"rest{c}") for c, n in enumerate(names)])
+    low = low.select("gram", F.log("p").alias("p"), F.log(F.greatest("rest_n", F.lit(1e-12))).alias("rest"))
     # At most ``most`` rows each, by the check above.
-    top_rows = top.toPandas()
-    low_rows = low.select("gram", F.log("p").alias("p"), F.log(F.greatest("rest_n", F.lit(1e-12))).alias("rest")).toPandas()
-    rest = low_rows["rest"][low_rows["gram"].str.len() == 1]
-    return Model(order, dict(zip(top_rows["gram"], map(tuple, top_rows["p"]), strict=True)),
-                 dict(zip(top_rows["gram"].str[:-1], map(tuple, top_rows["rest"]), strict=True)),
-                 dict(zip(low_rows["gram"], low_rows["p"], strict=True)),
-                 dict(zip(low_rows["gram"].str[:-1], low_rows["rest"], strict=True)),
-                 float(rest.iloc[0]) - math.log(letters))
+    return Model(order, classes, top.toArrow(), low.toArrow(), letters)
