@@ -42,6 +42,12 @@ def round_half_up(value: Column, scale: int, precision: int | None = None) -> Co
     return rounded
 
 
+def mean_price(price: Column) -> Column:
+    """Mean of non-null prices, rounded half up to cents once, in whole numbers."""
+    cents, n = (F.sum(price) * 100).cast("long"), F.count(price)
+    return F.when(n > 0, F.call_function("div", 2 * cents + n, 2 * n) / F.lit(100).cast("decimal(3,0)")).cast("decimal(14,2)")
+
+
 def approx_distinct(value, lg_entries: int = 18) -> Column:
     """Distinct count from a theta sketch with ``2**lg_entries`` nominal entries.
 

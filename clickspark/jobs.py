@@ -18,7 +18,7 @@ from clickspark.plans import audit, behavior, delivery, insights, reports, rollu
 from clickspark.session import new_work_dir
 from clickspark.sources import event_table, files, wire
 from clickspark.sources.publish import publish_events
-from clickspark.sources.tables import load_events, load_messages, load_query_log, load_rollup
+from clickspark.sources.tables import load_events, load_messages, load_query_log, load_rollup, table_path
 from clickspark.streaming import ingest, user_state
 from clickspark.streaming import rollup as live_rollup
 from clickspark.streaming.health import pipeline_health
@@ -322,7 +322,7 @@ def rebuild_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def maintain_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rollup stream over the message topic (as files) until caught up."""
     work = new_work_dir(spark, "rollup-stream")
-    messages = read_event_stream(spark, "files", path=data_dir, file_name="event_messages.parquet")
+    messages = read_event_stream(spark, "files", path=table_path(data_dir, "event_messages"))
     query = ingest.start_ingest(spark, messages, f"{work}/checkpoint", rollup=f"{work}/rollup", once=True)
     query.awaitTermination()
     return live_rollup.read_rollup(spark, f"{work}/rollup")
@@ -334,7 +334,7 @@ def backfill_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "backfill")
     table, rollup_path = f"{work}/events", f"{work}/rollup"
     event_table.write_events(spark, load_events(spark, data_dir), table)
-    messages = read_event_stream(spark, "files", path=data_dir, file_name="event_messages.parquet")
+    messages = read_event_stream(spark, "files", path=table_path(data_dir, "event_messages"))
     query = ingest.start_ingest(spark, messages, f"{work}/checkpoint", table=table, rollup=rollup_path,
                                 once=True)
     query.awaitTermination()
@@ -382,7 +382,7 @@ def compact_event_months(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "compact-months")
     table = f"{work}/events"
     event_table.write_events(spark, load_events(spark, data_dir), table)
-    messages = read_event_stream(spark, "files", path=data_dir, file_name="event_messages.parquet")
+    messages = read_event_stream(spark, "files", path=table_path(data_dir, "event_messages"))
     ingest.start_ingest(spark, messages, f"{work}/checkpoint", table=table, once=True).awaitTermination()
     event_table.compact_months(spark, table)
     return storage.layout_audit(spark, table)
@@ -417,7 +417,7 @@ def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "ingest")
     table = f"{work}/events"
     event_table.write_events(spark, load_events(spark, data_dir), table)
-    messages = read_event_stream(spark, "files", path=data_dir, file_name="event_messages.parquet")
+    messages = read_event_stream(spark, "files", path=table_path(data_dir, "event_messages"))
     query = ingest.start_ingest(spark, messages, f"{work}/checkpoint", table=table,
                                 quarantine=f"{work}/quarantine", once=True)
     query.awaitTermination()
@@ -456,7 +456,7 @@ def upsert_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     state_path = f"{work}/state"
     state = user_state.state_table(spark, state_path).create()
     state.write(user_state.partial_state(load_events(spark, data_dir)), "initial")
-    messages = read_event_stream(spark, "files", path=data_dir, file_name="event_messages.parquet")
+    messages = read_event_stream(spark, "files", path=table_path(data_dir, "event_messages"))
     query = ingest.start_ingest(spark, messages, f"{work}/checkpoint", user_state=state_path, once=True)
     query.awaitTermination()
     return user_state.read_user_state(spark, state_path)

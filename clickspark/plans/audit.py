@@ -88,10 +88,13 @@ SELECT 'duplicate_event_id', count(*) FROM (
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Event ids on more than one row, with copies and distinct versions.
 
-    Identical rows are collapsed first (one partial aggregate over all columns)
-    so the per-id step only sees distinct versions with their counts.
+    Only ids are counted over all rows; whole rows are compared for the few ids
+    that repeat.
     """
-    versions = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    repeated = (events.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                .select(F.col("event_id").alias("repeated_id")))
+    rows = events.join(repeated, F.col("event_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    versions = rows.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (versions.groupBy("event_id")
             .agg(F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("copies") > 1))

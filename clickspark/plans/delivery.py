@@ -11,10 +11,14 @@ from clickspark.sources.wire import decode
 def redelivered_messages(messages: DataFrame) -> DataFrame:
     """Messages sent more than once: the same key and value at several offsets.
 
-    Grouping by the full message is a map-side-combined aggregate, so even a
-    message repeated very many times never reaches one task row by row.
+    Hashes are counted first, so only messages that may repeat are compared in
+    full. Both are map-side-combined aggregates, so even a message repeated very
+    many times never reaches one task row by row.
     """
-    return (messages.groupBy("key", "value")
+    digest = F.xxhash64("key", "value")
+    repeated = (messages.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("digest"))
+    return (messages.withColumn("digest", digest).join(repeated, "digest", "left_semi").groupBy("key", "value")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("partition").alias("partitions"),
                  F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions import (
-    approx_distinct, approx_top_values, count_if, exact_type, hll_distinct, readable_quantity,
+    approx_distinct, approx_top_values, count_if, exact_type, hll_distinct, mean_price, readable_quantity,
     round_half_up, trunc_minute, utc_date, whole_seconds,
 )
 from clickspark.plans.sqltext import avg_price_half_up, instant, utc_date as sql_utc_date, utc_minute
@@ -145,7 +145,7 @@ def kpi_summary(events: DataFrame) -> DataFrame:
         approx_distinct("session_id").alias("sessions"),
         count_if(purchase).alias("purchases"),
         round_half_up(F.coalesce(F.sum(F.when(purchase, F.col("price"))), F.lit(0)), 2, 20).alias("revenue"),
-        round_half_up(F.avg(F.when(purchase, F.col("price"))), 2, 14).alias("avg_order_value"))
+        mean_price(F.when(purchase, F.col("price"))).alias("avg_order_value"))
 
 
 KPI_SUMMARY_SQL = f"""
@@ -185,7 +185,7 @@ def price_distribution(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return (events.where(F.col("price") > 0)
             .groupBy("event_type")
             .agg(F.count(F.lit(1)).alias("n"),
-                 round_half_up(F.avg("price"), 2, 14).alias("avg_price"),
+                 mean_price(F.col("price")).alias("avg_price"),
                  F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy).alias("q"))
             .select("event_type", "n", "avg_price",
                     F.transform("q", lambda x: F.round(x.cast("double"), 2)).alias("p50_p90_p99"))
@@ -274,7 +274,7 @@ def daily_kpis(events: DataFrame) -> DataFrame:
                  F.count_distinct("session_id").alias("sessions"),
                  count_if(purchase).alias("purchases"),
                  round_half_up(F.coalesce(F.sum(F.when(purchase, F.col("price"))), F.lit(0)), 2, 20).alias("revenue"),
-                 round_half_up(F.avg(F.when(purchase, F.col("price"))), 2, 14).alias("avg_order_value")))
+                 mean_price(F.when(purchase, F.col("price"))).alias("avg_order_value")))
 
 
 DAILY_KPIS_SQL = f"""
@@ -289,9 +289,12 @@ FROM clickstream_events GROUP BY 1
 
 def daily_active_users(events: DataFrame) -> DataFrame:
     """Approximate (theta sketch) and exact distinct users per UTC day."""
-    return (events.groupBy(utc_date("event_time").alias("day"))
-            .agg(approx_distinct("user_id").alias("users_approx"),
-                 F.count_distinct("user_id").alias("users_exact")))
+    days = events.select(utc_date("event_time").alias("day"), "user_id")
+    # Apart, since an exact distinct count beside it would build a sketch for each user and day.
+    exact = days.groupBy("day").agg(F.count_distinct("user_id").alias("users_exact"))
+    sketched = days.groupBy(F.col("day").alias("sketched_day")).agg(approx_distinct("user_id").alias("users_approx"))
+    return (exact.join(sketched, F.col("day").eqNullSafe(F.col("sketched_day")))
+            .select("day", "users_approx", "users_exact"))
 
 
 def raw_dashboard(events: DataFrame, n: int = 20) -> DataFrame:

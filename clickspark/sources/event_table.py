@@ -4,7 +4,7 @@ Layout: ``<table>/ym=<yyyymm>/load=<tag>/part-*.parquet``. ``ym`` is the
 partition key readers prune on. ``load`` names the write that produced the
 files (a bulk load, or one micro-batch of a stream); writes use dynamic
 partition overwrite, so repeating a write with the same tag replaces exactly
-its own files and never adds rows twice. Rows are range-partitioned and sorted
+its own files and never adds rows twice. Rows are grouped and sorted
 by ``(ym, event_type, country, event_time)`` so Parquet min/max statistics let
 scans skip row groups on those columns.
 """
@@ -25,7 +25,9 @@ from clickspark.session import ensure_utc
 from clickspark.sources import files
 
 TABLE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
-    T.StructField("ym", T.IntegerType()), T.StructField("load", T.StringType())])
+    T.StructField("arrival", T.StringType()), T.StructField("ym", T.IntegerType()), T.StructField("load", T.StringType())])
+#: Loads that hold the rows of several arrivals.
+MERGED = ("compact-", "expire-")
 SORT_KEY = ["ym", "event_type", "country", "event_time"]
 
 
@@ -40,34 +42,16 @@ def with_partition_key(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS, year_month("event_time").alias("ym"))
 
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-MIN_TASK_BYTES = 8 * 1024 * 1024
+def _write_sorted(rows: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Bring rows of one month, type and country together, sort inside each task, write by month and load.
 
-
-def planned_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES,
-                       min_task_bytes: int = MIN_TASK_BYTES) -> int:
-    """Write tasks for ``df`` from its estimated input size.
-
-    Large inputs get one task per ``target_bytes``, so files come out near that
-    size at any scale instead of a fixed shuffle-partition count. Smaller ones
-    still use every core as long as each task gets ``min_task_bytes``. The
-    estimate is the optimizer's (file sizes for a scan), read on the driver
-    without touching data.
+    Spark merges small write tasks and splits large ones by the bytes that were
+    really shuffled (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), so any
+    input gives files of a sensible size. ``partitions`` sets a fixed number of
+    key ranges instead.
     """
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    by_target = -(-size // target_bytes)
-    by_cores = min(cores, -(-size // min_task_bytes))
-    return max(1, min(max(by_target, by_cores), 1_000_000))
-
-
-def _write_sorted(rows: DataFrame, path: str, partitions: int | None) -> None:
-    """Range-partition on the sort key, sort inside each task, write by month and load."""
-    n = partitions or planned_partitions(rows)
-    (rows.repartitionByRange(n, *SORT_KEY).sortWithinPartitions(*SORT_KEY)
+    dealt = rows.repartitionByRange(partitions, *SORT_KEY) if partitions else rows.hint("rebalance", *SORT_KEY[:3])
+    (dealt.sortWithinPartitions(*SORT_KEY)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ym", "load").parquet(path))
 
@@ -77,8 +61,8 @@ def write_events(spark: SparkSession, events: DataFrame, table: str, load: str |
     """Bulk-load ``events`` into ``table`` (created if absent); returns the load tag.
 
     Values are stored unchanged: no row is dropped, merged or fixed. Rows are
-    range-partitioned on ``(ym, event_type, country, event_time)``, so each
-    file covers a narrow slice of that key and its min/max statistics skip well.
+    grouped by month, type and country and sorted by time, so each file covers
+    a narrow slice of that key and its min/max statistics skip well.
     """
     ensure_utc(spark)
     create_table(spark, table)
@@ -89,10 +73,7 @@ def write_events(spark: SparkSession, events: DataFrame, table: str, load: str |
 
 def append_batch(events: DataFrame, table: str, load: str) -> None:
     """Write one micro-batch under its own tag; a replay replaces it exactly."""
-    (with_partition_key(events).withColumn("load", F.lit(load))
-     .sortWithinPartitions(*SORT_KEY)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ym", "load").parquet(table))
+    _write_sorted(with_partition_key(events).withColumn("load", F.lit(load)), table)
 
 
 def loads(spark: SparkSession, table: str) -> set[str]:
@@ -110,6 +91,28 @@ def read_table_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).option("basePath", table).parquet(table)
 
 
+def with_arrival(rows: DataFrame) -> DataFrame:
+    """Fill ``arrival``, the load by which a row first came. Merged months store it; elsewhere it is the folder's name."""
+    return rows.withColumn("arrival", F.coalesce("arrival", "load"))
+
+
+def arrivals(spark: SparkSession, table: str) -> set[str]:
+    """Every load that has rows in the table, also inside merged months (one small column of those is read)."""
+    present = loads(spark, table)
+    merged = [x for x in present if x.startswith(MERGED)]
+    inside = read_table_rows(spark, table).where(F.col("load").isin(merged)).select("arrival").distinct().collect() if merged else []
+    return (present - set(merged)) | {r["arrival"] for r in inside}
+
+
+def merged_months(spark: SparkSession, table: str, load: str) -> list[int]:
+    """Months whose merged load already holds rows of ``load``."""
+    merged = [x for x in loads(spark, table) if x.startswith(MERGED)]
+    if not merged:
+        return []
+    held = read_table_rows(spark, table).where(F.col("load").isin(merged) & (F.col("arrival") == load))
+    return [r["ym"] for r in held.select("ym").distinct().collect()]
+
+
 def _ym_of(value: dt.datetime) -> int:
     value = value.astimezone(dt.timezone.utc)
     return value.year * 100 + value.month
@@ -191,7 +194,7 @@ def expire_events(spark: SparkSession, table: str, now, days: int = 90) -> dict:
             files.remove_managed(spark, table, name)
             dropped.append(ym)
         elif start < keep_from:
-            month = read_table_rows(spark, table).where(F.col("ym") == ym).select(*EVENT_COLUMNS)
+            month = read_table_rows(spark, table).where(F.col("ym") == ym)
             if not month.where(~_kept(now, days)).take(1):
                 continue
             _swap_month(spark, table, name, month.where(_kept(now, days)), run, f"expire-{run}")
@@ -208,10 +211,13 @@ def _swap_month(spark: SparkSession, table: str, name: str, rows: DataFrame, run
     new one, never a mix.
     """
     staging = f"{table}/_staging-{run}"
-    _write_sorted(with_partition_key(rows).withColumn("load", F.lit(tag)), staging, partitions)
-    files.rename(spark, f"{table}/{name}", f"{table}/_replaced-{run}/{name}")
-    if files.exists(spark, f"{staging}/{name}"):
-        files.rename(spark, f"{staging}/{name}", f"{table}/{name}")
+    kept = with_arrival(rows).select(*EVENT_COLUMNS, "arrival", "ym", F.lit(tag).alias("load"))
+    _write_sorted(kept, staging, partitions)
+    if not files.rename(spark, f"{table}/{name}", f"{table}/_replaced-{run}/{name}"):
+        raise OSError(f"{table}/{name} cannot be moved; the month is unchanged")
+    if files.exists(spark, f"{staging}/{name}") and not files.rename(spark, f"{staging}/{name}", f"{table}/{name}"):
+        files.rename(spark, f"{table}/_replaced-{run}/{name}", f"{table}/{name}")
+        raise OSError(f"{table}/{name} cannot be replaced; the old month is back in place")
     files.remove_managed(spark, table, f"_replaced-{run}")
     files.remove_managed(spark, table, f"_staging-{run}")
 
@@ -235,7 +241,7 @@ def compact_months(spark: SparkSession, table: str, min_loads: int = 2, yms: lis
             continue
         if len(files.list_dirs(spark, f"{table}/{name}")) < min_loads:
             continue
-        month = read_table_rows(spark, table).where(F.col("ym") == ym).select(*EVENT_COLUMNS)
+        month = read_table_rows(spark, table).where(F.col("ym") == ym)
         _swap_month(spark, table, name, month, f"{run}-{ym}", f"compact-{run}")
         done.append(ym)
     return done

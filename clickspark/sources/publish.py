@@ -44,5 +44,6 @@ def publish_stream(events: DataFrame, checkpoint: str, sink: str = "files", *,
         writer = (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("topic", topic).options(**KAFKA_PRODUCER_OPTIONS))
     else:
-        writer = messages.writeStream.format("parquet").option("path", path)
+        # Each micro-batch is dealt out by key, so a key's messages in it share a file.
+        writer = messages.repartition("key").writeStream.format("parquet").option("path", path)
     return writer.option("checkpointLocation", checkpoint).start()

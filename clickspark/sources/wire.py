@@ -17,6 +17,7 @@ from clickspark.schema import EVENT_COLUMNS, PRICE_TYPE
 STRING_FIELDS = ["event_id", "event_type", "session_id", "url", "device", "browser", "country"]
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 _TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
+_PRICE_PATTERN = r"^-?\d+(\.\d{1,2}0*)?$"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -32,7 +33,13 @@ def decode(messages: DataFrame) -> DataFrame:
     The message key plays no part; the value alone decides.
     """
     keep = [c for c in messages.columns if c != "value"] + ["value"]
-    parsed = messages.select(*keep, F.try_parse_json("value").alias("_v"))
+    # Parsed as the first element of an array that ends in the value's hash, so
+    # that text after the object breaks the array or moves the hash.
+    mark = F.hex(F.xxhash64("value"))
+    framed = messages.select(*keep, mark.alias("_mark"), F.try_parse_json(
+        F.concat(F.lit("["), "value", F.lit(',"'), mark, F.lit('"]'))).alias("_framed"))
+    parsed = framed.select(*keep, F.when(F.try_variant_get("_framed", "$[1]", "string") == F.col("_mark"),
+                                         F.try_variant_get("_framed", "$[0]", "variant")).alias("_v"))
     fields = parsed.select(
         *keep, F.when(F.col("_v").isNotNull(), F.schema_of_variant("_v")).alias("_root"),
         *[F.try_variant_get("_v", f"$.{n}", "variant").alias(f"_f_{n}") for n in ALL_FIELDS])
@@ -44,7 +51,8 @@ def decode(messages: DataFrame) -> DataFrame:
         F.try_variant_get("_f_event_time", "$", "string").alias("_time_text"),
         F.try_variant_get("_f_user_id", "$", "bigint").alias("user_id"),
         F.try_variant_get("_f_price", "$", "decimal(10,2)").alias("_price"),
-        F.try_variant_get("_f_price", "$", "decimal(38,18)").alias("_price_exact"))
+        F.try_variant_get("_f_price", "$", "decimal(38,18)").alias("_price_exact"),
+        F.try_variant_get("_f_price", "$", "string").alias("_price_text"))
     with_time = typed.withColumn(
         "event_time", F.try_to_timestamp(F.concat(F.col("_time_text"), F.lit("Z")), F.lit(TIME_FORMAT + "X")))
 
@@ -68,7 +76,8 @@ def decode(messages: DataFrame) -> DataFrame:
     price_present = t("price").isNotNull() & (t("price") != F.lit("VOID"))
     numeric = t("price").startswith("DECIMAL") | t("price").isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT")
     reason = reason.when(price_present & (~numeric | F.col("_price").isNull() | F.col("_price_exact").isNull()
-                                          | (F.col("_price") != F.col("_price_exact"))), F.lit("bad_price"))
+                                          | (F.col("_price") != F.col("_price_exact"))
+                                          | ~F.col("_price_text").rlike(_PRICE_PATTERN)), F.lit("bad_price"))
 
     price = F.when(price_present, F.col("_price")).otherwise(F.lit(0).cast(PRICE_TYPE))
     out = [F.col(c) for c in keep]

@@ -12,8 +12,7 @@ query id is Spark's own, stored in the checkpoint, so it survives restarts; a
 replayed batch therefore overwrites exactly the folders it wrote before and
 never adds rows twice. No watermark is used: late events simply land in old
 minutes. A batch that finds the rollup or state fenced (a rebuild is running)
-fails before writing anything and is replayed after a restart. A batch that
-arrives in fewer partitions than there are cores is spread for decoding.
+fails and is replayed after a restart.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickspark.functions import year_month
 from clickspark.plans.rollup import minute_rollup_of
 from clickspark.schema import EVENT_COLUMNS
 from clickspark.session import ensure_utc
@@ -48,6 +48,7 @@ class IngestBatch:
         if table:
             event_table.create_table(spark, table)
         self._query_id: str | None = None
+        self._started = False
 
     def tag(self, batch_id: int) -> str:
         if self._query_id is None:
@@ -55,28 +56,26 @@ class IngestBatch:
             self._query_id = json.loads(meta)["id"][:8] if meta else "stream"
         return f"s{self._query_id}-{batch_id:010d}"
 
+    def _unmerged(self, accepted: DataFrame, tag: str) -> DataFrame:
+        """Leave out months that already hold the batch in a merged load. Only the first batch after a start can be a replay."""
+        if self._started:
+            return accepted
+        held = event_table.merged_months(self.spark, self.table, tag)
+        self._started = True
+        return accepted.where(~year_month("event_time").isin(held)) if held else accepted
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         for target in (self.rollup, self.user_state):
             if target is not None and target.is_fenced():
                 raise RuntimeError(f"{target.path} is fenced; batch {batch_id} will replay after a restart")
         tag = self.tag(batch_id)
-        # A batch from a few large files (or topic partitions) arrives in few
-        # partitions. Spread it so JSON decoding uses every core, materialize
-        # the decoded batch once, and write the table from as many partitions
-        # as arrived, so the batch does not add more files than before.
-        cores = self.spark.sparkContext.defaultParallelism
-        arrived = batch.rdd.getNumPartitions()
-        spread = arrived < cores
-        if spread:
-            batch = batch.repartition(cores)
-        decoded = decode(batch).persist()
+        # A topic has few partitions and a dump may have few files. The batch is
+        # dealt out anew, so that decoding uses every core, and decoded once.
+        decoded = decode(batch.repartition(self.spark.sparkContext.defaultParallelism)).persist()
         try:
-            if spread:
-                decoded.count()
             accepted = decoded.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
             if self.table:
-                event_table.append_batch(accepted.coalesce(max(arrived, 1)) if spread else accepted,
-                                         self.table, tag)
+                event_table.append_batch(self._unmerged(accepted, tag), self.table, tag)
             if self.quarantine:
                 (decoded.where(F.col("reason").isNotNull())
                  .select("topic", "partition", "offset", "key", "value", "broker_time", "reason",
@@ -84,9 +83,9 @@ class IngestBatch:
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("load").parquet(self.quarantine))
             if self.rollup is not None:
-                self.rollup.write(minute_rollup_of(accepted), tag)
+                self.rollup.write_unfenced(minute_rollup_of(accepted), tag)
             if self.user_state is not None:
-                self.user_state.write(partial_state(accepted), tag)
+                self.user_state.write_unfenced(partial_state(accepted), tag)
         finally:
             decoded.unpersist()
 

@@ -3,9 +3,9 @@
 Each write lands in its own ``load=<tag>`` folder with dynamic partition
 overwrite, so writing the same tag again (a replayed micro-batch, a repeated
 backfill) replaces its rows instead of adding them. Compaction and rebuilds
-write a new load beside the old ones and then commit a small file listing the
-loads it supersedes; readers skip superseded loads, so they see the old rows
-or the new ones, never both. Superseded folders are deleted afterwards.
+write a new load that readers ignore until a small commit file names it and the
+loads it supersedes; so they see the old rows or the new ones, never both.
+Superseded folders stay until the next such commit, for readers still on them.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from clickspark.sources import files
 
 COMMITS = "_superseded"
 FENCE = "_fence"
+#: Loads that stay hidden until a commit names them.
+MERGED = "merged-"
 
 
 class PartialTable:
@@ -46,13 +48,19 @@ class PartialTable:
         """Tags of the load folders present."""
         return [d[5:] for d in files.list_dirs(self.spark, self.path) if d.startswith("load=")]
 
+    def commits(self) -> list[dict]:
+        texts = (files.read_text(self.spark, f"{self.path}/{COMMITS}/{name}") for name in self._commit_files())
+        return [json.loads(t) for t in texts if t]
+
     def superseded(self) -> set[str]:
-        out: set[str] = set()
-        for name in self._commit_files():
-            text = files.read_text(self.spark, f"{self.path}/{COMMITS}/{name}")
-            if text:
-                out.update(json.loads(text)["loads"])
-        return out
+        return {load for commit in self.commits() for load in commit["loads"]}
+
+    def live(self) -> list[str]:
+        """Loads that readers see: neither superseded nor waiting for their commit."""
+        commits = self.commits()  # before the folders, which outlive the commit that retires them
+        gone = {load for c in commits for load in c["loads"]}
+        shown = {c["by"] for c in commits}
+        return [t for t in self.loads() if t not in gone and (not t.startswith(MERGED) or t in shown)]
 
     def _commit_files(self) -> list[str]:
         jvm = self.spark._jvm
@@ -64,46 +72,50 @@ class PartialTable:
                       if s.isFile() and not s.getPath().getName().startswith("."))
 
     def covered(self) -> set[str]:
-        """Every tag whose rows the table holds, directly or through a compaction."""
-        return set(self.loads()) | self.superseded()
+        """Every arrival whose rows the table holds, directly or through a compaction or rebuild."""
+        commits = self.commits()
+        return set(self.live()).union(*[c["loads"] for c in commits], *[c.get("counted", []) for c in commits])
 
     def write(self, rows: DataFrame, load: str) -> None:
         (rows.select(*self.schema.fieldNames()).withColumn("load", F.lit(load))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load").parquet(self.path))
 
-    def partial_rows(self) -> DataFrame:
-        """Live partial rows (superseded loads skipped by partition pruning)."""
+    def write_unfenced(self, rows: DataFrame, load: str) -> None:
+        """Write a load, but take it back and fail if a rebuild has begun meanwhile, which may not have seen it."""
+        self.write(rows, load)
+        if self.is_fenced():
+            files.remove_managed(self.spark, self.path, f"load={load}")
+            raise RuntimeError(f"{self.path} is fenced; {load} will replay after a restart")
+
+    def partial_rows(self, loads: list[str] | None = None) -> DataFrame:
+        """Partial rows of the live loads, or of those given (others are pruned by folder)."""
         schema = T.StructType(self.schema.fields + [T.StructField("load", T.StringType())])
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
-        # Retired folders are deleted right after their commit, so only the few
-        # still on disk (or rewritten by a replayed old batch) need filtering.
-        gone = sorted(self.superseded() & set(self.loads()))
-        if gone:
-            rows = rows.where(~F.col("load").isin(gone))
+        rows = rows.where(F.col("load").isin(self.live() if loads is None else loads))
         return rows.select(*self.schema.fieldNames())
 
     def read(self) -> DataFrame:
         return self.merge(self.partial_rows())
 
-    def replace(self, rows: DataFrame, prefix: str, supersede: list[str]) -> str:
-        """Write ``rows`` as a new load, then atomically retire ``supersede``.
+    def replace(self, rows: DataFrame, prefix: str, supersede: list[str], counted: set[str] = frozenset()) -> str:
+        """Write ``rows`` as a new load, then switch from ``supersede`` to it with one commit file.
 
-        The new commit file lists every load retired so far, so older commit
-        files can go once it exists: readers always find a superset, and a
-        read opens one small file however many compactions have run.
+        The new commit file lists every load retired so far and every other arrival
+        that the rows count, so older commit files can go once it exists. A step that
+        fails before the commit changes nothing for readers.
         """
-        tag = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        tag = f"{MERGED}{prefix}-{uuid.uuid4().hex[:12]}"
         self.write(rows, tag)
-        earlier = self._commit_files()
-        retired = (self.superseded() | set(supersede)) - {tag}
-        commit = json.dumps({"by": tag, "loads": sorted(retired)})
+        earlier, commits = self._commit_files(), self.commits()
+        retired = {load for c in commits for load in c["loads"]}
+        counted = set(counted).union(*[c.get("counted", []) for c in commits])
+        commit = json.dumps({"by": tag, "loads": sorted(retired | set(supersede)), "counted": sorted(counted)})
         files.write_text(self.spark, f"{self.path}/{COMMITS}/{tag}.json", commit)
         for name in earlier:
             files.remove_managed(self.spark, self.path, f"{COMMITS}/{name}")
-        for old in supersede:
-            if old != tag:
-                files.remove_managed(self.spark, self.path, f"load={old}")
+        for old in retired & set(self.loads()):
+            files.remove_managed(self.spark, self.path, f"load={old}")
         return tag
 
     @contextlib.contextmanager
@@ -128,8 +140,8 @@ class PartialTable:
 
     def compact(self) -> str:
         """Merge all live partial rows into one row per key, totals unchanged."""
-        live = [t for t in self.loads() if t not in self.superseded()]
+        live = self.live()  # what arrives from here on is neither merged nor retired
         work_root(self.spark)
         # Cut the lineage so the new load is not written from a plan that reads the table.
-        merged = self.merge(self.partial_rows()).checkpoint(eager=True)
+        merged = self.merge(self.partial_rows(live)).checkpoint(eager=True)
         return self.replace(merged, "compact", live)

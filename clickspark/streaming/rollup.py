@@ -10,6 +10,7 @@ the rollup does not cover, chosen by arrival, never by event time.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,33 +38,35 @@ def load_rollup_rows(spark: SparkSession, path: str, rows: DataFrame, load: str
 def backfill_rollup(spark: SparkSession, events_table: str, rollup_path: str) -> dict:
     """Add the event table's history that the rollup has not counted, once.
 
-    The rows are written to one fixed load that is overwritten on every run,
-    so running it again changes nothing; a marker records that it ran.
+    Each run adds the arrivals that neither the stream, a rebuild nor an earlier
+    backfill has counted, as a load named after them. So running it again changes
+    nothing, and a run that failed half-way is repeated exactly.
     """
     rollup = rollup_table(spark, rollup_path).create()
-    covered = rollup.covered() - {BACKFILL_LOAD}
-    # The loads to add are those of the event table the rollup has not seen:
-    # usually only the bulk loads that predate it, so partition pruning reads
-    # just their folders.
-    missing = sorted(event_table.loads(spark, events_table) - covered)
-    raw = event_table.read_table_rows(spark, events_table)
-    history = raw.where(F.col("load").isin(missing) if missing else F.lit(False))
-    rollup.write(minute_rollup_of(history), BACKFILL_LOAD)
-    info = {"ran_at": dt.datetime.now(dt.timezone.utc).isoformat(), "loads_added": missing}
-    files.write_text(spark, f"{rollup_path}/_backfill.json", json.dumps(info))
+    marker = f"{rollup_path}/_backfill.json"
+    done = set(json.loads(files.read_text(spark, marker) or "{}").get("loads", []))
+    raw = event_table.with_arrival(event_table.read_table_rows(spark, events_table))
+    missing = sorted(event_table.arrivals(spark, events_table) - rollup.covered() - done)
+    if missing:
+        name = hashlib.sha256("\n".join(missing).encode()).hexdigest()[:16]
+        rollup.write(minute_rollup_of(raw.where(F.col("arrival").isin(missing))), f"{BACKFILL_LOAD}-{name}")
+    info = {"ran_at": dt.datetime.now(dt.timezone.utc).isoformat(), "loads_added": missing, "loads": sorted(done | set(missing))}
+    files.write_text(spark, marker, json.dumps(info))
     return info
 
 
-def rebuild_rollup(spark: SparkSession, events: DataFrame, rollup_path: str) -> str:
+def rebuild_rollup(spark: SparkSession, events: DataFrame, rollup_path: str, events_table: str | None = None) -> str:
     """Replace the whole rollup with a fresh aggregate of ``events``.
 
-    The rollup is fenced for the duration: an ingestion batch that reaches it
-    meanwhile fails instead of writing rows that the rebuild would retire, and
-    replays after the stream restarts.
+    Name the ``events_table`` they come from if the rollup is also backfilled, so
+    that its arrivals are known to be counted. The rollup is fenced for the
+    duration: an ingestion batch that reaches it meanwhile fails instead of writing
+    rows that the rebuild would retire, and replays after the stream restarts.
     """
     rollup = rollup_table(spark, rollup_path).create()
     with rollup.fenced("rebuild"):
-        return rollup.replace(minute_rollup_of(events), "rebuild", rollup.loads())
+        counted = event_table.arrivals(spark, events_table) if events_table else set()
+        return rollup.replace(minute_rollup_of(events), "rebuild", rollup.live(), counted)
 
 
 def compact_rollup(spark: SparkSession, rollup_path: str) -> str:

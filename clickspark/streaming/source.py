@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.schema import MESSAGE_SCHEMA
+from clickspark.sources import files
 
 
 def kafka_options(bootstrap_servers: str, topic: str = "clickstream", starting: str = "earliest",
@@ -46,13 +47,13 @@ def kafka_options(bootstrap_servers: str, topic: str = "clickstream", starting:
 
 
 def read_event_stream(spark: SparkSession, source: str = "files", *, path: str | None = None,
-                      file_name: str | None = None, file_format: str = "parquet",
+                      file_format: str = "parquet",
                       max_files_per_trigger: int | None = None, **kafka) -> DataFrame:
     """Messages as ``topic, partition, offset, key, value, broker_time``.
 
     ``source="kafka"`` subscribes to the topic (``kafka_options`` arguments);
-    ``source="files"`` reads message files from the folder ``path``, optionally
-    only the file named ``file_name``, with an explicit schema.
+    ``source="files"`` reads ``path``, one message file or a folder of them, from
+    the start. A path that does not exist, or a Kafka option, is an error.
     """
     if source == "kafka":
         raw = spark.readStream.format("kafka").options(**kafka_options(**kafka)).load()
@@ -62,9 +63,13 @@ def read_event_stream(spark: SparkSession, source: str = "files", *, path: str |
                           F.col("timestamp").alias("broker_time"))
     if source != "files":
         raise ValueError("source must be 'kafka' or 'files'")
+    if kafka:
+        raise ValueError(f"{', '.join(sorted(kafka))}: only a Kafka source has these options; files are read from the start")
+    if not path or not files.exists(spark, path):
+        raise FileNotFoundError(f"no messages at {path}")
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format(file_format)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    # As a pattern that matches only itself, since Spark takes a plain path for a folder.
+    path = path.rstrip("/")
+    return reader.load(f"{path[:-1]}[{path[-1]}]")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickspark.functions import whole_seconds, year_month
 from clickspark.schema import EVENT_COLUMNS
 from clickspark.sources import event_table, tables
+from tests.fixtures import edge_events, random_rows
 
 
 @pytest.fixture()
@@ -123,8 +124,7 @@ def test_compact_months_merges_small_loads(spark, sf_dir):
     assert not [d for d in os.listdir(path) if d.startswith("_staging") or d.startswith("_replaced")]
 
 
-def test_planned_partitions_follow_input_size(spark, sf_dir):
-    df = tables.load_events(spark, sf_dir)
-    assert event_table.planned_partitions(df) == 1
-    assert event_table.planned_partitions(df, target_bytes=64 * 1024) > 1
-    assert event_table.planned_partitions(df, min_task_bytes=64 * 1024) == spark.sparkContext.defaultParallelism
+def test_small_input_gives_few_files(spark, tmp_path):
+    made = edge_events(spark, random_rows(1, 500)).repartition(20)
+    event_table.write_events(spark, made, str(tmp_path / "t"))
+    assert len(list((tmp_path / "t").rglob("part-*.parquet"))) <= 2
