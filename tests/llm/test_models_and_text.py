@@ -70,6 +70,10 @@ def test_licence_notices(spark):
     assert found == {1: ["MIT"], 2: ["CC-BY-NC"], 3: ["Apache-2.0", "GPL"]}
 
 
+def test_every_template_has_a_cue(spark):
+    assert licences.templates(spark).where(~licences.has_cue(F.col("line"))).isEmpty()
+
+
 def test_counts_after_edits_equal_a_new_encoding(spark):
     tokenizer = token_counts.load_tokenizer(spark, os.environ["TOKENIZER_DIR"]).value
     rng = random.Random(11)
