@@ -51,15 +51,17 @@ def reply_threads(messages: DataFrame, conversation_col: str = "conv_id", order_
     first message), ``depth`` (replies above), ``parent`` and ``own_text``. Sorting by
     conversation, thread, depth and turn puts every message after the one it answers.
     A message that quotes nothing known starts a thread. Each round doubles the
-    distance looked up, so long threads take few rounds.
+    distance looked up and leaves out messages whose thread is known, so long threads
+    take few and small rounds.
     """
     links = stored(link_replies(messages, conversation_col, order_col, text_col), "reply-links")
     above = stored(links.select("conversation", "turn", F.col("parent").alias("top"), F.lit(1).alias("depth"), F.lit(True).alias("open")), "threads")
     while not above.where("open").isEmpty():
         up = above.select(F.col("conversation").alias("c"), F.col("turn").alias("t"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        above = stored(above.join(up, (F.col("conversation") == F.col("c")) & (F.col("top") == F.col("t")), "left").select(
+        moved = above.where("open").join(up, (F.col("conversation") == F.col("c")) & (F.col("top") == F.col("t")), "left").select(
             "conversation", "turn", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("open")), "threads")
+            F.col("next").isNotNull().alias("open"))
+        above = stored(moved.union(above.where("not open")), "threads")
     placed = above.join(links, ["conversation", "turn"]).select(F.col("conversation").alias("c"), F.col("turn").alias("t"), "top", "depth", "parent")
     own = F.array_join(F.transform(F.filter(parse(F.col(text_col)), lambda x: x["level"] == 0), lambda x: x["body"]), "\n")
     rows = messages.select(F.struct(*[F.col(f"`{c}`") for c in messages.columns]).alias("message"), F.col(conversation_col).alias("conversation"),
