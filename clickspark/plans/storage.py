@@ -1,9 +1,8 @@
 """Storage audits of the event table: per-column footprint, month layout,
 and raw JSON size against columnar size.
 
-File names come from Spark's file index (no data is scanned); Parquet footers
-are read by executors, one task per slice of files, so the audit scales with
-the number of files, not with rows.
+Spark lists the files and deals them out to tasks, which read only the Parquet
+footers, so the audit scales with the number of files, not with rows.
 """
 
 from __future__ import annotations
@@ -34,12 +33,14 @@ def file_footers(spark: SparkSession, table: str) -> DataFrame:
     """One row per (data file, column) with sizes and the file's row count."""
     # Defined here so it is pickled by value: workers need pyarrow, not this package.
     def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import re
+
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
         for batch in batches:
             out = []
             for path in batch["file_path"]:
-                fs, inner = pafs.FileSystem.from_uri(path)
+                fs, inner = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
                 size = fs.get_file_info(inner).size
                 with fs.open_input_file(inner) as handle:
                     meta = pq.ParquetFile(handle).metadata
@@ -57,10 +58,10 @@ def file_footers(spark: SparkSession, table: str) -> DataFrame:
                     out.append((path, size, meta.num_rows, None, 0, 0))
             yield pd.DataFrame(out, columns=FOOTER_SCHEMA.fieldNames())
 
-    names = event_table.read_table_rows(spark, table).inputFiles()
-    slices = max(1, min(len(names) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
-    paths = spark.createDataFrame([(n,) for n in names], "file_path string").repartition(slices)
-    return paths.mapInPandas(_read_footers, FOOTER_SCHEMA)
+    # Listed without their content, so a task only gets names and sizes.
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("basePath", table).load(table)
+             .where(event_table.visible(spark, table)).select(F.col("_metadata.file_path").alias("file_path")))
+    return found.mapInPandas(_read_footers, FOOTER_SCHEMA)
 
 
 def column_footprint(spark: SparkSession, table: str) -> DataFrame:

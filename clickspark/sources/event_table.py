@@ -4,7 +4,9 @@ Layout: ``<table>/ym=<yyyymm>/load=<tag>/part-*.parquet``. ``ym`` is the
 partition key readers prune on. ``load`` names the write that produced the
 files (a bulk load, or one micro-batch of a stream); writes use dynamic
 partition overwrite, so repeating a write with the same tag replaces exactly
-its own files and never adds rows twice. Rows are grouped and sorted
+its own files and never adds rows twice. Upkeep merges the loads of a month into
+one that stays hidden until a small file in its folder names the loads it replaces,
+so readers see the old month or the new one. Rows are grouped and sorted
 by ``(ym, event_type, country, event_time)`` so Parquet min/max statistics let
 scans skip row groups on those columns.
 """
@@ -14,8 +16,9 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +31,8 @@ TABLE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [
     T.StructField("arrival", T.StringType()), T.StructField("ym", T.IntegerType()), T.StructField("load", T.StringType())])
 #: Loads that hold the rows of several arrivals.
 MERGED = ("compact-", "expire-")
+#: File in the folder of a merged load that makes it visible. It lists the loads of its month that readers skip from then on.
+COMMIT = "_replaces"
 SORT_KEY = ["ym", "event_type", "country", "event_time"]
 
 
@@ -38,8 +43,32 @@ def create_table(spark: SparkSession, table: str) -> None:
         files.write_text(spark, f"{table}/{files.MARKER}", "event table\n")
 
 
+def conform_events(events: DataFrame) -> DataFrame:
+    """The event columns in the table's types, whatever types ``events`` has them in.
+
+    Without a ``referrer`` or ``price`` column, events are direct traffic at price 0;
+    any other missing column is an error. A value that its column's type cannot hold
+    fails the job that reads it, and a failed write adds no rows. Nulls stay null.
+    """
+    absent = {"referrer": F.lit(""), "price": F.lit(0).cast(EVENT_SCHEMA["price"].dataType)}
+    missing = [c for c in EVENT_COLUMNS if c not in events.columns and c not in absent]
+    if missing:
+        raise ValueError(f"events lack the columns {', '.join(missing)}")
+
+    def conformed(field: T.StructField) -> Column:
+        if field.name not in events.columns:
+            return absent[field.name]
+        given = F.col(field.name)
+        if events.schema[field.name].dataType == field.dataType:
+            return given
+        cast = given.try_cast(field.dataType)
+        problem = F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), given.cast("string"))
+        return F.when(given.isNotNull() & cast.isNull(), F.raise_error(problem)).otherwise(cast)
+    return events.select(*[conformed(f).alias(f.name) for f in EVENT_SCHEMA.fields])
+
+
 def with_partition_key(events: DataFrame) -> DataFrame:
-    return events.select(*EVENT_COLUMNS, year_month("event_time").alias("ym"))
+    return conform_events(events).withColumn("ym", year_month("event_time"))
 
 
 def _write_sorted(rows: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -60,7 +89,8 @@ def write_events(spark: SparkSession, events: DataFrame, table: str, load: str |
                  partitions: int | None = None) -> str:
     """Bulk-load ``events`` into ``table`` (created if absent); returns the load tag.
 
-    Values are stored unchanged: no row is dropped, merged or fixed. Rows are
+    Columns of other types are converted (see :func:`conform_events`); otherwise
+    values are stored unchanged, and no row is dropped, merged or fixed. Rows are
     grouped by month, type and country and sorted by time, so each file covers
     a narrow slice of that key and its min/max statistics skip well.
     """
@@ -76,19 +106,45 @@ def append_batch(events: DataFrame, table: str, load: str) -> None:
     _write_sorted(with_partition_key(events).withColumn("load", F.lit(load)), table)
 
 
+def months(spark: SparkSession, table: str) -> list[int]:
+    """Months that have a folder, in order."""
+    return sorted(int(d[3:]) for d in files.list_dirs(spark, table) if d.startswith("ym=") and d[3:].isdigit())
+
+
+def month_loads(spark: SparkSession, table: str, ym: int) -> tuple[set[str], set[str]]:
+    """Loads of a month that readers see, and those that a merged load has replaced."""
+    folder = f"{table}/ym={ym}"
+    present = {d[5:] for d in files.list_dirs(spark, folder) if d.startswith("load=")}
+    commits = {x: files.read_text(spark, f"{folder}/load={x}/{COMMIT}") for x in present if x.startswith(MERGED)}
+    replaced = {x for text in commits.values() if text is not None for x in text.splitlines()}
+    waiting = {x for x, text in commits.items() if text is None}
+    return present - replaced - waiting, present & replaced
+
+
 def loads(spark: SparkSession, table: str) -> set[str]:
-    """Tags of the loads present in the table, across all months (folder names only)."""
-    found: set[str] = set()
-    for month in files.list_dirs(spark, table):
-        if month.startswith("ym="):
-            found.update(d[5:] for d in files.list_dirs(spark, f"{table}/{month}") if d.startswith("load="))
-    return found
+    """Tags of the loads that readers see, across all months (folder names only)."""
+    return set().union(*[month_loads(spark, table, ym)[0] for ym in months(spark, table)])
+
+
+def visible(spark: SparkSession, table: str) -> Column:
+    """Condition on ``ym`` and ``load`` that leaves out replaced loads and merged ones still being written."""
+    merged, replaced = set(), F.lit(False)
+    for ym in months(spark, table):
+        live, old = month_loads(spark, table, ym)
+        merged |= {x for x in live if x.startswith(MERGED)}
+        if old:
+            replaced = replaced | (F.col("ym").eqNullSafe(F.lit(ym)) & F.col("load").isin(sorted(old)))
+    in_progress = F.lit(False)
+    for prefix in MERGED:
+        in_progress = in_progress | F.col("load").startswith(prefix)
+    return ~replaced & (~in_progress | F.col("load").isin(sorted(merged)))
 
 
 def read_table_rows(spark: SparkSession, table: str) -> DataFrame:
     """Every row with its ``ym`` and ``load`` partition values."""
     ensure_utc(spark)
-    return spark.read.schema(TABLE_SCHEMA).option("basePath", table).parquet(table)
+    shown = visible(spark, table)  # before Spark lists the files: replaced ones outlive the switch
+    return spark.read.schema(TABLE_SCHEMA).option("basePath", table).parquet(table).where(shown)
 
 
 def with_arrival(rows: DataFrame) -> DataFrame:
@@ -176,50 +232,42 @@ def expire_events(spark: SparkSession, table: str, now, days: int = 90) -> dict:
     """Apply retention in place; returns the months dropped and rewritten.
 
     Months that end at or before the cutoff are dropped whole. The one month
-    holding the cutoff is rewritten beside the old one and swapped in by
-    folder renames, so a reader sees the old month or the new one, never a
-    half-written mix. Later months are not touched. Running it twice changes
-    nothing.
+    holding the cutoff is rewritten without its expired rows; readers see it as
+    it was until the new files are complete. Later months are not touched.
+    Running it twice changes nothing.
     """
     now = _utc(now)
     keep_from = now - dt.timedelta(days=days) + dt.timedelta(seconds=1)
     dropped, rewritten = [], []
-    run = uuid.uuid4().hex[:12]
-    for name in sorted(files.list_dirs(spark, table)):
-        if not name.startswith("ym="):
-            continue
-        ym = int(name[3:])
+    for ym in months(spark, table):
         start, end = _month_bounds(ym)
         if end <= keep_from:
-            files.remove_managed(spark, table, name)
+            files.remove_managed(spark, table, f"ym={ym}")
             dropped.append(ym)
         elif start < keep_from:
             month = read_table_rows(spark, table).where(F.col("ym") == ym)
-            if not month.where(~_kept(now, days)).take(1):
+            if month.where(~_kept(now, days)).isEmpty():
                 continue
-            _swap_month(spark, table, name, month.where(_kept(now, days)), run, f"expire-{run}")
+            _merge_month(spark, table, ym, "expire", lambda rows: rows.where(_kept(now, days)))
             rewritten.append(ym)
     return {"dropped": dropped, "rewritten": rewritten}
 
 
-def _swap_month(spark: SparkSession, table: str, name: str, rows: DataFrame, run: str, tag: str,
-                partitions: int | None = None) -> None:
-    """Write ``rows`` as the new content of month folder ``name`` and swap it in.
+def _merge_month(spark: SparkSession, table: str, ym: int, kind: str,
+                 keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Write the rows of a month that ``keep`` keeps as one load, then switch readers to it.
 
-    The new month is written beside the table, then the old folder is renamed
-    away and the new one renamed into place; readers see the old month or the
-    new one, never a mix.
+    The switch is one small file. A step that fails before it changes nothing for
+    readers, and a batch that lands meanwhile stays as it is. Replaced files stay on
+    disk until the next upkeep of the month, for queries that still read them.
     """
-    staging = f"{table}/_staging-{run}"
-    kept = with_arrival(rows).select(*EVENT_COLUMNS, "arrival", "ym", F.lit(tag).alias("load"))
-    _write_sorted(kept, staging, partitions)
-    if not files.rename(spark, f"{table}/{name}", f"{table}/_replaced-{run}/{name}"):
-        raise OSError(f"{table}/{name} cannot be moved; the month is unchanged")
-    if files.exists(spark, f"{staging}/{name}") and not files.rename(spark, f"{staging}/{name}", f"{table}/{name}"):
-        files.rename(spark, f"{table}/_replaced-{run}/{name}", f"{table}/{name}")
-        raise OSError(f"{table}/{name} cannot be replaced; the old month is back in place")
-    files.remove_managed(spark, table, f"_replaced-{run}")
-    files.remove_managed(spark, table, f"_staging-{run}")
+    live, replaced = month_loads(spark, table, ym)
+    for old in sorted(replaced):
+        files.remove_managed(spark, table, f"ym={ym}/load={old}")
+    tag = f"{kind}-{uuid.uuid4().hex[:12]}"
+    rows = keep(read_table_rows(spark, table).where((F.col("ym") == ym) & F.col("load").isin(sorted(live))))
+    _write_sorted(with_arrival(rows).select(*EVENT_COLUMNS, "arrival", "ym", F.lit(tag).alias("load")), table)
+    files.write_text(spark, f"{table}/ym={ym}/load={tag}/{COMMIT}", "\n".join(sorted(live)))
 
 
 def compact_months(spark: SparkSession, table: str, min_loads: int = 2, yms: list[int] | None = None) -> list[int]:
@@ -227,23 +275,13 @@ def compact_months(spark: SparkSession, table: str, min_loads: int = 2, yms: lis
 
     Months with fewer than ``min_loads`` loads are left alone. Rows are
     unchanged; only the number and order of files change. Returns the months
-    rewritten. Run it for months that ingestion no longer writes to, or with
-    ingestion paused: a batch landing in a month during its rewrite is lost
-    with the old folder.
+    rewritten. Ingestion may go on meanwhile, but run one upkeep job at a time.
     """
     done = []
-    run = uuid.uuid4().hex[:12]
-    for name in sorted(files.list_dirs(spark, table)):
-        if not name.startswith("ym="):
-            continue
-        ym = int(name[3:])
-        if yms is not None and ym not in yms:
-            continue
-        if len(files.list_dirs(spark, f"{table}/{name}")) < min_loads:
-            continue
-        month = read_table_rows(spark, table).where(F.col("ym") == ym)
-        _swap_month(spark, table, name, month, f"{run}-{ym}", f"compact-{run}")
-        done.append(ym)
+    for ym in months(spark, table):
+        if (yms is None or ym in yms) and len(month_loads(spark, table, ym)[0]) >= min_loads:
+            _merge_month(spark, table, ym, "compact")
+            done.append(ym)
     return done
 
 

@@ -1,6 +1,6 @@
 """File-system steps on table folders through Hadoop's FileSystem API, so the
 same code works on local disk, HDFS or an object store. Only the driver calls
-these, and only for folder-level metadata (listing, renames, markers)."""
+these, and only for folder-level metadata (listing, markers)."""
 
 from __future__ import annotations
 
@@ -63,13 +63,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p = _fs(spark, src)
-    _, q = _fs(spark, dst)
-    fs.mkdirs(q.getParent())
-    return bool(fs.rename(p, q))
-
-
 def is_managed(spark: SparkSession, table: str) -> bool:
     """True when ``table`` was created by this library (it carries the marker)."""
     return exists(spark, f"{table}/{MARKER}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -48,8 +49,11 @@ def test_files_are_sorted_and_keep_statistics(spark, table):
 def test_range_read_prunes_months(spark, sf_dir, table):
     since, until = "2024-03-01 00:00:00", "2024-04-01 00:00:00"
     got = event_table.read_events(spark, table, since, until)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # show all filters
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(ym" in plan and "(ym#" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pruned = re.search(r"PartitionFilters: \[.*?\], PushedFilters", plan).group()
+    assert re.search(r"ym#\d+ >= 202403", pruned) and re.search(r"ym#\d+ <= 202403", pruned)
     source = tables.load_events(spark, sf_dir)
     lo = F.to_timestamp(F.lit("2024-03-01T00:00:00Z"))
     hi = F.to_timestamp(F.lit("2024-04-01T00:00:00Z"))
@@ -72,7 +76,6 @@ def test_expire_is_exact_and_idempotent(spark, sf_dir, table):
     second = event_table.expire_events(spark, table, now, 90)
     assert second == {"dropped": [], "rewritten": []}
     assert sorted(event_table.read_events(spark, table, with_ym=True).collect()) == snapshot
-    assert not [d for d in os.listdir(table) if d.startswith("_staging") or d.startswith("_replaced")]
 
 
 def test_drop_month_and_table(spark, sf_dir, table):
@@ -118,10 +121,11 @@ def test_compact_months_merges_small_loads(spark, sf_dir):
     before = sorted(event_table.read_events(spark, path, with_ym=True).collect())
     done = event_table.compact_months(spark, path)
     assert done and sorted(event_table.read_events(spark, path, with_ym=True).collect()) == before
-    for month in (d for d in os.listdir(path) if d.startswith("ym=")):
-        assert len(os.listdir(os.path.join(path, month))) == 1
+    assert all(len(event_table.month_loads(spark, path, ym)[0]) == 1 for ym in event_table.months(spark, path))
     assert event_table.compact_months(spark, path) == []
-    assert not [d for d in os.listdir(path) if d.startswith("_staging") or d.startswith("_replaced")]
+    event_table.compact_months(spark, path, min_loads=1)
+    # Only the load that was just replaced is still on disk, for queries that began before.
+    assert all(len(os.listdir(os.path.join(path, d))) == 2 for d in os.listdir(path) if d.startswith("ym="))
 
 
 def test_small_input_gives_few_files(spark, tmp_path):

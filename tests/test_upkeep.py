@@ -145,3 +145,57 @@ def test_means_are_rounded_once(spark):
     assert str(reports.kpi_summary(many).first()["avg_order_value"]) == "0.00"
     assert str(reports.daily_kpis(many).first()["avg_order_value"]) == "0.00"
     assert str(reports.kpi_summary(events).first()["avg_order_value"]) == "0.01"
+
+
+def test_readers_see_one_version_of_a_month(spark, shop, monkeypatch):
+    shop.load(1)
+    shop.load(2)
+    expected, seen = shop.events(), []
+    started = event_table.read_events(spark, shop.table)
+    for name in ("write_text", "remove_managed"):
+        def watched(*args, step=getattr(files, name)):
+            seen.append(shop.events())
+            done = step(*args)
+            seen.append(shop.events())
+            return done
+        monkeypatch.setattr(files, name, watched)
+    months = event_table.compact_months(spark, shop.table)
+    assert months and started.count() == expected
+    event_table.compact_months(spark, shop.table, min_loads=1)  # also removes what the first run replaced
+    assert set(seen) == {expected} and shop.events() == expected
+    monkeypatch.setattr(files, "write_text", lambda *a: (_ for _ in ()).throw(OSError("full")))
+    with pytest.raises(OSError):
+        event_table.compact_months(spark, shop.table, min_loads=1)
+    assert shop.events() == expected
+
+
+def test_a_batch_that_lands_during_month_compaction_stays(spark, shop, monkeypatch):
+    shop.load(1)
+    shop.load(2)
+    before, write = shop.events(), files.write_text
+    landed = []
+
+    def late(*args):
+        if not landed:
+            landed.append(1)
+            shop.load(3)
+        write(*args)
+    monkeypatch.setattr(files, "write_text", late)
+    event_table.compact_months(spark, shop.table)
+    assert shop.events() == before + len(random_rows(3, 60))
+
+
+def test_loads_convert_column_types(spark, tmp_path):
+    events, path = edge_events(spark), str(tmp_path / "events")
+    loose = events.withColumns({"price": F.col("price").cast("double"), "user_id": F.col("user_id").cast("string"),
+                                "event_time": F.col("event_time").cast("string")})
+    event_table.write_events(spark, loose, path)
+    assert sorted(event_table.read_events(spark, path).collect()) == sorted(events.collect())
+    event_table.write_events(spark, events.drop("price", "referrer"), path, load="short")
+    added = event_table.read_table_rows(spark, path).where("load = 'short'")
+    assert added.where("price = 0 and referrer = ''").count() == events.count()
+    with pytest.raises(Exception, match="user_id is not bigint: someone"):
+        event_table.write_events(spark, events.withColumn("user_id", F.lit("someone")), path)
+    assert event_table.read_events(spark, path).count() == 2 * events.count()
+    with pytest.raises(ValueError, match="session_id"):
+        event_table.write_events(spark, events.drop("session_id"), path)
