@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def descending_prefix_counts(df: DataFrame, value: str, weight: str, ranges: int = 256,
+def descending_prefix_counts(df: DataFrame, value: str, weight: str, ranges: int | None = None,
                              output: str = "before") -> DataFrame:
     """Add ``output``: the total ``weight`` of rows whose ``value`` is strictly larger.
 
     ``df`` must hold one row per distinct ``value``. The range table has at most
-    ``ranges`` rows, which bounds what is broadcast.
+    ``ranges`` rows, which bounds what is broadcast; by default there are as many
+    ranges as the session has shuffle partitions.
     """
-    probs = [i / ranges for i in range(1, ranges)]
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / ranges for i in range(1, ranges)] or [0.5]
     cuts = df.agg(F.percentile_approx(F.col(value), probs, 10_000).alias("cuts"))
     ranged = df.crossJoin(F.broadcast(cuts)).withColumn(
         "_range", F.size(F.filter(F.col("cuts"), lambda c: c > F.col(value)))).drop("cuts")

@@ -8,14 +8,14 @@ occurrences of the pattern "first, later then".
 The ordered scan is split so that no task holds a whole key or, without a key,
 the whole table:
 
-1. Rows are cut into minute buckets (time leads the order, so buckets are
-   contiguous runs of the sequence). A window per ``(key, minute)`` finds the
-   matches inside the bucket and its first and last kinds.
+1. Rows are cut into buckets of a minute, or of a second without a key (time
+   leads the order, so buckets are contiguous runs of the sequence). A window per
+   ``(key, bucket)`` finds the matches inside it and its first and last kinds.
 2. Bucket summaries ``(first kind, last kind, matches)`` compose in order:
    ``a + b`` adds one match when ``a`` ends with ``first`` and ``b`` starts
    with ``then``. With a key they are folded per key (bounded by the key's
    active minutes); without one, per day and then over the days, so no array
-   grows beyond minutes per day or days of history.
+   grows beyond seconds per day or days of history.
 """
 
 from __future__ import annotations
@@ -50,37 +50,37 @@ def sequence_matches(events: DataFrame, first: Column, then: Column,
     """Matches per distinct ``key`` (every key kept, 0 if none), or one row without a key."""
     keys = [key] if key else []
     kind = F.when(first, F.lit(_FIRST)).when(then, F.lit(_THEN))
-    secs = whole_seconds(time_column)
+    width = 60 if key else 1
     rows = (events.where(first | then)
             .select(*keys, *[c for c in order_by if c not in keys],
                     kind.alias("kind"),
-                    F.floor(secs / F.lit(60)).cast("long").alias("minute")))
+                    F.floor(whole_seconds(time_column) / F.lit(width)).cast("long").alias("bucket")))
 
-    w = Window.partitionBy(*keys, "minute").orderBy(*order_by)
+    w = Window.partitionBy(*keys, "bucket").orderBy(*order_by)
     prev = F.lag("kind").over(w)
     marked = rows.withColumn(
         "hit", F.when((F.col("kind") == F.lit(_THEN)) & (prev == F.lit(_FIRST)), F.lit(1)).otherwise(F.lit(0)))
     order_struct = F.struct(*[F.col(c) for c in order_by])
-    per_minute = marked.groupBy(*keys, "minute").agg(
+    per_bucket = marked.groupBy(*keys, "bucket").agg(
         F.min_by("kind", order_struct).alias("f"),
         F.max_by("kind", order_struct).alias("l"),
         F.sum("hit").cast("long").alias("m"))
 
-    minute_struct = F.struct("minute", "f", "l", "m")
+    bucket_struct = F.struct("bucket", "f", "l", "m")
     if key:
-        # Per key, the minute summaries are bounded by the key's active minutes,
+        # Per key, the summaries are bounded by the key's active minutes,
         # so they fold in one step; every key joins the same aggregate so keys
         # without matching rows are kept with 0.
         every_key = events.select(F.col(key))
-        folded = (per_minute.select(key, minute_struct.alias("d"))
+        folded = (per_bucket.select(key, bucket_struct.alias("d"))
                   .unionByName(every_key, allowMissingColumns=True)
                   .groupBy(key).agg(_fold(F.collect_list("d")).alias("s")))
         return folded.select(key, F.coalesce(F.col("s.m"), F.lit(0)).cast("long").alias(output))
 
-    per_day = (per_minute
-               .withColumn("day", F.floor(F.col("minute") / F.lit(1440)).cast("long"))
+    per_day = (per_bucket
+               .withColumn("day", F.floor(F.col("bucket") / F.lit(86_400)).cast("long"))
                .groupBy("day")
-               .agg(_fold(F.collect_list(minute_struct)).alias("s"))
+               .agg(_fold(F.collect_list(bucket_struct)).alias("s"))
                .select("day", "s.f", "s.l", "s.m"))
     total = per_day.agg(_fold(F.collect_list(F.struct("day", "f", "l", "m"))).alias("s"))
     return total.select(F.coalesce(F.col("s.m"), F.lit(0)).cast("long").alias(output))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickspark.functions import exact_type
 from clickspark.operators import funnel_levels, number_within, sequence_matches
-from tests.fixtures import edge_events, random_rows
+from tests.fixtures import edge_events, event, random_rows
 
 STEPS = ["page_view", "add_to_cart", "purchase"]
 
@@ -64,8 +64,14 @@ def test_funnel_matches_brute_force(spark, seed, window):
 
 
 def test_funnel_first_device(spark):
-    got = {r.session_id: r.device for r in funnel_levels(edge_events(spark), 3600, first_of=["device"]).collect()}
-    assert set(got.values()) == {"desktop"}
+    rows = [event(2, "s1", 1, "2024-02-01 10:00:00", "click", device="mobile"),
+            event(1, "s1", 1, "2024-02-01 10:00:01", "page_view", device="desktop"),
+            event(4, "s2", 1, "2024-02-01 10:00:00", "page_view", device="desktop"),
+            event(3, "s2", 1, "2024-02-01 10:00:00", "purchase", device="tablet"),
+            event(5, "s3", 1, "2024-02-01 23:00:00", "purchase", device="mobile"),
+            event(6, "s3", 1, "2024-02-01 09:00:00", "page_view", device="desktop")]
+    got = {r.session_id: r.device for r in funnel_levels(edge_events(spark, rows), 3600, first_of=["device"]).collect()}
+    assert got == {"s1": "mobile", "s2": "tablet", "s3": "desktop"}
 
 
 def test_sequence_edge_cases(spark):

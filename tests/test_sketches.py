@@ -42,6 +42,7 @@ def test_top_values_within_tolerance(spark, odd_dir):
         kth = sorted(counts.values(), reverse=True)[k - 1]
         assert len(got) == k and len(set(got)) == k
         assert all(counts[v] >= kth - 0.005 * total for v in got)
+        assert all(counts[a] >= counts[b] - 0.005 * total for a, b in zip(got, got[1:]))
 
 
 def test_price_quantiles_within_rank_tolerance(spark, odd_dir):
