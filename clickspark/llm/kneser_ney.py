@@ -6,8 +6,9 @@ than with the corpus. Several classes of text can share one model: each has its
 counts for the longest sequences, all back off to the same shorter ones.
 
 Spark counts sequences over all texts and works out every probability by joining
-each order with the next shorter one. The finished table is broadcast; the order is
-lowered until its measured size allows that.
+each order with the next shorter one. A small finished table is broadcast; a larger one
+stays stored, and words are scored by joining their sequences with it. Both give the
+same scores.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickspark.llm.tables import stored
+from clickspark.llm.tables import same_row, stored
 
 START, END = "\x02", "\x03"
 ORDER = 5
@@ -179,14 +180,80 @@ class Model:
         return total
 
 
-def fit(counts: DataFrame, classes: int, order: int = ORDER, most: int = MOST_SEQUENCES) -> Model | None:
-    """Work out the model from :func:`count_sequences`; None if nothing was counted."""
+def count_words(docs: DataFrame, words: Callable[[str], list[str]]) -> DataFrame:
+    """How often each word occurs in (row_doc, row_text, text), as (row_doc, row_text, word, n); equal rows count once."""
+    @F.pandas_udf("map<string,bigint>")
+    def counted(texts: pd.Series) -> pd.Series:
+        return pd.Series([dict(Counter(words(t or ""))) for t in texts], dtype="object")
+    each = docs.select("row_doc", "row_text", F.explode(counted("text")).alias("word", "n"))
+    return each.groupBy("row_doc", "row_text", "word").agg(F.max("n").alias("n"))
+
+
+@dataclass
+class StoredModel:
+    """A finished model too large to broadcast: the tables of :class:`Model`, stored, and joined with what is to be scored."""
+    order: int
+    classes: int
+    longest: DataFrame
+    shorter: DataFrame
+    letters: int
+
+    def _shared(self, grams: DataFrame) -> DataFrame:
+        """(suffix, below): :meth:`Model.shared` of all that follows the first character of each ``gram``."""
+        size = F.char_length("gram")
+        suffixes = F.transform(F.sequence(F.lit(2), size), lambda start: F.substring("gram", start, F.lit(self.order)))
+        needed = stored(grams.select(F.explode(suffixes).alias("gram")).distinct(), "needed-sequences")
+        unseen = self.shorter.where(size == 1).first()["rest"] - math.log(self.letters)
+        known = self.shorter.select("gram", "p")
+        rests = self.shorter.select(F.substring("gram", F.lit(1), size - 1).alias("context"), "rest").dropDuplicates(["context"])
+        level = needed.where(size == 1).join(known, "gram", "left").select(F.col("gram").alias("suffix"), F.coalesce("p", F.lit(unseen)).alias("below"))
+        levels = level
+        for n in range(2, self.order):
+            level = (needed.where(size == n).join(known, "gram", "left").withColumn("context", F.substring("gram", 1, n - 1))
+                     .join(rests, "context", "left").withColumn("suffix", F.substring("gram", 2, n)).join(level, "suffix")
+                     .select(F.col("gram").alias("suffix"), F.coalesce("p", F.coalesce("rest", F.lit(0.0)) + F.col("below")).alias("below")))
+            levels = levels.union(level)
+        return levels
+
+    def _values(self, words: DataFrame, contrast: bool) -> DataFrame:
+        """(word, value) for distinct words: their :meth:`Model.contrast` or :meth:`Model.likelihood`."""
+        marked, size = F.concat(F.lit(START), "word", F.lit(END)), F.char_length("gram")
+        grams = F.transform(F.sequence(F.lit(2), F.char_length(marked)), lambda end: F.substring(
+            marked, F.greatest(F.lit(1), end - self.order + 1), F.least(end, F.lit(self.order))))
+        each = stored(words.select("word", F.explode(grams).alias("gram")), "word-sequences")
+        names = [f"rest{c}" for c in range(self.classes)]
+        rests = self.longest.select(F.substring("gram", F.lit(1), size - 1).alias("context"), *names).dropDuplicates(["context"])
+        distinct = each.select("gram").distinct()
+        known = (distinct.join(self.longest.drop(*names), "gram", "left").withColumn("context", F.substring("gram", F.lit(1), size - 1))
+                 .join(rests, "context", "left"))
+        if contrast:
+            value = F.coalesce(F.col("p1") - F.col("p0"), F.col("rest1") - F.col("rest0"), F.lit(0.0))
+        else:
+            known = known.withColumn("suffix", F.substring("gram", 2, self.order)).join(self._shared(distinct), "suffix")
+            value = F.coalesce("p0", F.coalesce("rest0", F.lit(0.0)) + F.col("below"))
+        return each.join(known.select("gram", value.alias("value")), "gram").groupBy("word").agg(F.sum("value").alias("value"))
+
+    def totals(self, docs: DataFrame, words: Callable[[str], list[str]], contrast: bool, **sums: Column) -> DataFrame:
+        """Aggregates ``sums`` over the words of each (row_doc, row_text, text), from ``word``, its count ``n`` and its ``value``.
+
+        Words are scored once each. Every input row is there; without words its sums are null.
+        """
+        counts = stored(count_words(docs, words), "word-counts")
+        values = stored(self._values(counts.select("word").distinct(), contrast), "word-values")
+        found = counts.join(values, "word").groupBy("row_doc", "row_text").agg(*[c.alias(name) for name, c in sums.items()])
+        rows = docs.drop("text")
+        return rows.join(found, same_row(rows, found), "left").select(*[rows[c] for c in rows.columns], *sums)
+
+
+def fit(counts: DataFrame, classes: int, order: int = ORDER, most: int = MOST_SEQUENCES) -> Model | StoredModel | None:
+    """Work out the model from :func:`count_sequences`; None if nothing was counted.
+
+    With more than ``most`` sequences it stays stored.
+    """
     counts = stored(counts, "sequence-counts")
     sizes = Counter({r["size"]: r["count"] for r in counts.groupBy(F.char_length("gram").alias("size")).count().collect()})
     if not sizes:
         return None
-    while order > 2 and sum(sizes[n] for n in range(1, order + 1)) > most:
-        order -= 1
     size = F.char_length("gram")
     shorter = (counts.where((size >= 2) & (size <= order)).groupBy(F.substring("gram", 2, order).alias("gram"))
                .agg(F.count("*").alias("n")))
@@ -209,5 +276,6 @@ def fit(counts: DataFrame, classes: int, order: int = ORDER, most: int = MOST_SE
         "gram", *[F.log(F.col(f"share_{n}") + F.col(f"rest_{n}") * F.col("p")).alias(f"p{c}") for c, n in enumerate(names)],
         *[F.log(F.greatest(f"rest_{n}", F.lit(1e-12))).alias(f"rest{c}") for c, n in enumerate(names)])
     low = low.select("gram", F.log("p").alias("p"), F.log(F.greatest("rest_n", F.lit(1e-12))).alias("rest"))
-    # At most ``most`` rows each, by the check above.
+    if sum(sizes.values()) > most:
+        return StoredModel(order, classes, stored(top, "longest-probabilities"), stored(low, "shorter-logarithms"), letters)
     return Model(order, classes, top.toArrow(), low.toArrow(), letters)

@@ -50,9 +50,15 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     known = texts.join(broadcast_if_small(good, 5_000_000), F.col("row_doc") == F.col("trusted"))
     sets_threshold = F.pmod(F.xxhash64(F.lit("threshold"), "trusted"), F.lit(THRESHOLD_SHARE)) == 0
     model = kneser_ney.fit(kneser_ney.count_sequences(known.where(~sets_threshold).withColumn("class", F.lit(0)), str.split, 1), 1)
-    score = perplexity(spark.sparkContext.broadcast(model), F.col(text_col)) if model else F.when(F.trim(text_col) != "", 1.0)
-    scored = stored(docs.select(F.col(id_col).alias("row_doc"), text_hash(F.col(text_col)).alias("row_text"), F.col(lang_col).alias("lang"),
-                                score.alias("perplexity")), "perplexities")
+    rows = docs.select(F.col(id_col).alias("row_doc"), text_hash(F.col(text_col)).alias("row_text"), F.col(lang_col).alias("lang"),
+                       F.col(text_col).alias("text"))
+    if isinstance(model, kneser_ney.StoredModel):
+        characters = F.sum(F.col("n") * (F.char_length("word") + 1))
+        scored = model.totals(rows, str.split, False, perplexity=F.exp(-F.sum(F.col("n") * F.col("value")) / characters))
+    else:
+        score = perplexity(spark.sparkContext.broadcast(model), F.col("text")) if model else F.when(F.trim("text") != "", 1.0)
+        scored = rows.select("row_doc", "row_text", "lang", score.alias("perplexity"))
+    scored = stored(scored, "perplexities")
     judged = scored.join(broadcast_if_small(good.where(sets_threshold), 5_000_000), F.col("row_doc") == F.col("trusted"))
     quantile = F.percentile_approx("perplexity", TRUSTED_SHARE, 10_000)
     overall = judged.agg(quantile).first()[0]

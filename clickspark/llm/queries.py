@@ -63,7 +63,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is toxic, learned from two thirds of the labels."""
     docs = load(spark, data_dir, "documents")
     model = toxicity.fit(docs, learnable_labels(spark, data_dir))
-    scored = docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
+    scored = model.scored(docs).select("row.doc_id", _held_out(F.col("row.doc_id")).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 

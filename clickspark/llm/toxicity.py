@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.llm import kneser_ney
-from clickspark.llm.tables import broadcast_if_small, stored
+from clickspark.llm.tables import broadcast_if_small, packed, same_row, stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Evidence of a word, in nats, that ordinary words reach by chance.
@@ -37,15 +37,21 @@ def words(text: str) -> list[str]:
 @dataclass
 class ToxicityModel:
     """Models, and weights that turn evidence into a probability. Without both classes the score is ``constant``."""
-    models: Broadcast | None
+    models: Broadcast | kneser_ney.StoredModel | None
     weights: tuple[float, ...] = ()
     constant: float = 0.0
 
     def score(self, text: Column) -> Column:
-        """Probability that a text is toxic (0 to 1). Null and wordless texts get that of no evidence."""
-        if self.models is None:
-            return F.lit(self.constant)
-        evidence = features(self.models)(text)
+        """Probability that a text is toxic (0 to 1), by broadcast models. Null and wordless texts get that of no evidence."""
+        return F.lit(self.constant) if self.models is None else self._probability(features(self.models)(text))
+
+    def scored(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """Every row of ``docs`` as a struct ``row``, with its ``score``, whatever the size of the models."""
+        if isinstance(self.models, kneser_ney.StoredModel):
+            return with_evidence(docs, self.models, id_col, text_col).select("row", self._probability(F.col("evidence")).alias("score"))
+        return packed(docs, id_col, text_col).select("row", self.score(F.col(f"row.`{text_col}`")).alias("score"))
+
+    def _probability(self, evidence: Column) -> Column:
         logit = F.lit(self.constant)
         for i, weight in enumerate(self.weights):
             logit = logit + F.lit(weight) * evidence[i]
@@ -70,6 +76,22 @@ def features(models: Broadcast):
     return evidence
 
 
+def with_evidence(docs: DataFrame, models: Broadcast | kneser_ney.StoredModel, id_col: str, text_col: str) -> DataFrame:
+    """Every row of ``docs`` as a struct ``row``, with the ``evidence`` of :func:`features`."""
+    rows = packed(docs, id_col, text_col)
+    if isinstance(models, Broadcast):
+        return rows.select("row", features(models)(F.col(f"row.`{text_col}`")).alias("evidence"))
+    n, value = F.col("n"), F.col("value")
+    size = F.sum(n)
+    evidence = F.array(F.log1p(F.sum(n * F.greatest(value - CHANCE, F.lit(0.0))) / F.sqrt(size)),
+                       F.sum(n * F.greatest(F.lit(-CHANCE), F.least(value, F.lit(CHANCE)))) / size,
+                       F.log1p(F.greatest(F.max(value), F.lit(0.0))))
+    texts = rows.select("row_doc", "row_text", F.col(f"row.`{text_col}`").alias("text")).dropDuplicates(["row_doc", "row_text"])
+    found = models.totals(texts, words, True, evidence=evidence)
+    nothing = F.array(*[F.lit(0.0)] * 3)
+    return rows.join(found, same_row(rows, found), "left").select("row", F.coalesce("evidence", nothing).alias("evidence"))
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from every document that has a label in ``labels`` (same id column; 1 is toxic, 0 is not).
 
@@ -84,8 +106,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     model = kneser_ney.fit(kneser_ney.count_sequences(known.where(~calibrates), words, 2), 2) if 0 < share < 1 else None
     if model is None:
         return ToxicityModel(None, constant=float(share))
-    models = docs.sparkSession.sparkContext.broadcast(model)
-    judged = stored(known.where(calibrates).select("class", features(models)(F.col("text")).alias("evidence")), "evidence")
+    models = docs.sparkSession.sparkContext.broadcast(model) if isinstance(model, kneser_ney.Model) else model
+    judged = stored(with_evidence(known.where(calibrates), models, "id", "text").select("row.class", "evidence"), "evidence")
     toxic, ordinary = judged.agg(F.count_if(F.col("class") == 1), F.count_if(F.col("class") == 0)).first()
     if not toxic or not ordinary:
         return ToxicityModel(None, constant=float(share))
@@ -98,4 +120,4 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove documents that score ``limit`` or more; all other rows and columns stay as they are."""
-    return docs.where(fit(docs, labels, id_col, text_col).score(F.col(text_col)) < limit)
+    return fit(docs, labels, id_col, text_col).scored(docs, id_col, text_col).where(F.col("score") < limit).select("row.*")
