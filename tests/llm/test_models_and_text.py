@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -70,8 +71,14 @@ def test_licence_notices(spark):
     assert found == {1: ["MIT"], 2: ["CC-BY-NC"], 3: ["Apache-2.0", "GPL"]}
 
 
-def test_every_template_has_a_cue(spark):
-    assert licences.templates(spark).where(~licences.has_cue(F.col("line"))).isEmpty()
+def test_notices_without_the_word_licence_and_licence_texts(spark):
+    # Notices and prose are made up for the test; the licence texts are real.
+    bodies = {family: "\n".join(textwrap.wrap(" ".join(body.split()), 72)) for family, body in licences.BODIES.items()}
+    texts = {1: "Released under Apache 2.0.", 2: "Prose.\nReleased under the MIT.", 3: "Released under the moon of a blue river.",
+             4: "Redistribution and use in source and binary forms, with or without", 5: bodies["MIT"], 6: bodies["BSD"], 7: bodies["ISC"]}
+    filler = [(100 + i, " ".join(random.Random(i).choices("the a river stone walks under over blue and of work is this file".split(), k=12))) for i in range(200)]
+    got = licences.find_licences(spark.createDataFrame([*texts.items(), *filler], "doc_id long, text string")).collect()
+    assert {r.row_doc: r.licences for r in got if r.licences} == {1: ["Apache-2.0"], 2: ["MIT"], 4: ["BSD"], 5: ["MIT"], 6: ["BSD"], 7: ["ISC"]}
 
 
 def test_counts_after_edits_equal_a_new_encoding(spark):
