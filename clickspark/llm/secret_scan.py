@@ -3,6 +3,7 @@
 Patterns propose candidates. Each candidate value is then counted over the whole
 corpus: a value that several owners publish is an example from some manual, a
 random-looking one that only one or two owners have is likely a live credential.
+What is assigned to a password or key may be short, as people choose it.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ NEEDS_COUNT = "opaque"
 LEAST_ASSIGNED = 6
 #: A value with so many owners is a copied example.
 COPIED_OWNERS = 3
-#: A live credential has at least so many characters, and so many different ones.
+#: A live credential has at least so many characters, and so many different ones,
 LIVE_LENGTH, LIVE_VARIETY = 16, 8
+#: or it is assigned and has letters with digits, or a capital after a small letter, which ordinary words lack.
+CHOSEN = r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]|[a-z].*[A-Z]"
 
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,value:string>"
 
@@ -74,7 +77,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Returns one row per input row: ``row_doc``, ``row_text`` (hash of the text) and
     ``spans``, an array of start, end (code points, end exclusive), kind, value,
     owners, repositories and status: ``copied`` (several owners have it), ``live``
-    (few have it and it looks random) or ``weak``. A document counts as a repository
+    (few have it and it looks random or chosen as a password) or ``weak``. A document counts as a repository
     unless ``repository_col`` is given. Null and empty texts have no spans.
     """
     found = stored(docs.select(
@@ -85,7 +88,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     counted = each.select("row_number", "span", "secret").join(ownership(each), "secret")
     value = F.col("span.value")
     random = (F.char_length(value) >= LIVE_LENGTH) & (F.size(F.array_distinct(F.split(value, ""))) >= LIVE_VARIETY)
-    status = F.when(F.col("owners") >= COPIED_OWNERS, "copied").when(random, "live").otherwise("weak")
+    chosen = (F.col("span.kind") == "assign") & value.rlike(CHOSEN)
+    status = F.when(F.col("owners") >= COPIED_OWNERS, "copied").when(random | chosen, "live").otherwise("weak")
     judged = (counted.select("row_number", "span", "owners", "repositories", status.alias("status"))
               .where((F.col("span.kind") != NEEDS_COUNT) | (F.col("status") == "live")))
     spans = judged.groupBy("row_number").agg(F.array_sort(F.collect_list(F.struct(
