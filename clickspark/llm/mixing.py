@@ -1,9 +1,9 @@
 """Mixing sources to target weights by highest quotients (Sainte-Laguë).
 
-The words of the mix are dealt out in equal blocks. Blocks go first to sources,
-then to the shards of each source, always to the highest quotient
-``claim / (2 * blocks so far + 1)``; a shard then takes its blocks in a seeded
-order of its documents.
+The words of the mix are dealt out one by one, so that the smallest source gets its
+share. They go first to sources, then to the shards of each source, always to the
+highest quotient ``claim / (2 * words so far + 1)``; a shard then takes its words in a
+seeded order of its documents.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from clickspark.llm.tables import broadcast_if_small, packed, same_row, stored, text_hash
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 128
 #: A shard holds a 256th of all words, within these bounds.
 SHARDS, LEAST_SHARD_WORDS, MOST_SHARD_WORDS = 256, 16_384, 4_194_304
 
@@ -86,9 +85,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     targets = stored(source_targets(sources, weights, share, most), "targets")
     total = targets.agg(F.sum("source_size")).first()[0] or 0
     shard_words = min(MOST_SHARD_WORDS, max(LEAST_SHARD_WORDS, total // SHARDS))
-    blocks = targets.select(F.lit(0).alias("all"), "source", F.col("target").alias("claim"),
-                            F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS).cast("long").alias("seats"))
-    quotas = apportion(blocks, ["all"], "source").select(F.col("source").alias("quota_source"), F.col("won").alias("seats"))
+    claims = targets.select(F.lit(0).alias("all"), "source", F.col("target").alias("claim"),
+                            F.round(F.sum("target").over(Window.partitionBy())).cast("long").alias("seats"))
+    quotas = apportion(claims, ["all"], "source").select(F.col("source").alias("quota_source"), F.col("won").alias("seats"))
     sources = targets.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")), "left").drop("quota_source")
     sources = stored(sources.withColumnRenamed("source", "name"), "source-quotas")
 
@@ -102,7 +101,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     shard = Window.partitionBy("source", "shard")
     running = shard.orderBy("order", "row_doc", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     streams = placed.select("*", F.sum("size").over(running).alias("end"), F.sum("size").over(shard).alias("shard_size"))
-    wanted = F.least(F.coalesce("won", F.lit(0)) * BLOCK_WORDS, (most * F.col("shard_size")).cast("long"))
+    wanted = F.least(F.coalesce("won", F.lit(0)), (most * F.col("shard_size")).cast("long"))
     rounds = F.floor(F.col("wanted") / F.greatest("shard_size", F.lit(1)))
     rest = F.col("wanted") - F.col("rounds") * F.col("shard_size")
     part = F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("end") + F.col("size")))
