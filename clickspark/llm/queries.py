@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickspark.llm import decontamination, licences, mixing, neighbours, quality, secret_scan, simhash, toxicity
+from clickspark.llm import (
+    decontamination,
+    lexical_search,
+    licences,
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -84,3 +95,14 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence families that each document's notices name."""
     return licences.find_licences(load(spark, data_dir, "documents")).select(
         F.col("row_doc").alias("doc_id"), "licences", "notices", "unknown")
+
+
+def common_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document before and after those go that many documents share, with a hash of what stays."""
+    return line_dedup.mark_common_lines(load(spark, data_dir, "documents")).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by the words they share."""
+    return lexical_search.search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), 50)
