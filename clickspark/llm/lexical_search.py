@@ -120,9 +120,7 @@ def _search_vectors(vectors: pd.DataFrame, items: Items, best: _Best) -> None:
         ends = np.append(starts[1:], end - begin) + begin
         starts = starts + begin
         for i in searching:
-            at = np.searchsorted(present, items.words[i])
-            at = at[at < len(present)]
-            at = at[np.isin(present[at], items.words[i])]
+            at = np.flatnonzero(np.isin(present, items.words[i], assume_unique=True))
             at = at[np.argsort(greatest[at])]
             reach, least = np.cumsum(greatest[at]), best.least(i)
             # Words that cannot make up the least score together, even at their greatest, need no look at first.

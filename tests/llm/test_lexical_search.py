@@ -41,14 +41,14 @@ def slow_search(docs, items, top):
 @pytest.fixture
 def corpus():
     rng = random.Random(3)
-    vocabulary = ["Äpfel", "naïve", "x1"] + [f"w{i}" for i in range(60)]
+    vocabulary = ["Äpfel", "naïve", "x1"] + [f"w{i}" for i in range(400)]
     frequent = [1 / (i + 1) for i in range(len(vocabulary))]
 
     def text(least, most):
         return rng.choice([" ", ". ", "_"]).join(rng.choices(vocabulary, frequent, k=rng.randint(least, most)))
     docs = [(i, text(1, 60)) for i in range(300)]
     docs += [(i, docs[7][1]) for i in range(300, 340)] + [(400, None), (401, ""), (402, " ?! "), (403, "W1 " * 50_000)]
-    items = [(i, text(1, 12)) for i in range(12)] + [(20, None), (21, "..."), (22, "unheard of")]
+    items = [(i, text(1, 12)) for i in range(12)] + [(20, None), (21, "..."), (22, "unheard of"), (23, " ".join(vocabulary))]
     return docs, items
 
 
