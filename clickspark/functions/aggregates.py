@@ -43,9 +43,10 @@ def round_half_up(value: Column, scale: int, precision: int | None = None) -> Co
 
 
 def mean_price(price: Column) -> Column:
-    """Mean of non-null prices, rounded half up to cents once, in whole numbers."""
+    """Mean of non-null prices, rounded half up to cents once, in whole numbers; halves go away from zero."""
     cents, n = (F.sum(price) * 100).cast("long"), F.count(price)
-    return F.when(n > 0, F.call_function("div", 2 * cents + n, 2 * n) / F.lit(100).cast("decimal(3,0)")).cast("decimal(14,2)")
+    size = F.call_function("div", 2 * F.abs(cents) + n, 2 * n)
+    return F.when(n > 0, F.when(cents < 0, -size).otherwise(size) / F.lit(100).cast("decimal(3,0)")).cast("decimal(14,2)")
 
 
 def approx_distinct(value, lg_entries: int = 18) -> Column:

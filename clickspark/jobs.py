@@ -10,16 +10,14 @@ Parameters default to the values the questions are asked with.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
-from clickspark.plans import audit, behavior, delivery, insights, reports, rollup, storage, timeseries, workload
+from clickspark.plans import audit, behavior, delivery, insights, reports, rollup, storage, timeseries, visitors, workload
 from clickspark.session import new_work_dir
-from clickspark.sources import event_table, files, wire
+from clickspark.sources import event_table, wire
 from clickspark.sources.publish import publish_events
 from clickspark.sources.tables import load_events, load_messages, load_query_log, load_rollup, table_path
-from clickspark.streaming import ingest, user_state
+from clickspark.streaming import carts, ingest, user_state, visitors as visitor_rollup
 from clickspark.streaming import rollup as live_rollup
 from clickspark.streaming.health import pipeline_health
 from clickspark.streaming.source import read_event_stream
@@ -245,6 +243,21 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.revenue_concentration(load_events(spark, data_dir))
 
 
+def attribute_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue by the referrer that last brought the buyer in."""
+    return visitors.attribute_revenue(load_events(spark, data_dir))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users for every date of the range."""
+    return visitors.rolling_active_users(load_events(spark, data_dir), RANGE_START, RANGE_END)
+
+
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages by the page that visitors saw before, with entries and exits."""
+    return visitors.page_flow(load_events(spark, data_dir))
+
+
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts of the event stream's guarantees."""
     return audit.audit_events(load_events(spark, data_dir), NOW)
@@ -315,7 +328,7 @@ def rebuild_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rollup's rows into a managed rollup, rebuild it from the raw events, return it summed."""
     path = f"{new_work_dir(spark, 'rollup')}/rollup"
     live_rollup.load_rollup_rows(spark, path, load_rollup(spark, data_dir))
-    live_rollup.rebuild_rollup(spark, load_events(spark, data_dir), path)
+    live_rollup.rebuild_rollup(spark, _loaded_table(spark, data_dir, "rebuild"), path)
     return live_rollup.read_rollup(spark, path)
 
 
@@ -388,6 +401,16 @@ def compact_event_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.layout_audit(spark, table)
 
 
+def deduplicate_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one row of each event in the table and rebuild the rollup from it; returns the table."""
+    work = new_work_dir(spark, "deduplicate")
+    table, rollup_path = f"{work}/events", f"{work}/rollup"
+    event_table.write_events(spark, load_events(spark, data_dir), table)
+    event_table.deduplicate_events(spark, table)
+    live_rollup.rebuild_rollup(spark, table, rollup_path)
+    return event_table.read_events(spark, table, with_ym=True)
+
+
 def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic messages decoded into typed event rows; rejects left out."""
     return wire.decode_events(load_messages(spark, data_dir))
@@ -427,24 +450,18 @@ def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health of the event table while an ingest stream runs against it.
 
-    The history is bulk-loaded, an ingest query is started on the table
-    (watching a message folder that has no new files yet, so the table keeps
-    exactly its rows), and the report reads that query's status and last
-    progress before it is stopped.
+    The history is bulk-loaded and an ingest query reads the topic into the same
+    table. Once it has read every message, the report takes its status and last
+    progress, and the query is stopped.
     """
     work = new_work_dir(spark, "health")
     table = f"{work}/events"
     event_table.write_events(spark, load_events(spark, data_dir), table)
-    inbox = f"{work}/inbox"
-    files.mkdirs(spark, inbox)
-    messages = read_event_stream(spark, "files", path=inbox)
-    query = ingest.start_ingest(spark, messages, f"{work}/checkpoint", table=table,
-                                processing_time="1 second")
+    messages = read_event_stream(spark, "files", path=table_path(data_dir, "event_messages"))
+    query = ingest.start_ingest(spark, messages, f"{work}/checkpoint", table=table)
     try:
-        deadline = time.monotonic() + 60
-        while query.lastProgress is None and query.isActive and time.monotonic() < deadline:
-            time.sleep(0.2)
-        report = pipeline_health(event_table.read_events(spark, table), NOW, query)
+        query.processAllAvailable()
+        report = pipeline_health(event_table.read_events(spark, table), LOG_NOW, query)
     finally:
         query.stop()
     return report
@@ -462,6 +479,26 @@ def upsert_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_state.read_user_state(spark, state_path)
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the topic as a stream into the table of carts, and list those left for an hour."""
+    work = new_work_dir(spark, "carts")
+    messages = read_event_stream(spark, "files", path=table_path(data_dir, "event_messages"))
+    ingest.start_ingest(spark, messages, f"{work}/checkpoint", carts=f"{work}/carts", once=True).awaitTermination()
+    return carts.abandoned_carts(spark, f"{work}/carts", LOG_NOW, 3600)
+
+
+def maintain_visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the visitor rollup from the history, keep it current from the topic, compact it, and read all periods."""
+    work = new_work_dir(spark, "visitors")
+    rollup_path = f"{work}/visitors"
+    table = visitor_rollup.visitor_table(spark, rollup_path).create()
+    table.write(visitor_rollup.partial_visitors(load_events(spark, data_dir)), "history")
+    messages = read_event_stream(spark, "files", path=table_path(data_dir, "event_messages"))
+    ingest.start_ingest(spark, messages, f"{work}/checkpoint", visitors=rollup_path, once=True).awaitTermination()
+    table.compact()
+    return visitor_rollup.visitors_by_period(spark, rollup_path)
+
+
 # Storage.
 
 def column_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,4 +26,4 @@ def avg_price_half_up(condition: str) -> str:
     """Mean price of matching rows, rounded half up to cents without floating point."""
     cents = f"CAST(sum(price * 100) FILTER (WHERE {condition}) AS BIGINT)"
     n = f"count(*) FILTER (WHERE {condition})"
-    return (f"CAST(CASE WHEN {n} > 0 THEN ((2 * {cents} + {n}) // (2 * {n})) / 100.0 END AS DECIMAL(14,2))")
+    return (f"CAST(CASE WHEN {n} > 0 THEN sign({cents}) * ((2 * abs({cents}) + {n}) // (2 * {n})) / 100.0 END AS DECIMAL(14,2))")

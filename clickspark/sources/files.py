@@ -32,6 +32,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``, hidden ones left out (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith("."))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file atomically: a hidden temporary file, then a rename."""
     fs, p = _fs(spark, path)

@@ -18,6 +18,9 @@ STRING_FIELDS = ["event_id", "event_type", "session_id", "url", "device", "brows
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 _TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
 _PRICE_PATTERN = r"^-?\d+(\.\d{1,2}0*)?$"
+# Numbers that come as a double have an exponent or too many digits for a decimal. These are exact all the same.
+_PRICE_FIELD = r'"price"\s*:\s*(-?[0-9.eE+-]+)'
+_EXACT_DOUBLE = r"^-?(\d+(\.\d{1,2}0*)?|[\d.]{1,16}[eE][+-]?\d+)$"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -78,6 +81,8 @@ def decode(messages: DataFrame) -> DataFrame:
     reason = reason.when(price_present & (~numeric | F.col("_price").isNull() | F.col("_price_exact").isNull()
                                           | (F.col("_price") != F.col("_price_exact"))
                                           | ~F.col("_price_text").rlike(_PRICE_PATTERN)), F.lit("bad_price"))
+    written = F.regexp_extract_all("value", F.lit(_PRICE_FIELD), 1)
+    reason = reason.when(t("price").isin("DOUBLE", "FLOAT") & ~F.forall(written, lambda p: p.rlike(_EXACT_DOUBLE)), F.lit("bad_price"))
 
     price = F.when(price_present, F.col("_price")).otherwise(F.lit(0).cast(PRICE_TYPE))
     out = [F.col(c) for c in keep]

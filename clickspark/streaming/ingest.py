@@ -4,19 +4,20 @@ Each micro-batch is decoded once (and persisted for the batch) and then:
 
 * accepted events are appended to the month-partitioned event table,
 * rejected messages, raw text kept, go to a quarantine folder,
-* optionally, the batch's per-minute partial sums go to the rollup and its
-  per-user partial state to the user state table.
+* optionally, tables derived from the events are kept current: per-minute sums,
+  each user's latest state, open carts, and sketches of visitors.
 
 Every output is written under the same tag, ``<query id>-<batch id>``. The
 query id is Spark's own, stored in the checkpoint, so it survives restarts; a
 replayed batch therefore overwrites exactly the folders it wrote before and
 never adds rows twice. No watermark is used: late events simply land in old
-minutes. A batch that finds the rollup or state fenced (a rebuild is running)
+minutes. A batch that finds a derived table fenced (a rebuild is running)
 fails and is replayed after a restart.
 """
 
 from __future__ import annotations
 
+import contextlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,22 +30,26 @@ from clickspark.schema import EVENT_COLUMNS
 from clickspark.session import ensure_utc
 from clickspark.sources import event_table, files
 from clickspark.sources.wire import decode
+from clickspark.streaming.carts import cart_table, partial_carts
 from clickspark.streaming.rollup import rollup_table
 from clickspark.streaming.user_state import partial_state, state_table
+from clickspark.streaming.visitors import partial_visitors, visitor_table
+
+#: Tables derived from the events: how each is opened, and what a batch adds to it.
+DERIVED = {"rollup": (rollup_table, minute_rollup_of), "user_state": (state_table, partial_state),
+           "carts": (cart_table, partial_carts), "visitors": (visitor_table, partial_visitors)}
 
 
 class IngestBatch:
     """The ``foreachBatch`` function of an ingestion query."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, table: str | None = None,
-                 quarantine: str | None = None, rollup: str | None = None,
-                 user_state: str | None = None):
+                 quarantine: str | None = None, **derived: str | None):
         self.spark = spark
         self.checkpoint = checkpoint
         self.table = table
         self.quarantine = quarantine
-        self.rollup = rollup_table(spark, rollup).create() if rollup else None
-        self.user_state = state_table(spark, user_state).create() if user_state else None
+        self.derived = [(DERIVED[name][0](spark, path).create(), DERIVED[name][1]) for name, path in derived.items() if path]
         if table:
             event_table.create_table(spark, table)
         self._query_id: str | None = None
@@ -65,14 +70,15 @@ class IngestBatch:
         return accepted.where(~year_month("event_time").isin(held)) if held else accepted
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        for target in (self.rollup, self.user_state):
-            if target is not None and target.is_fenced():
-                raise RuntimeError(f"{target.path} is fenced; batch {batch_id} will replay after a restart")
         tag = self.tag(batch_id)
-        # A topic has few partitions and a dump may have few files. The batch is
-        # dealt out anew, so that decoding uses every core, and decoded once.
-        decoded = decode(batch.repartition(self.spark.sparkContext.defaultParallelism)).persist()
-        try:
+        # Few topic partitions or files would leave cores idle; many are already of a sensible size.
+        cores = self.spark.sparkContext.defaultParallelism
+        spread = batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
+        with contextlib.ExitStack() as notices:
+            for target, _ in self.derived:
+                notices.enter_context(target.arriving(tag))
+            decoded = decode(spread).persist()
+            notices.callback(decoded.unpersist)
             accepted = decoded.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
             if self.table:
                 event_table.append_batch(self._unmerged(accepted, tag), self.table, tag)
@@ -82,17 +88,14 @@ class IngestBatch:
                          F.lit(tag).alias("load"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("load").parquet(self.quarantine))
-            if self.rollup is not None:
-                self.rollup.write_unfenced(minute_rollup_of(accepted), tag)
-            if self.user_state is not None:
-                self.user_state.write_unfenced(partial_state(accepted), tag)
-        finally:
-            decoded.unpersist()
+            for target, partial_rows in self.derived:
+                target.write_unfenced(partial_rows(accepted), tag)
 
 
 def start_ingest(spark: SparkSession, messages: DataFrame, checkpoint: str, *,
                  table: str | None = None, quarantine: str | None = None,
                  rollup: str | None = None, user_state: str | None = None,
+                 carts: str | None = None, visitors: str | None = None,
                  once: bool = False, name: str | None = None,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start ingesting the streaming ``messages`` DataFrame.
@@ -103,7 +106,7 @@ def start_ingest(spark: SparkSession, messages: DataFrame, checkpoint: str, *,
     """
     ensure_utc(spark)
     sink = IngestBatch(spark, checkpoint, table=table, quarantine=quarantine,
-                       rollup=rollup, user_state=user_state)
+                       rollup=rollup, user_state=user_state, carts=carts, visitors=visitors)
     writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)

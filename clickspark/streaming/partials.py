@@ -6,12 +6,17 @@ backfill) replaces its rows instead of adding them. Compaction and rebuilds
 write a new load that readers ignore until a small commit file names it and the
 loads it supersedes; so they see the old rows or the new ones, never both.
 Superseded folders stay until the next such commit, for readers still on them.
+
+The same file remembers every load whose rows are counted, so that a load which
+comes again later stays out. Batches of a stream are remembered as ranges of numbers,
+which keeps the file small however long the stream runs.
 """
 
 from __future__ import annotations
 
 import contextlib
 import json
+import re
 import uuid
 from collections.abc import Callable
 
@@ -24,8 +29,29 @@ from clickspark.sources import files
 
 COMMITS = "_superseded"
 FENCE = "_fence"
+PENDING = "_pending"
 #: Loads that stay hidden until a commit names them.
 MERGED = "merged-"
+_NUMBERED = re.compile(r"(.*-)(\d{10})")
+
+
+def as_ranges(tags: set[str]) -> list[str | list]:
+    """Tags in brief: numbered ones as ``[prefix, first, last]`` for each run of numbers."""
+    brief: list[str | list] = []
+    for tag in sorted(tags):
+        match = _NUMBERED.fullmatch(tag)
+        if not match:
+            brief.append(tag)
+        elif brief and isinstance(brief[-1], list) and brief[-1][0] == match[1] and brief[-1][2] == int(match[2]) - 1:
+            brief[-1][2] += 1
+        else:
+            brief.append([match[1], int(match[2]), int(match[2])])
+    return brief
+
+
+def from_ranges(brief: list[str | list]) -> set[str]:
+    """The tags that :func:`as_ranges` wrote down."""
+    return {t for part in brief for t in ([part] if isinstance(part, str) else [f"{part[0]}{n:010d}" for n in range(part[1], part[2] + 1)])}
 
 
 class PartialTable:
@@ -49,32 +75,46 @@ class PartialTable:
         return [d[5:] for d in files.list_dirs(self.spark, self.path) if d.startswith("load=")]
 
     def commits(self) -> list[dict]:
-        texts = (files.read_text(self.spark, f"{self.path}/{COMMITS}/{name}") for name in self._commit_files())
-        return [json.loads(t) for t in texts if t]
+        """What the commit files say. One that a newer file has replaced while they were read is read anew."""
+        while True:
+            texts = [files.read_text(self.spark, f"{self.path}/{COMMITS}/{name}") for name in self._commit_files()]
+            if None not in texts:
+                return [json.loads(t) for t in texts]
 
     def superseded(self) -> set[str]:
-        return {load for commit in self.commits() for load in commit["loads"]}
+        """Loads whose rows other loads hold by now."""
+        return {load for commit in self.commits() for load in from_ranges(commit["counted"])}
 
     def live(self) -> list[str]:
         """Loads that readers see: neither superseded nor waiting for their commit."""
         commits = self.commits()  # before the folders, which outlive the commit that retires them
-        gone = {load for c in commits for load in c["loads"]}
-        shown = {c["by"] for c in commits}
+        gone = {load for c in commits for load in from_ranges(c["counted"])}
+        shown = {load for c in commits for load in c["shown"]}
         return [t for t in self.loads() if t not in gone and (not t.startswith(MERGED) or t in shown)]
 
     def _commit_files(self) -> list[str]:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{COMMITS}")
-        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p)
-                      if s.isFile() and not s.getPath().getName().startswith("."))
+        return files.list_files(self.spark, f"{self.path}/{COMMITS}")
 
     def covered(self) -> set[str]:
-        """Every arrival whose rows the table holds, directly or through a compaction or rebuild."""
-        commits = self.commits()
-        return set(self.live()).union(*[c["loads"] for c in commits], *[c.get("counted", []) for c in commits])
+        """Every arrival whose rows the table holds, directly or through a compaction, rebuild or backfill."""
+        return self.superseded() | set(self.live())
+
+    @contextlib.contextmanager
+    def arriving(self, load: str):
+        """Announce a load before its events reach any table, and withdraw the notice once it is written here.
+
+        A rebuild or backfill meanwhile leaves these events to their load. After a failure the
+        notice stays until the load is repeated.
+        """
+        files.write_text(self.spark, f"{self.path}/{PENDING}/{load}", "")
+        if self.is_fenced():
+            raise RuntimeError(f"{self.path} is fenced; {load} will replay after a restart")
+        yield
+        files.remove_managed(self.spark, self.path, f"{PENDING}/{load}")
+
+    def pending(self) -> set[str]:
+        """Loads that have been announced but not written yet."""
+        return set(files.list_files(self.spark, f"{self.path}/{PENDING}"))
 
     def write(self, rows: DataFrame, load: str) -> None:
         (rows.select(*self.schema.fieldNames()).withColumn("load", F.lit(load))
@@ -98,26 +138,36 @@ class PartialTable:
     def read(self) -> DataFrame:
         return self.merge(self.partial_rows())
 
-    def replace(self, rows: DataFrame, prefix: str, supersede: list[str], counted: set[str] = frozenset()) -> str:
+    def replace(self, rows: DataFrame, name: str, supersede: list[str], counted: set[str] = frozenset()) -> str:
         """Write ``rows`` as a new load, then switch from ``supersede`` to it with one commit file.
 
-        The new commit file lists every load retired so far and every other arrival
-        that the rows count, so older commit files can go once it exists. A step that
+        ``counted`` names other arrivals whose rows are in ``rows``. The new commit file
+        carries on what earlier ones say, so these can go once it exists. A step that
         fails before the commit changes nothing for readers.
         """
-        tag = f"{MERGED}{prefix}-{uuid.uuid4().hex[:12]}"
+        tag = f"{MERGED}{name}"
         self.write(rows, tag)
         earlier, commits = self._commit_files(), self.commits()
-        retired = {load for c in commits for load in c["loads"]}
-        counted = set(counted).union(*[c.get("counted", []) for c in commits])
-        commit = json.dumps({"by": tag, "loads": sorted(retired | set(supersede)), "counted": sorted(counted)})
-        files.write_text(self.spark, f"{self.path}/{COMMITS}/{tag}.json", commit)
-        for name in earlier:
-            files.remove_managed(self.spark, self.path, f"{COMMITS}/{name}")
-        for old in retired & set(self.loads()):
+        present = set(self.loads())
+        retired = {load for c in commits for load in from_ranges(c["counted"])}
+        shown = {load for c in commits for load in c["shown"]} - set(supersede) | {tag}
+        merged = {load for load in retired | set(supersede) if load.startswith(MERGED)} & present
+        arrived = {load for load in retired | set(supersede) | set(counted) if not load.startswith(MERGED)}
+        commit = json.dumps({"shown": sorted(shown & present), "counted": as_ranges(arrived | merged)})
+        files.write_text(self.spark, f"{self.path}/{COMMITS}/{uuid.uuid4().hex[:12]}.json", commit)
+        for old in earlier:
+            files.remove_managed(self.spark, self.path, f"{COMMITS}/{old}")
+        unfinished = {load for load in present if load.startswith(MERGED)} - shown - set(supersede)
+        for old in retired & present | unfinished:
             files.remove_managed(self.spark, self.path, f"load={old}")
         return tag
 
+    def purge(self) -> None:
+        """Delete the files of all loads that no reader sees, also for queries that began before."""
+        live = set(self.live())
+        for load in set(self.loads()) - live:
+            files.remove_managed(self.spark, self.path, f"load={load}")
+
     @contextlib.contextmanager
     def fenced(self, holder: str):
         """Keep writers out while the body runs (a rebuild, for instance).
@@ -138,10 +188,10 @@ class PartialTable:
     def is_fenced(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{FENCE}")
 
-    def compact(self) -> str:
-        """Merge all live partial rows into one row per key, totals unchanged."""
+    def compact(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str:
+        """Merge all live partial rows into one row per key, totals unchanged, and leave out what ``keep`` drops."""
         live = self.live()  # what arrives from here on is neither merged nor retired
         work_root(self.spark)
         # Cut the lineage so the new load is not written from a plan that reads the table.
-        merged = self.merge(self.partial_rows(live)).checkpoint(eager=True)
-        return self.replace(merged, "compact", live)
+        merged = keep(self.merge(self.partial_rows(live))).checkpoint(eager=True)
+        return self.replace(merged, f"compact-{uuid.uuid4().hex[:12]}", live)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ from clickspark.schema import ROLLUP_SCHEMA
 from clickspark.sources import event_table, files
 from clickspark.streaming.partials import PartialTable
 
-BACKFILL_LOAD = "backfill"
-
 
 def rollup_table(spark: SparkSession, path: str) -> PartialTable:
     return PartialTable(spark, path, ROLLUP_SCHEMA, read_minute_rollup)
@@ -35,38 +34,51 @@ def load_rollup_rows(spark: SparkSession, path: str, rows: DataFrame, load: str
     return table
 
 
+def _rows_of(spark: SparkSession, events_table: str, arrived: set[str]) -> DataFrame:
+    rows = event_table.with_arrival(event_table.read_table_rows(spark, events_table))
+    return rows.where(F.col("arrival").isin(sorted(arrived)))
+
+
 def backfill_rollup(spark: SparkSession, events_table: str, rollup_path: str) -> dict:
     """Add the event table's history that the rollup has not counted, once.
 
     Each run adds the arrivals that neither the stream, a rebuild nor an earlier
-    backfill has counted, as a load named after them. So running it again changes
-    nothing, and a run that failed half-way is repeated exactly.
+    backfill has counted. Their names and their rows become part of the rollup with
+    the same file, so running it again changes nothing. A run that fails before it
+    leaves rows that nobody reads, in a place named after the arrivals, which the
+    next run overwrites or removes.
+    Batches on their way are left to the stream.
     """
     rollup = rollup_table(spark, rollup_path).create()
-    marker = f"{rollup_path}/_backfill.json"
-    done = set(json.loads(files.read_text(spark, marker) or "{}").get("loads", []))
-    raw = event_table.with_arrival(event_table.read_table_rows(spark, events_table))
-    missing = sorted(event_table.arrivals(spark, events_table) - rollup.covered() - done)
+    # In this order, a batch that has reached the table is either still announced or already counted.
+    arrived, pending = event_table.arrivals(spark, events_table), rollup.pending()
+    missing = arrived - pending - rollup.covered()
     if missing:
-        name = hashlib.sha256("\n".join(missing).encode()).hexdigest()[:16]
-        rollup.write(minute_rollup_of(raw.where(F.col("arrival").isin(missing))), f"{BACKFILL_LOAD}-{name}")
-    info = {"ran_at": dt.datetime.now(dt.timezone.utc).isoformat(), "loads_added": missing, "loads": sorted(done | set(missing))}
-    files.write_text(spark, marker, json.dumps(info))
+        place = hashlib.sha256("\n".join(sorted(missing)).encode()).hexdigest()[:16]
+        rollup.replace(minute_rollup_of(_rows_of(spark, events_table, missing)), f"backfill-{place}", [], missing)
+    info = {"ran_at": dt.datetime.now(dt.timezone.utc).isoformat(), "loads_added": sorted(missing)}
+    files.write_text(spark, f"{rollup_path}/_backfill.json", json.dumps(info))
     return info
 
 
-def rebuild_rollup(spark: SparkSession, events: DataFrame, rollup_path: str, events_table: str | None = None) -> str:
-    """Replace the whole rollup with a fresh aggregate of ``events``.
+def rebuild_rollup(spark: SparkSession, events: DataFrame | str, rollup_path: str) -> str:
+    """Replace the whole rollup with a fresh aggregate of ``events``, the path of an event table or any events.
 
-    Name the ``events_table`` they come from if the rollup is also backfilled, so
-    that its arrivals are known to be counted. The rollup is fenced for the
-    duration: an ingestion batch that reaches it meanwhile fails instead of writing
-    rows that the rebuild would retire, and replays after the stream restarts.
+    The rollup is fenced for the duration: an ingestion batch that reaches it
+    meanwhile fails instead of writing rows that the rebuild would retire, and
+    replays after the stream restarts. A table is read inside the fence, and batches
+    on their way are left to that replay, so every event counts once. Events
+    given as a DataFrame are taken as they are: use this only without a running stream.
     """
     rollup = rollup_table(spark, rollup_path).create()
     with rollup.fenced("rebuild"):
-        counted = event_table.arrivals(spark, events_table) if events_table else set()
-        return rollup.replace(minute_rollup_of(events), "rebuild", rollup.live(), counted)
+        counted, pending = set(), set()
+        if isinstance(events, str):
+            arrived, pending = event_table.arrivals(spark, events), rollup.pending()
+            counted = arrived - pending
+            events = _rows_of(spark, events, counted)
+        replaced = [load for load in rollup.live() if load not in pending]
+        return rollup.replace(minute_rollup_of(events), f"rebuild-{uuid.uuid4().hex[:12]}", replaced, counted)
 
 
 def compact_rollup(spark: SparkSession, rollup_path: str) -> str:

@@ -50,3 +50,11 @@ def state_table(spark: SparkSession, path: str) -> PartialTable:
 def read_user_state(spark: SparkSession, path: str) -> DataFrame:
     """The current state: ``user_id, last_page, last_device, last_seen, events``."""
     return state_table(spark, path).read().select("user_id", "last_page", "last_device", "last_seen", "events")
+
+
+def erase_users(spark: SparkSession, path: str, users: DataFrame) -> None:
+    """Remove the users in the first column of ``users`` from the state, and all files that still hold them."""
+    listed = users.select(F.col(f"`{users.columns[0]}`").cast("long").alias("user_id")).distinct()
+    state = state_table(spark, path)
+    state.compact(lambda rows: rows.join(listed, "user_id", "left_anti"))
+    state.purge()

@@ -59,7 +59,7 @@ def test_maintained_rollup_equals_batch_aggregate(spark, odd_dir):
 def test_ingest_health_reads_a_running_stream(spark, sf_dir):
     row = jobs.ingest_health(spark, sf_dir).first()
     events = tables.load_events(spark, sf_dir)
-    assert row.total_rows == events.count()
+    assert row.total_rows == events.count() + wire.decode_events(tables.load_messages(spark, sf_dir)).count()
     assert row.state in ("running", "processing") and row.source and "FileStreamSource" in row.source
     assert not [q for q in spark.streams.active]
 

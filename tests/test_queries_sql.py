@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickspark import jobs
-from clickspark.plans import audit, behavior, delivery, insights, reports, rollup, timeseries, workload
+from clickspark.plans import audit, behavior, delivery, insights, reports, rollup, timeseries, visitors, workload
 from tests.compare import as_rows, duck
 
 CASES = {
@@ -58,6 +58,9 @@ CASES = {
     "funnel_by_referrer": behavior.FUNNEL_BY_REFERRER_SQL,
     "hourly_rollup": rollup.HOURLY_ROLLUP_SQL,
     "cohort_conversion": behavior.COHORT_CONVERSION_SQL,
+    "attribute_revenue": visitors.ATTRIBUTE_REVENUE_SQL,
+    "rolling_active_users": visitors.ROLLING_ACTIVE_USERS_SQL,
+    "page_flow": visitors.PAGE_FLOW_SQL,
 }
 
 

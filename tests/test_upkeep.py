@@ -9,6 +9,7 @@ from clickspark import jobs
 from clickspark.plans import reports
 from clickspark.sources import event_table, files, wire
 from clickspark.streaming import ingest, rollup
+from clickspark.streaming.partials import PartialTable, as_ranges, from_ranges
 from clickspark.streaming.source import read_event_stream
 from tests.fixtures import edge_events, event, random_rows
 
@@ -44,7 +45,7 @@ def shop(spark, tmp_path):
 
 def test_rebuild_then_backfill(spark, shop):
     shop.load(1)
-    rollup.rebuild_rollup(spark, event_table.read_events(spark, shop.table), shop.path, events_table=shop.table)
+    rollup.rebuild_rollup(spark, shop.table, shop.path)
     shop.backfill()
     assert shop.counted() == shop.events()
 
@@ -61,6 +62,65 @@ def test_backfill_after_month_compaction_and_replay(spark, shop):
     assert shop.events() == before and shop.counted() == before
 
 
+def test_backfill_that_stopped_half_way(spark, shop, monkeypatch):
+    shop.load(1)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(files, "write_text", lambda *a: (_ for _ in ()).throw(OSError("gone")))
+        with pytest.raises(OSError):
+            rollup.rollup_table(spark, shop.path).create()
+            shop.backfill()
+    shop.backfill()
+    with monkeypatch.context() as stopped:
+        write = files.write_text
+        stopped.setattr(files, "write_text", lambda s, path, text: write(s, path, text) if "_backfill" not in path else 1 / 0)
+        shop.load(2)
+        with pytest.raises(ZeroDivisionError):
+            shop.backfill()
+    shop.load(3)
+    shop.backfill()
+    assert shop.counted() == shop.events()
+
+
+def test_a_batch_that_lands_before_a_rebuild_begins_to_read(spark, shop, monkeypatch):
+    shop.load(1)
+    shop.backfill()
+    fenced = PartialTable.fenced
+
+    def late(table, holder):
+        if not landed:
+            landed.append(shop.ingest(2, 0))
+        return fenced(table, holder)
+    landed = []
+    monkeypatch.setattr(PartialTable, "fenced", late)
+    rollup.rebuild_rollup(spark, shop.table, shop.path)
+    assert landed and shop.counted() == shop.events()
+
+
+def test_a_batch_on_its_way_during_a_rebuild(spark, shop, monkeypatch):
+    shop.load(1)
+    shop.backfill()
+    append = event_table.append_batch
+
+    def interrupted(*args):
+        append(*args)
+        rollup.rebuild_rollup(spark, shop.table, shop.path)
+        shop.backfill()
+    monkeypatch.setattr(event_table, "append_batch", interrupted)
+    shop.ingest(2, 0)
+    assert shop.counted() == shop.events()
+    monkeypatch.setattr(event_table, "append_batch", append)
+    shop.ingest(2, 0, fresh=True)
+    shop.ingest(3, 1)
+    shop.backfill()
+    assert shop.counted() == shop.events()
+
+
+def test_long_streams_are_remembered_in_brief():
+    tags = {f"s12ab-{n:010d}" for n in range(1000) if n != 500} | {"bulk-1", "-2"}
+    brief = as_ranges(tags)
+    assert len(brief) == 4 and from_ranges(brief) == tags
+
+
 def test_second_load_after_rollup_compaction(spark, shop):
     shop.load(1)
     shop.backfill()
@@ -130,7 +190,8 @@ def test_a_value_is_exactly_one_object(spark):
     good = wire.encode_events(edge_events(spark)).first()["value"]
     # Deliberately corrupted copies of one message.
     bad = [good + x for x in (" xyz", good, ",", ',"x"', "]", "}")] + [good.replace('"price":0.00', '"price":19.99999999999999999999')]
-    fine = [good, f" {good}\n", good.replace('"price":0.00', '"price":19.9900')]
+    bad += [good.replace('"price":0.00', f'"price":{p}') for p in ("19." + 45 * "9", "1e-3", "1.99999999999999999999e1")]
+    fine = [good, f" {good}\n", *[good.replace('"price":0.00', f'"price":{p}') for p in ("19.9900", "19.99" + 45 * "0", "1.999e1", "2E3")]]
     rows = spark.createDataFrame([(0, i, "k", v, None) for i, v in enumerate(fine + bad)],
                                  "partition int, offset long, key string, value string, broker_time timestamp")
     assert sorted(r.offset for r in wire.decode_events(rows).collect()) == list(range(len(fine)))
@@ -145,6 +206,10 @@ def test_means_are_rounded_once(spark):
     assert str(reports.kpi_summary(many).first()["avg_order_value"]) == "0.00"
     assert str(reports.daily_kpis(many).first()["avg_order_value"]) == "0.00"
     assert str(reports.kpi_summary(events).first()["avg_order_value"]) == "0.01"
+    refund = edge_events(spark, [event(2, "s", 1, "2024-04-30 10:00:00", "purchase", "-5.00")])
+    assert str(reports.kpi_summary(refund).first()["avg_order_value"]) == "-5.00"
+    assert str(reports.daily_kpis(refund.union(edge_events(spark, [event(3, "s", 1, "2024-04-30 10:00:00", "purchase", "-5.01")])))
+               .first()["avg_order_value"]) == "-5.01"
 
 
 def test_readers_see_one_version_of_a_month(spark, shop, monkeypatch):
@@ -194,7 +259,7 @@ def test_loads_convert_column_types(spark, tmp_path):
     event_table.write_events(spark, events.drop("price", "referrer"), path, load="short")
     added = event_table.read_table_rows(spark, path).where("load = 'short'")
     assert added.where("price = 0 and referrer = ''").count() == events.count()
-    with pytest.raises(Exception, match="user_id is not bigint: someone"):
+    with pytest.raises(Exception, match="user_id is missing or does not fit.*someone"):
         event_table.write_events(spark, events.withColumn("user_id", F.lit("someone")), path)
     assert event_table.read_events(spark, path).count() == 2 * events.count()
     with pytest.raises(ValueError, match="session_id"):
