@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickspark.plans import audit, behavior, delivery, insights, reports, rollup, storage, timeseries, visitors, workload
+from clickspark.plans import audit, behavior, delivery, insights, propensity, reports, rollup, storage, timeseries, visitors, workload
 from clickspark.session import new_work_dir
 from clickspark.sources import event_table, wire
 from clickspark.sources.publish import publish_events
@@ -258,6 +258,11 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.page_flow(load_events(spark, data_dir))
 
 
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the sessions before April how likely a purchase is at a session's start, and score the later ones."""
+    return propensity.purchase_propensity(load_events(spark, data_dir), "2024-04-01 00:00:00", f"{new_work_dir(spark, 'propensity')}/model")
+
+
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts of the event stream's guarantees."""
     return audit.audit_events(load_events(spark, data_dir), NOW)
