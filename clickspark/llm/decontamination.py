@@ -19,7 +19,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW, PROBE = 10, 4
 #: Bits of the hash set for each window, and at most. A fuller set lets more windows through to the exact comparison.
-BITS_PER_WINDOW, MOST_BITS = 128, 2**22
+BITS_PER_WINDOW, MOST_BITS = 128, 2**27
 FOUND = "array<struct<first:int,length:int,text:string>>"
 
 
@@ -51,8 +51,9 @@ def _hash_set(windows: DataFrame, count: int) -> tuple[Column, int]:
               .select(F.shiftrightunsigned(place, 6).alias("at"), place.bitwiseAND(F.lit(63).cast("long")).alias("bit"))
               .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, cast(bit as int))")).alias("word")))
     words = [0] * (bits // 64)
-    for row in filled.collect():  # at most MOST_BITS / 64 rows
-        words[row["at"]] = row["word"]
+    places, values = filled.agg(F.collect_list("at"), F.collect_list("word")).first()  # at most MOST_BITS / 64 numbers
+    for at, word in zip(places, values, strict=True):
+        words[at] = word
     return F.from_json(F.lit(str(words)), "array<long>"), bits
 
 

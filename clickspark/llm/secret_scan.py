@@ -8,7 +8,7 @@ What is assigned to a password or key may be short, as people choose it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.llm.tables import packed, same_row, stored, text_hash
@@ -23,44 +23,43 @@ PATTERNS = {
 #: Reported only where counting shows a live credential, since the pattern alone proves little.
 NEEDS_COUNT = "opaque"
 LEAST_ASSIGNED = 6
-#: A value with so many owners is a copied example.
-COPIED_OWNERS = 3
+#: A value with so many owners, or in so many repositories, is a copied example.
+COPIED_OWNERS, COPIED_REPOSITORIES = 3, 100
 #: A live credential has at least so many characters, and so many different ones,
 LIVE_LENGTH, LIVE_VARIETY = 16, 8
 #: or it is assigned and has letters with digits, or a capital after a small letter, which ordinary words lack.
 CHOSEN = r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]|[a-z].*[A-Z]"
 
-SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,value:string>"
+MATCH = "struct<rank:int,number:int,gap:int,length:int,value:string>"
 
 
-def _located(text: Column, kind: str, rank: int) -> Column:
-    """Matches of a kind from left to right, with their places in code points.
+def _matches(text: Column, kind: str, rank: int) -> Column:
+    """Matches of a kind from left to right, each with its length and that of the gap before it, in code points.
 
-    What lies between matches comes from splitting by the same pattern, so places
-    are running sums of lengths. Only texts with a match are taken apart.
+    What lies between matches comes from splitting by the same pattern. Only texts with a match are taken apart.
     """
     pattern = PATTERNS[kind]
-    none = F.array().cast(f"array<{SPAN}>")
-    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern).alias("gaps"))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
-    def step(done: Column, match: Column) -> Column:
-        start = done["at"] + F.char_length(match["gap"])
-        end = start + F.char_length(match["found"])
-        value = F.regexp_extract(match["found"], pattern, 2) if kind == "assign" else match["found"]
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
+    def pair(match: Column, gap: Column) -> Column:
+        value = F.regexp_extract(match, pattern, 2) if kind == "assign" else match
+        return F.struct(F.char_length(gap).alias("gap"), F.char_length(match).alias("length"), value.alias("value"))
+    # The text after the last match has no match beside it.
+    pairs = F.filter(F.zip_with(found, F.split(text, pattern), pair), lambda p: p["value"].isNotNull())
+    listed = F.transform(pairs, lambda p, i: F.struct(F.lit(rank).alias("rank"), i.alias("number"), p["gap"].alias("gap"),
+                                                      p["length"].alias("length"), p["value"].alias("value")))
+    return F.when(text.rlike(pattern), listed).otherwise(F.array().cast(f"array<{MATCH}>"))
 
-    def locate(x: Column) -> Column:
-        pairs = F.zip_with(x["found"], F.slice(x["gaps"], 1, F.size(x["found"])), lambda f, g: F.struct(f.alias("found"), g.alias("gap")))
-        return F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), step)["spans"]
-    return F.when(text.rlike(pattern), F.transform(F.array(parts), locate)[0]).otherwise(none)
 
-
-def candidates(text: Column) -> Column:
-    """All candidate spans of a text, sorted by start, then kind."""
-    text = F.coalesce(text, F.lit(""))
-    spans = F.concat(*[_located(text, kind, rank) for rank, kind in enumerate(PATTERNS)])
-    return F.array_sort(F.filter(spans, lambda s: (s["kind"] != "assign") | (F.char_length(s["value"]) >= LEAST_ASSIGNED)))
+def candidates(found: DataFrame) -> DataFrame:
+    """One row per match in the arrays ``matches``, with its ``span``; places are running sums of gaps and lengths."""
+    each = found.select("row_number", "owner", "repository", F.explode("matches").alias("match"))
+    upto = Window.partitionBy("row_number", "match.rank").orderBy("match.number").rowsBetween(Window.unboundedPreceding, 0)
+    end, kinds = F.sum(F.col("match.gap") + F.col("match.length")).over(upto), F.array(*map(F.lit, PATTERNS))
+    each = each.withColumn("end", end)
+    span = F.struct((F.col("end") - F.col("match.length")).alias("start"), "match.rank", "end", F.get(kinds, "match.rank").alias("kind"), "match.value")
+    return (each.select("row_number", "owner", "repository", span.alias("span"), F.xxhash64("match.value").alias("secret"))
+            .where((F.col("span.kind") != "assign") | (F.char_length("span.value") >= LEAST_ASSIGNED)))
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -76,23 +75,25 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns one row per input row: ``row_doc``, ``row_text`` (hash of the text) and
     ``spans``, an array of start, end (code points, end exclusive), kind, value,
-    owners, repositories and status: ``copied`` (several owners have it), ``live``
-    (few have it and it looks random or chosen as a password) or ``weak``. A document counts as a repository
-    unless ``repository_col`` is given. Null and empty texts have no spans.
+    owners, repositories and status: ``copied`` (several owners or very many repositories have it), ``live``
+    (few have it and it looks random or chosen as a password) or ``weak``. Without ``repository_col`` a document counts as a repository,
+    and only owners tell copies: an owner may well repeat a live credential in many documents. Null and empty texts have no spans.
     """
+    text = F.coalesce(F.col(text_col), F.lit(""))
     found = stored(docs.select(
         F.monotonically_increasing_id().alias("row_number"), F.col(id_col).alias("row_doc"), text_hash(F.col(text_col)).alias("row_text"),
-        F.col(owner_col).alias("owner"), F.col(repository_col or id_col).alias("repository"), candidates(F.col(text_col)).alias("found")),
-        "secret-candidates")
-    each = found.select("row_number", "owner", "repository", F.explode("found").alias("span")).withColumn("secret", F.xxhash64("span.value"))
+        F.col(owner_col).alias("owner"), F.col(repository_col or id_col).alias("repository"),
+        F.concat(*[_matches(text, kind, rank) for rank, kind in enumerate(PATTERNS)]).alias("matches")), "secret-candidates")
+    each = candidates(found)
     counted = each.select("row_number", "span", "secret").join(ownership(each), "secret")
     value = F.col("span.value")
     random = (F.char_length(value) >= LIVE_LENGTH) & (F.size(F.array_distinct(F.split(value, ""))) >= LIVE_VARIETY)
     chosen = (F.col("span.kind") == "assign") & value.rlike(CHOSEN)
-    status = F.when(F.col("owners") >= COPIED_OWNERS, "copied").when(random | chosen, "live").otherwise("weak")
+    copied = (F.col("owners") >= COPIED_OWNERS) | (F.col("repositories") >= COPIED_REPOSITORIES if repository_col else F.lit(False))
+    status = F.when(copied, "copied").when(random | chosen, "live").otherwise("weak")
     judged = (counted.select("row_number", "span", "owners", "repositories", status.alias("status"))
               .where((F.col("span.kind") != NEEDS_COUNT) | (F.col("status") == "live")))
-    spans = judged.groupBy("row_number").agg(F.array_sort(F.collect_list(F.struct(
+    spans = judged.groupBy("row_number").agg(F.sort_array(F.collect_list(F.struct(
         "span.start", "span.rank", "span.end", "span.kind", "span.value", "owners", "repositories", "status"))).alias("spans"))
     none = F.array().cast(dict(spans.dtypes)["spans"])
     return found.join(spans, "row_number", "left").select("row_doc", "row_text", F.coalesce("spans", none).alias("spans"))

@@ -3,7 +3,9 @@
 A document keeps a segment tree over runs of its pre-tokens (the pieces that a
 byte-pair tokenizer encodes one by one). A node holds the characters and tokens below
 it. An edit re-encodes the runs it touches and what is needed around them until the
-old piece boundaries hold again, then updates the sums above.
+old piece boundaries hold again, then updates the sums above. Runs that have grown too
+long are split, and the tree is laid out anew when it has no room for them, which
+encodes nothing.
 """
 
 from __future__ import annotations
@@ -67,11 +69,19 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 def build(tokenizer: Tokenizer, text: str) -> tuple[list[int], list[int]]:
     """Segment tree of a text: node 1 is the root, node ``i`` sums ``2i`` and ``2i + 1``, the last half are the runs."""
     pieces = tokenizer.pieces.findall(text)
-    runs = [pieces[i:i + RUN] for i in range(0, len(pieces), RUN)]
+    return _tree(_runs([len(p) for p in pieces], [tokenizer.count(p) for p in pieces], RUN))
+
+
+def _runs(chars: list[int], tokens: list[int], size: int) -> list[tuple[int, int]]:
+    """Characters and tokens of each run of ``size`` pieces."""
+    return [(sum(chars[i:i + size]), sum(tokens[i:i + size])) for i in range(0, len(chars), size)]
+
+
+def _tree(runs: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
     size = 1 << max(0, len(runs) - 1).bit_length()
     chars, tokens = [0] * (2 * size), [0] * (2 * size)
-    for i, run in enumerate(runs):
-        chars[size + i], tokens[size + i] = sum(map(len, run)), sum(map(tokenizer.count, run))
+    for i, run in enumerate(runs, size):
+        chars[i], tokens[i] = run
     for i in range(size - 1, 0, -1):
         chars[i], tokens[i] = chars[2 * i] + chars[2 * i + 1], tokens[2 * i] + tokens[2 * i + 1]
     return chars, tokens
@@ -96,7 +106,7 @@ def edit(tokenizer: Tokenizer, text: str, chars: list[int], tokens: list[int], s
     # A piece may depend on one character after it, and the piece before on where it begins.
     first, begin = _run_at(chars, max(0, start - 2))
     last, stop = first, begin + chars[first]
-    at, count = begin, 0
+    at, sizes, counts = begin, [], []
     shift = len(changed) - len(text)
     for piece in tokenizer.pieces.finditer(changed, begin):
         while stop < end or stop + shift < at:
@@ -104,12 +114,21 @@ def edit(tokenizer: Tokenizer, text: str, chars: list[int], tokens: list[int], s
             stop += chars[last]
         if at == stop + shift and at >= start + len(new):
             break
-        count += tokenizer.count(piece[0])
+        sizes.append(len(piece[0]))
+        counts.append(tokenizer.count(piece[0]))
         at = piece.end()
     else:
         last = len(chars) - 1
-    for node in range(first, last + 1):
-        chars[node], tokens[node] = (at - begin, count) if node == first else (0, 0)
+    # A run may double before it is split, so that a split pays for many edits.
+    runs = _runs(sizes, counts, RUN if len(sizes) > 2 * RUN else 2 * RUN)
+    if len(runs) > last - first + 1:
+        before, after = range(len(chars) // 2, first), range(last + 1, len(chars))
+        kept = [[(chars[i], tokens[i]) for i in part if chars[i]] for part in (before, after)]
+        chars[:], tokens[:] = _tree(kept[0] + runs + kept[1])
+        return changed, at - begin
+    runs += [(0, 0)] * (last - first + 1 - len(runs))
+    for node, run in enumerate(runs, first):
+        chars[node], tokens[node] = run
     nodes = range(first, last + 1)
     while nodes[0] > 1:
         nodes = range(nodes[0] // 2, nodes[-1] // 2 + 1)

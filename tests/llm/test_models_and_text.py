@@ -126,3 +126,15 @@ def test_a_long_thread(spark):
     rows = [(1, 0, "line 0")] + [(1, i, f"> line {i - 1}\nline {i}") for i in range(1, 70)]
     got = reply_threads.reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
     assert {(r.message.turn, r.thread, r.depth) for r in got} == {(i, 0, i) for i in range(70)}
+
+
+def test_edits_in_one_place_stay_cheap(spark):
+    tokenizer = token_counts.load_tokenizer(spark, os.environ["TOKENIZER_DIR"]).value
+    text = "some words to begin with " * 40
+    chars, tokens = token_counts.build(tokenizer, text)
+    encoded = []
+    for _ in range(2000):
+        text, count = token_counts.edit(tokenizer, text, chars, tokens, 500, 500, " more words")
+        encoded.append(count)
+    assert (chars[1], tokens[1]) == (len(text), len(tokenizer.encoding.encode_ordinary(text)))
+    assert max(encoded[1000:]) <= 2000 and sum(encoded[-200:]) < 2 * sum(encoded[:200])
