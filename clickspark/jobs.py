@@ -258,6 +258,11 @@ def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.page_flow(load_events(spark, data_dir))
 
 
+def find_automated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that act faster than people do."""
+    return visitors.automated_sessions(load_events(spark, data_dir))
+
+
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the sessions before April how likely a purchase is at a session's start, and score the later ones."""
     return propensity.purchase_propensity(load_events(spark, data_dir), "2024-04-01 00:00:00", f"{new_work_dir(spark, 'propensity')}/model")

@@ -129,3 +129,41 @@ pairs AS (
 counted AS (SELECT from_page, to_page, count(*) AS transitions FROM pairs GROUP BY ALL)
 SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_page) AS share FROM counted
 """
+
+
+def automated_sessions(events: DataFrame, least_events: int = 20, gap_ms: int = 5000) -> DataFrame:
+    """Sessions of ``least_events`` or more rows whose median time between rows is below ``gap_ms``.
+
+    People pause between steps, crawlers do not. Repeated rows count in ``events`` and
+    ``share_of_events`` only.
+    """
+    hour = ["session_id", "hour"]
+    rows = events.select("*", _hour()).repartition(*hour).groupBy(*hour, *[c for c in events.columns if c != "session_id"]).agg(F.count("*").alias("copies"))
+    previous = F.lag("event_time").over(Window.partitionBy(*hour).orderBy("event_time"))
+    rows = rows.select(*hour, "event_time", "copies", previous.alias("previous"))
+    ends = rows.groupBy(*hour).agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("rows"), F.sum("copies").alias("events"))
+    before = F.lag("last").over(Window.partitionBy("session_id").orderBy("hour"))
+    ends = ends.withColumn("before", before)
+    totals = ends.groupBy("session_id").agg(F.sum("events").alias("events"), F.min("first").alias("first_event"), F.max("last").alias("last_event"),
+                                            F.sum("rows").alias("rows")).where(F.col("rows") >= least_events)
+    gaps = rows.select("session_id", "previous", "event_time").union(ends.select("session_id", "before", "first")).where("previous IS NOT NULL")
+    gap = (F.unix_micros("event_time") - F.unix_micros("previous")) / 1000
+    median = gaps.groupBy("session_id").agg(F.percentile(gap, 0.5).alias("median_gap_ms")).where(F.col("median_gap_ms") < gap_ms)
+    every = events.agg(F.count("*").alias("total"))
+    return (totals.join(median, "session_id").crossJoin(F.broadcast(every))  # one row
+            .select("session_id", "events", "first_event", "last_event", "median_gap_ms", (F.col("events") / F.col("total")).alias("share_of_events")))
+
+
+def without_automated_sessions(events: DataFrame, **limits) -> DataFrame:
+    """The events of all other sessions, for reports on what people do."""
+    return events.join(automated_sessions(events, **limits).select("session_id"), "session_id", "left_anti").select(*events.columns)
+
+
+AUTOMATED_SESSIONS_SQL = """
+WITH rows AS (SELECT *, count(*) AS copies FROM clickstream_events GROUP BY ALL),
+gaps AS (
+  SELECT *, (epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY session_id ORDER BY event_time)) / 1000.0 AS gap FROM rows)
+SELECT session_id, CAST(sum(copies) AS BIGINT) AS events, min(event_time) AS first_event, max(event_time) AS last_event,
+       quantile_cont(gap, 0.5) AS median_gap_ms, sum(copies) / (SELECT count(*) FROM clickstream_events) AS share_of_events
+FROM gaps GROUP BY session_id HAVING count(*) >= 20 AND quantile_cont(gap, 0.5) < 5000
+"""

@@ -61,6 +61,7 @@ CASES = {
     "attribute_revenue": visitors.ATTRIBUTE_REVENUE_SQL,
     "rolling_active_users": visitors.ROLLING_ACTIVE_USERS_SQL,
     "page_flow": visitors.PAGE_FLOW_SQL,
+    "find_automated_sessions": visitors.AUTOMATED_SESSIONS_SQL,
 }
 
 
