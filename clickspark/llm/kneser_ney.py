@@ -1,8 +1,8 @@
-"""Interpolated modified Kneser-Ney models over the characters of words.
+"""Interpolated modified Kneser-Ney models over pairs of words and the characters of words.
 
-Words are read as character sequences with a mark at each end, so the model knows
-rare and unseen words by their parts, and its table grows with the language rather
-than with the corpus. Several classes of text can share one model: each has its own
+A word is judged after the one before it (:mod:`clickspark.llm.word_context`), backing off
+to its spelling: words are read as character sequences with a mark at each end, so the
+model knows rare and unseen words by their parts. Several classes of text can share one model: each has its own
 counts for the longest sequences, all back off to the same shorter ones.
 
 Spark counts sequences over all texts and works out every probability by joining
@@ -25,12 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickspark.llm import word_context
 from clickspark.llm.tables import same_row, stored
 
 START, END = "\x02", "\x03"
 ORDER = 5
 #: Most sequences a broadcast model may hold (about 300 bytes each on a worker).
 MOST_SEQUENCES = 1_500_000
+#: Most pairs of words a broadcast model may hold (16 bytes each on a worker).
+MOST_PAIRS = 8_000_000
 
 
 def count_sequences(texts: DataFrame, words: Callable[[str], list[str]], classes: int, order: int = ORDER) -> DataFrame:
@@ -72,10 +75,7 @@ def _discounted(table: DataFrame, counts: list[str]) -> DataFrame:
         def discount(count: int, c: str = c) -> Column:
             value = F.lit(0.0)
             for n, row in seen.items():
-                n1, n2, n3, n4 = (max(1, row[f"{c}_{i}"]) for i in (1, 2, 3, 4))
-                some = n1 / (n1 + 2 * n2)
-                wanted = {1: 1 - 2 * some * n2 / n1, 2: 2 - 3 * some * n3 / n2, 3: 3 - 4 * some * n4 / n3}[count]
-                value = F.when(size == n, min(max(wanted, 0.1), count - 0.1)).otherwise(value)
+                value = F.when(size == n, word_context.discounts(*[row[f"{c}_{i}"] for i in (1, 2, 3, 4)])[count - 1]).otherwise(value)
             return value
         taken = F.when(F.col(c) >= 3, discount(3)).when(F.col(c) == 2, discount(2)).when(F.col(c) == 1, discount(1)).otherwise(0.0)
         total = F.greatest(F.sum(c).over(context), F.lit(1))
@@ -87,10 +87,10 @@ def _discounted(table: DataFrame, counts: list[str]) -> DataFrame:
 class Memo(dict):
     """Values of ``of`` for recent keys; emptied when it holds many."""
 
-    def __init__(self, of: Callable[[str], float]):
+    def __init__(self, of: Callable[[str], float | int]):
         self.of = of
 
-    def __missing__(self, key: str) -> float:
+    def __missing__(self, key: str) -> float | int:
         if len(self) > 400_000:
             self.clear()
         value = self[key] = self.of(key)
@@ -104,13 +104,15 @@ class Model:
     It travels as two Arrow tables and is indexed where it is first used. ``longest``
     has a ``gram``, and for each class the log-probability ``p<class>`` of its last
     character and ``rest<class>``, what its context leaves to shorter sequences;
-    ``shorter`` has the same for the sequences that all classes share.
+    ``shorter`` has the same for the sequences that all classes share; ``pairs`` has
+    what neighbouring words add.
     """
     order: int
     classes: int
     longest: pa.Table
     shorter: pa.Table
     letters: int
+    pairs: pa.Table | None = None
 
     def __getstate__(self) -> dict:
         return {name: self.__dict__[name] for name in self.__dataclass_fields__}
@@ -146,6 +148,28 @@ class Model:
     def contrasts(self) -> Memo:
         return Memo(self.contrast)
 
+    @cached_property
+    def hashes(self) -> Memo:
+        return Memo(word_context.word_hash)
+
+    @cached_property
+    def gains(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.pairs["key"].to_numpy(), self.pairs["gain"].to_numpy()
+
+    def context_gains(self, parts: list[str]) -> np.ndarray:
+        """What the word before adds to the log-probability (or contrast) of every word but the first."""
+        hashes = np.fromiter(map(self.hashes.__getitem__, parts), dtype=np.uint64, count=len(parts)).view(np.int64)
+        return word_context.look_up(*self.gains, hashes)
+
+    def spelled(self, words: DataFrame) -> DataFrame:
+        """(word, value) for distinct words: their :meth:`likelihood`."""
+        model = words.sparkSession.sparkContext.broadcast(self)
+
+        @F.pandas_udf("double")
+        def likelihood(each: pd.Series) -> pd.Series:
+            return pd.Series([model.value.likelihood(word) for word in each], dtype="float64")
+        return words.select("word", likelihood("word").alias("value"))
+
     def shared(self, gram: str) -> float:
         """Log-probability of the last character of a shorter sequence, after those before it."""
         known = self.low.get(gram)
@@ -197,6 +221,7 @@ class StoredModel:
     longest: DataFrame
     shorter: DataFrame
     letters: int
+    pairs: DataFrame | None = None
 
     def _shared(self, grams: DataFrame) -> DataFrame:
         """(suffix, below): :meth:`Model.shared` of all that follows the first character of each ``gram``."""
@@ -215,6 +240,9 @@ class StoredModel:
             levels = levels.union(level)
         return levels
 
+    def spelled(self, words: DataFrame) -> DataFrame:
+        return self._values(words, contrast=False)
+
     def _values(self, words: DataFrame, contrast: bool) -> DataFrame:
         """(word, value) for distinct words: their :meth:`Model.contrast` or :meth:`Model.likelihood`."""
         marked, size = F.concat(F.lit(START), "word", F.lit(END)), F.char_length("gram")
@@ -236,20 +264,29 @@ class StoredModel:
     def totals(self, docs: DataFrame, words: Callable[[str], list[str]], contrast: bool, **sums: Column) -> DataFrame:
         """Aggregates ``sums`` over the words of each (row_doc, row_text, text), from ``word``, its count ``n`` and its ``value``.
 
+        ``context_<name>`` is the same over neighbouring words and what the first adds to the second.
         Words are scored once each. Every input row is there; without words its sums are null.
         """
+        def neighbours(text: str) -> list[str]:
+            parts = words(text)
+            return list(map(" ".join, zip(parts, parts[1:], strict=False)))
         counts = stored(count_words(docs, words), "word-counts")
         values = stored(self._values(counts.select("word").distinct(), contrast), "word-values")
-        found = counts.join(values, "word").groupBy("row_doc", "row_text").agg(*[c.alias(name) for name, c in sums.items()])
+        pairs = word_context.join_gains(stored(count_words(docs, neighbours), "pair-counts"), self.pairs)
         rows = docs.drop("text")
-        return rows.join(found, same_row(rows, found), "left").select(*[rows[c] for c in rows.columns], *sums)
+        for prefix, each in (("", counts.join(values, "word")), ("context_", pairs)):
+            found = each.groupBy("row_doc", "row_text").agg(*[c.alias(prefix + name) for name, c in sums.items()])
+            rows = rows.join(found, same_row(rows, found), "left").select(*[rows[c] for c in rows.columns], *[prefix + name for name in sums])
+        return rows
 
 
-def fit(counts: DataFrame, classes: int, order: int = ORDER, most: int = MOST_SEQUENCES) -> Model | StoredModel | None:
-    """Work out the model from :func:`count_sequences`; None if nothing was counted.
+def fit(texts: DataFrame, words: Callable[[str], list[str]], classes: int, order: int = ORDER, most: int = MOST_SEQUENCES,
+        most_pairs: int = MOST_PAIRS) -> Model | StoredModel | None:
+    """Learn from (class int, text); None if there are no words.
 
-    With more than ``most`` sequences it stays stored.
+    With more than ``most`` sequences or ``most_pairs`` pairs of words the model stays stored.
     """
+    counts = count_sequences(texts, words, classes, order)
     counts = stored(counts, "sequence-counts")
     sizes = Counter({r["size"]: r["count"] for r in counts.groupBy(F.char_length("gram").alias("size")).count().collect()})
     if not sizes:
@@ -276,6 +313,13 @@ def fit(counts: DataFrame, classes: int, order: int = ORDER, most: int = MOST_SE
         "gram", *[F.log(F.col(f"share_{n}") + F.col(f"rest_{n}") * F.col("p")).alias(f"p{c}") for c, n in enumerate(names)],
         *[F.log(F.greatest(f"rest_{n}", F.lit(1e-12))).alias(f"rest{c}") for c, n in enumerate(names)])
     low = low.select("gram", F.log("p").alias("p"), F.log(F.greatest("rest_n", F.lit(1e-12))).alias("rest"))
-    if sum(sizes.values()) > most:
-        return StoredModel(order, classes, stored(top, "longest-probabilities"), stored(low, "shorter-logarithms"), letters)
-    return Model(order, classes, top.toArrow(), low.toArrow(), letters)
+    large = StoredModel(order, classes, stored(top, "longest-probabilities"), stored(low, "shorter-logarithms"), letters)
+    small = None
+    if sum(sizes.values()) <= most:
+        small = Model(order, classes, large.longest.toArrow(), large.shorter.toArrow(), letters)
+    pairs = word_context.count_pairs(texts, words, classes)
+    large.pairs = stored(word_context.pair_gains(pairs, classes, (small or large).spelled), "pair-gains")
+    if small is None or large.pairs.count() > most_pairs:
+        return large
+    small.pairs = word_context.to_lookup(large.pairs)
+    return small

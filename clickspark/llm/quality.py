@@ -29,7 +29,7 @@ def perplexity(model: Broadcast, text: Column) -> Column:
             parts = (text or "").split()
             if not parts:
                 return None
-            total = np.fromiter(map(likelihoods.__getitem__, parts), dtype=float, count=len(parts)).sum()
+            total = np.fromiter(map(likelihoods.__getitem__, parts), dtype=float, count=len(parts)).sum() + model.value.context_gains(parts).sum()
             return math.exp(-total / (sum(map(len, parts)) + len(parts)))
         return pd.Series([of(t) for t in texts], dtype="float64")
     return scored(text)
@@ -49,12 +49,14 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).alias("row_doc"), F.col(text_col).alias("text"))
     known = texts.join(broadcast_if_small(good, 5_000_000), F.col("row_doc") == F.col("trusted"))
     sets_threshold = F.pmod(F.xxhash64(F.lit("threshold"), "trusted"), F.lit(THRESHOLD_SHARE)) == 0
-    model = kneser_ney.fit(kneser_ney.count_sequences(known.where(~sets_threshold).withColumn("class", F.lit(0)), str.split, 1), 1)
+    model = kneser_ney.fit(known.where(~sets_threshold).withColumn("class", F.lit(0)), str.split, 1)
     rows = docs.select(F.col(id_col).alias("row_doc"), text_hash(F.col(text_col)).alias("row_text"), F.col(lang_col).alias("lang"),
                        F.col(text_col).alias("text"))
     if isinstance(model, kneser_ney.StoredModel):
         characters = F.sum(F.col("n") * (F.char_length("word") + 1))
-        scored = model.totals(rows, str.split, False, perplexity=F.exp(-F.sum(F.col("n") * F.col("value")) / characters))
+        scored = model.totals(rows, str.split, False, total=F.sum(F.col("n") * F.col("value")), characters=characters)
+        total = F.col("total") + F.coalesce("context_total", F.lit(0.0))
+        scored = scored.select("row_doc", "row_text", "lang", F.exp(-total / F.col("characters")).alias("perplexity"))
     else:
         score = perplexity(spark.sparkContext.broadcast(model), F.col("text")) if model else F.when(F.trim("text") != "", 1.0)
         scored = rows.select("row_doc", "row_text", "lang", score.alias("perplexity"))

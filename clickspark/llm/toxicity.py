@@ -2,7 +2,8 @@
 
 One model learns from toxic, one from ordinary labelled texts; both back off to the
 same shorter sequences, so that expressions too rare to judge weigh little. A word's
-evidence is the difference of its two log-likelihoods. A text's evidence, normalised
+evidence is the difference of its two log-likelihoods, by its spelling and by the word
+before it. A text's evidence, normalised
 by its length, is turned into a probability by a logistic regression on labelled texts
 that the models have not seen.
 """
@@ -59,18 +60,24 @@ class ToxicityModel:
 
 
 def features(models: Broadcast):
-    """Evidence of a text: of all words above chance by the root of their number, of the average word, and of the strongest."""
+    """Evidence of a text: of all words above chance by the root of their number, of the average word, and of the strongest.
+
+    The same three follow for what each word owes to the one before it.
+    """
     @F.pandas_udf("array<double>")
     def evidence(texts: pd.Series) -> pd.Series:
         contrasts = models.value.contrasts
 
         def of(text: str | None) -> list[float]:
             parts = words(text or "")
-            if not parts:
-                return [0.0, 0.0, 0.0]
             each = np.fromiter(map(contrasts.__getitem__, parts), dtype=float, count=len(parts))
+            return summary(each) + summary(models.value.context_gains(parts))
+
+        def summary(each: np.ndarray) -> list[float]:
+            if not len(each):
+                return [0.0, 0.0, 0.0]
             above = np.maximum(each - CHANCE, 0).sum()
-            return [float(np.log1p(above / len(parts) ** 0.5)), float(np.clip(each, -CHANCE, CHANCE).mean()),
+            return [float(np.log1p(above / len(each) ** 0.5)), float(np.clip(each, -CHANCE, CHANCE).mean()),
                     float(np.log1p(max(each.max(), 0.0)))]
         return pd.Series([of(t) for t in texts])
     return evidence
@@ -89,7 +96,8 @@ def with_evidence(docs: DataFrame, models: Broadcast | kneser_ney.StoredModel, i
     texts = rows.select("row_doc", "row_text", F.col(f"row.`{text_col}`").alias("text")).dropDuplicates(["row_doc", "row_text"])
     found = models.totals(texts, words, True, evidence=evidence)
     nothing = F.array(*[F.lit(0.0)] * 3)
-    return rows.join(found, same_row(rows, found), "left").select("row", F.coalesce("evidence", nothing).alias("evidence"))
+    return rows.join(found, same_row(rows, found), "left").select(
+        "row", F.concat(F.coalesce("evidence", nothing), F.coalesce("context_evidence", nothing)).alias("evidence"))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
@@ -103,7 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
              .join(broadcast_if_small(marks, 5_000_000), F.col("id") == F.col("labelled")))
     calibrates = F.pmod(F.xxhash64(F.lit("calibration"), "id"), F.lit(CALIBRATION_SHARE)) == 0
     share = marks.agg(F.avg("class")).first()[0] or 0.0
-    model = kneser_ney.fit(kneser_ney.count_sequences(known.where(~calibrates), words, 2), 2) if 0 < share < 1 else None
+    model = kneser_ney.fit(known.where(~calibrates), words, 2) if 0 < share < 1 else None
     if model is None:
         return ToxicityModel(None, constant=float(share))
     models = docs.sparkSession.sparkContext.broadcast(model) if isinstance(model, kneser_ney.Model) else model
