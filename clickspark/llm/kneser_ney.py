@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -153,13 +154,34 @@ class Model:
         return Memo(word_context.word_hash)
 
     @cached_property
-    def gains(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.pairs["key"].to_numpy(), self.pairs["gain"].to_numpy()
+    def gains(self) -> word_context.Lookup:
+        return word_context.Lookup(self.pairs)
 
     def context_gains(self, parts: list[str]) -> np.ndarray:
         """What the word before adds to the log-probability (or contrast) of every word but the first."""
         hashes = np.fromiter(map(self.hashes.__getitem__, parts), dtype=np.uint64, count=len(parts)).view(np.int64)
-        return word_context.look_up(*self.gains, hashes)
+        return self.gains(hashes)
+
+    def judge(self, texts: Iterable[list[str]], values: Memo) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the words of each text, their ``values`` and their :meth:`context_gains`. Short texts are looked up together."""
+        def together() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            parts = list(chain.from_iterable(waiting))
+            own, gains = np.fromiter(map(values.__getitem__, parts), dtype=float, count=len(parts)), self.context_gains(parts)
+            start = 0
+            for text in waiting:
+                end = start + len(text)
+                yield own[start:end], gains[start:max(start, end - 1)]
+                start = end
+            waiting.clear()
+        waiting: list[list[str]] = []
+        size = 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size > 50_000:
+                yield from together()
+                size = 0
+        yield from together()
 
     def spelled(self, words: DataFrame) -> DataFrame:
         """(word, value) for distinct words: their :meth:`likelihood`."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -23,15 +22,14 @@ def perplexity(model: Broadcast, text: Column) -> Column:
     """Perplexity per character of the text's words; null for a text without words."""
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        likelihoods = model.value.likelihoods
+        sizes = []
 
-        def of(text: str | None) -> float | None:
-            parts = (text or "").split()
-            if not parts:
-                return None
-            total = np.fromiter(map(likelihoods.__getitem__, parts), dtype=float, count=len(parts)).sum() + model.value.context_gains(parts).sum()
-            return math.exp(-total / (sum(map(len, parts)) + len(parts)))
-        return pd.Series([of(t) for t in texts], dtype="float64")
+        def parts(text: str | None) -> list[str]:
+            found = (text or "").split()
+            sizes.append(sum(map(len, found)) + len(found))
+            return found
+        totals = [own.sum() + gains.sum() for own, gains in model.value.judge(map(parts, texts), model.value.likelihoods)]
+        return pd.Series([math.exp(-total / size) if size else None for total, size in zip(totals, sizes, strict=True)], dtype="float64")
     return scored(text)
 
 

@@ -66,20 +66,14 @@ def features(models: Broadcast):
     """
     @F.pandas_udf("array<double>")
     def evidence(texts: pd.Series) -> pd.Series:
-        contrasts = models.value.contrasts
-
-        def of(text: str | None) -> list[float]:
-            parts = words(text or "")
-            each = np.fromiter(map(contrasts.__getitem__, parts), dtype=float, count=len(parts))
-            return summary(each) + summary(models.value.context_gains(parts))
-
         def summary(each: np.ndarray) -> list[float]:
             if not len(each):
                 return [0.0, 0.0, 0.0]
             above = np.maximum(each - CHANCE, 0).sum()
             return [float(np.log1p(above / len(each) ** 0.5)), float(np.clip(each, -CHANCE, CHANCE).mean()),
                     float(np.log1p(max(each.max(), 0.0)))]
-        return pd.Series([of(t) for t in texts])
+        judged = models.value.judge((words(t or "") for t in texts), models.value.contrasts)
+        return pd.Series([summary(own) + summary(gains) for own, gains in judged])
     return evidence
 
 

@@ -107,20 +107,36 @@ def word_hash(word: str) -> int:
 NO_WORD = np.array([word_hash("")], dtype=np.uint64).view(np.int64)
 
 
-def look_up(keys: np.ndarray, gains: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The gain of every word but the first, from the hashes of a text's words."""
-    context, word = hashes[:-1], hashes[1:]
-    found = np.zeros(len(context))
-    if not len(keys) or not len(context):
+class Lookup:
+    """Gains by the hashes of both words. Hashes are spread evenly, so their first bits lead close to a key's place."""
+
+    def __init__(self, table: pa.Table):
+        self.keys, self.gains = table["key"].to_numpy(), table["gain"].to_numpy()
+        self.bits = max(1, len(self.keys).bit_length() - 1)
+        firsts = np.arange(-2 ** (self.bits - 1), 2 ** (self.bits - 1), dtype=np.int64) << (64 - self.bits)
+        self.starts = np.minimum(np.searchsorted(self.keys, firsts), max(0, len(self.keys) - 1)).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of keys, and whether they are there."""
+        at, last = self.starts[(wanted >> (64 - self.bits)) + 2 ** (self.bits - 1)], len(self.keys) - 1
+        behind = np.flatnonzero((self.keys[at] < wanted) & (at < last))
+        while len(behind):
+            at[behind] += 1
+            behind = behind[(self.keys[at[behind]] < wanted[behind]) & (at[behind] < last)]
+        return at, self.keys[at] == wanted
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        """The gain of every word but the first, from the hashes of words in a row."""
+        context, word = hashes[:-1], hashes[1:]
+        found = np.zeros(len(context))
+        if not len(self.keys) or not len(context):
+            return found
+        at, there = self.find(context ^ (word >> 1))
+        found[there] = self.gains[at[there]]
+        missing = np.flatnonzero(~there)
+        at, there = self.find(context[missing] ^ (NO_WORD >> 1))
+        found[missing[there]] = self.gains[at[there]]
         return found
-    missing = np.arange(len(context))
-    for following in (word, np.broadcast_to(NO_WORD, word.shape)):
-        wanted = context[missing] ^ (following[missing] >> 1)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        there = keys[at] == wanted
-        found[missing[there]] = gains[at[there]]
-        missing = missing[~there]
-    return found
 
 
 def join_gains(counts: DataFrame, gains: DataFrame) -> DataFrame:
