@@ -6,9 +6,8 @@ model knows rare and unseen words by their parts. Several classes of text can sh
 counts for the longest sequences, all back off to the same shorter ones.
 
 Spark counts sequences over all texts and works out every probability by joining
-each order with the next shorter one. A small finished table is broadcast; a larger one
-stays stored, and words are scored by joining their sequences with it. Both give the
-same scores.
+each order with the next shorter one. A small finished model is broadcast whole; a larger one
+stays stored and is joined with the sequences of distinct words. Both give the same scores.
 """
 
 from __future__ import annotations
@@ -27,14 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.llm import word_context
-from clickspark.llm.tables import same_row, stored
+from clickspark.llm.tables import stored
 
 START, END = "\x02", "\x03"
 ORDER = 5
 #: Most sequences a broadcast model may hold (about 300 bytes each on a worker).
 MOST_SEQUENCES = 1_500_000
-#: Most pairs of words a broadcast model may hold (16 bytes each on a worker).
-MOST_PAIRS = 8_000_000
+#: Most pairs of words that each worker holds itself (16 bytes each); the workers of an executor share the files that have more.
+MOST_PAIRS = 4_000_000
 
 
 def count_sequences(texts: DataFrame, words: Callable[[str], list[str]], classes: int, order: int = ORDER) -> DataFrame:
@@ -97,12 +96,41 @@ class Memo(dict):
         value = self[key] = self.of(key)
         return value
 
+    def array(self, keys: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), dtype=float, count=len(keys))
+
+
+def hashed(words: list[str], hashes: Memo) -> np.ndarray:
+    return np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)).view(np.int64)
+
+
+def look_up(texts: Iterable[list[str]], *values: Callable[[list[str]], np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each text, what ``values`` give for its words, or for all but the first. Short texts are looked up together."""
+    def together() -> Iterator[tuple[np.ndarray, ...]]:
+        parts = list(chain.from_iterable(waiting))
+        found = [each(parts) for each in values]
+        start = 0
+        for text in waiting:
+            end = start + len(text)
+            yield tuple(each[start:max(start, end - len(parts) + len(each))] for each in found)
+            start = end
+        waiting.clear()
+    waiting: list[list[str]] = []
+    size = 0
+    for text in texts:
+        waiting.append(text)
+        size += len(text)
+        if size > 50_000:
+            yield from together()
+            size = 0
+    yield from together()
+
 
 @dataclass
 class Model:
     """A finished model: log-probabilities of a word's characters, by the sequences that end in them.
 
-    It travels as two Arrow tables and is indexed where it is first used. ``longest``
+    It travels as Arrow tables, or files for very many pairs, and is indexed where it is first used. ``longest``
     has a ``gram``, and for each class the log-probability ``p<class>`` of its last
     character and ``rest<class>``, what its context leaves to shorter sequences;
     ``shorter`` has the same for the sequences that all classes share; ``pairs`` has
@@ -113,7 +141,7 @@ class Model:
     longest: pa.Table
     shorter: pa.Table
     letters: int
-    pairs: pa.Table | None = None
+    pairs: word_context.Values | None = None
 
     def __getstate__(self) -> dict:
         return {name: self.__dict__[name] for name in self.__dataclass_fields__}
@@ -155,33 +183,15 @@ class Model:
 
     @cached_property
     def gains(self) -> word_context.Lookup:
-        return word_context.Lookup(self.pairs)
+        return self.pairs.lookup()
 
     def context_gains(self, parts: list[str]) -> np.ndarray:
         """What the word before adds to the log-probability (or contrast) of every word but the first."""
-        hashes = np.fromiter(map(self.hashes.__getitem__, parts), dtype=np.uint64, count=len(parts)).view(np.int64)
-        return self.gains(hashes)
-
-    def judge(self, texts: Iterable[list[str]], values: Memo) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For the words of each text, their ``values`` and their :meth:`context_gains`. Short texts are looked up together."""
-        def together() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            parts = list(chain.from_iterable(waiting))
-            own, gains = np.fromiter(map(values.__getitem__, parts), dtype=float, count=len(parts)), self.context_gains(parts)
-            start = 0
-            for text in waiting:
-                end = start + len(text)
-                yield own[start:end], gains[start:max(start, end - 1)]
-                start = end
-            waiting.clear()
-        waiting: list[list[str]] = []
-        size = 0
-        for text in texts:
-            waiting.append(text)
-            size += len(text)
-            if size > 50_000:
-                yield from together()
-                size = 0
-        yield from together()
+        return self.gains(hashed(parts, self.hashes))
+
+    def judge(self, texts: Iterable[list[str]], contrast: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        """For the words of each text, their :meth:`contrast` or :meth:`likelihood`, and their :meth:`context_gains`."""
+        return look_up(texts, (self.contrasts if contrast else self.likelihoods).array, self.context_gains)
 
     def spelled(self, words: DataFrame) -> DataFrame:
         """(word, value) for distinct words: their :meth:`likelihood`."""
@@ -226,24 +236,54 @@ class Model:
         return total
 
 
-def count_words(docs: DataFrame, words: Callable[[str], list[str]]) -> DataFrame:
-    """How often each word occurs in (row_doc, row_text, text), as (row_doc, row_text, word, n); equal rows count once."""
-    @F.pandas_udf("map<string,bigint>")
-    def counted(texts: pd.Series) -> pd.Series:
-        return pd.Series([dict(Counter(words(t or ""))) for t in texts], dtype="object")
-    each = docs.select("row_doc", "row_text", F.explode(counted("text")).alias("word", "n"))
-    return each.groupBy("row_doc", "row_text", "word").agg(F.max("n").alias("n"))
+@dataclass
+class JudgedWords:
+    """Values of all words of certain texts, worked out by a :class:`StoredModel`, and what neighbours add. Judges like a :class:`Model`."""
+    own: word_context.Values
+    pairs: word_context.Values
+
+    def __getstate__(self) -> dict:
+        return {name: self.__dict__[name] for name in self.__dataclass_fields__}
+
+    @cached_property
+    def hashes(self) -> Memo:
+        return Memo(word_context.word_hash)
+
+    @cached_property
+    def lookups(self) -> tuple[word_context.Lookup, word_context.Lookup]:
+        return self.own.lookup(), self.pairs.lookup()
+
+    def judge(self, texts: Iterable[list[str]], contrast: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        own, gains = self.lookups
+        return look_up(texts, lambda parts: own.single(hashed(parts, self.hashes)), lambda parts: gains(hashed(parts, self.hashes)))
+
+
+def distinct_words(docs: DataFrame, words: Callable[[str], list[str]]) -> DataFrame:
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[str] = set()
+        for batch in batches:
+            for text in batch["text"]:
+                seen.update(words(text or ""))
+                if len(seen) > 500_000:
+                    yield pd.DataFrame({"word": list(seen)})
+                    seen.clear()
+        yield pd.DataFrame({"word": pd.Series(list(seen), dtype="object")})
+    return docs.select("text").mapInPandas(found, "word string").distinct()
 
 
 @dataclass
 class StoredModel:
-    """A finished model too large to broadcast: the tables of :class:`Model`, stored, and joined with what is to be scored."""
+    """A finished model with too many sequences to broadcast: the tables of :class:`Model`, stored.
+
+    Each distinct word is scored once, by joining its sequences with them.
+    """
     order: int
     classes: int
     longest: DataFrame
     shorter: DataFrame
     letters: int
-    pairs: DataFrame | None = None
+    most_pairs: int
+    pairs: word_context.Values | None = None
 
     def _shared(self, grams: DataFrame) -> DataFrame:
         """(suffix, below): :meth:`Model.shared` of all that follows the first character of each ``gram``."""
@@ -283,30 +323,18 @@ class StoredModel:
             value = F.coalesce("p0", F.coalesce("rest0", F.lit(0.0)) + F.col("below"))
         return each.join(known.select("gram", value.alias("value")), "gram").groupBy("word").agg(F.sum("value").alias("value"))
 
-    def totals(self, docs: DataFrame, words: Callable[[str], list[str]], contrast: bool, **sums: Column) -> DataFrame:
-        """Aggregates ``sums`` over the words of each (row_doc, row_text, text), from ``word``, its count ``n`` and its ``value``.
-
-        ``context_<name>`` is the same over neighbouring words and what the first adds to the second.
-        Words are scored once each. Every input row is there; without words its sums are null.
-        """
-        def neighbours(text: str) -> list[str]:
-            parts = words(text)
-            return list(map(" ".join, zip(parts, parts[1:], strict=False)))
-        counts = stored(count_words(docs, words), "word-counts")
-        values = stored(self._values(counts.select("word").distinct(), contrast), "word-values")
-        pairs = word_context.join_gains(stored(count_words(docs, neighbours), "pair-counts"), self.pairs)
-        rows = docs.drop("text")
-        for prefix, each in (("", counts.join(values, "word")), ("context_", pairs)):
-            found = each.groupBy("row_doc", "row_text").agg(*[c.alias(prefix + name) for name, c in sums.items()])
-            rows = rows.join(found, same_row(rows, found), "left").select(*[rows[c] for c in rows.columns], *[prefix + name for name in sums])
-        return rows
+    def for_texts(self, texts: DataFrame, words: Callable[[str], list[str]], contrast: bool) -> JudgedWords:
+        """What is needed to judge the column ``text``, by :meth:`Model.contrast` or :meth:`Model.likelihood`."""
+        values = self._values(stored(distinct_words(texts, words), "distinct-words"), contrast)
+        values = stored(values.select(F.xxhash64("word").alias("key"), "value"), "word-values")
+        return JudgedWords(word_context.shipped(values, self.most_pairs), self.pairs)
 
 
 def fit(texts: DataFrame, words: Callable[[str], list[str]], classes: int, order: int = ORDER, most: int = MOST_SEQUENCES,
         most_pairs: int = MOST_PAIRS) -> Model | StoredModel | None:
     """Learn from (class int, text); None if there are no words.
 
-    With more than ``most`` sequences or ``most_pairs`` pairs of words the model stays stored.
+    With more than ``most`` sequences the model stays stored. More than ``most_pairs`` pairs of words travel as files.
     """
     counts = count_sequences(texts, words, classes, order)
     counts = stored(counts, "sequence-counts")
@@ -335,13 +363,12 @@ def fit(texts: DataFrame, words: Callable[[str], list[str]], classes: int, order
         "gram", *[F.log(F.col(f"share_{n}") + F.col(f"rest_{n}") * F.col("p")).alias(f"p{c}") for c, n in enumerate(names)],
         *[F.log(F.greatest(f"rest_{n}", F.lit(1e-12))).alias(f"rest{c}") for c, n in enumerate(names)])
     low = low.select("gram", F.log("p").alias("p"), F.log(F.greatest("rest_n", F.lit(1e-12))).alias("rest"))
-    large = StoredModel(order, classes, stored(top, "longest-probabilities"), stored(low, "shorter-logarithms"), letters)
+    large = StoredModel(order, classes, stored(top, "longest-probabilities"), stored(low, "shorter-logarithms"), letters, most_pairs)
     small = None
     if sum(sizes.values()) <= most:
         small = Model(order, classes, large.longest.toArrow(), large.shorter.toArrow(), letters)
     pairs = word_context.count_pairs(texts, words, classes)
-    large.pairs = stored(word_context.pair_gains(pairs, classes, (small or large).spelled), "pair-gains")
-    if small is None or large.pairs.count() > most_pairs:
-        return large
-    small.pairs = word_context.to_lookup(large.pairs)
-    return small
+    gains = stored(word_context.pair_keys(word_context.pair_gains(pairs, classes, (small or large).spelled)), "pair-gains")
+    model = small or large
+    model.pairs = word_context.shipped(gains, most_pairs)
+    return model

@@ -28,7 +28,7 @@ def perplexity(model: Broadcast, text: Column) -> Column:
             found = (text or "").split()
             sizes.append(sum(map(len, found)) + len(found))
             return found
-        totals = [own.sum() + gains.sum() for own, gains in model.value.judge(map(parts, texts), model.value.likelihoods)]
+        totals = [own.sum() + gains.sum() for own, gains in model.value.judge(map(parts, texts), False)]
         return pd.Series([math.exp(-total / size) if size else None for total, size in zip(totals, sizes, strict=True)], dtype="float64")
     return scored(text)
 
@@ -51,13 +51,9 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).alias("row_doc"), text_hash(F.col(text_col)).alias("row_text"), F.col(lang_col).alias("lang"),
                        F.col(text_col).alias("text"))
     if isinstance(model, kneser_ney.StoredModel):
-        characters = F.sum(F.col("n") * (F.char_length("word") + 1))
-        scored = model.totals(rows, str.split, False, total=F.sum(F.col("n") * F.col("value")), characters=characters)
-        total = F.col("total") + F.coalesce("context_total", F.lit(0.0))
-        scored = scored.select("row_doc", "row_text", "lang", F.exp(-total / F.col("characters")).alias("perplexity"))
-    else:
-        score = perplexity(spark.sparkContext.broadcast(model), F.col("text")) if model else F.when(F.trim("text") != "", 1.0)
-        scored = rows.select("row_doc", "row_text", "lang", score.alias("perplexity"))
+        model = model.for_texts(texts, str.split, False)
+    score = perplexity(spark.sparkContext.broadcast(model), F.col("text")) if model else F.when(F.trim("text") != "", 1.0)
+    scored = rows.select("row_doc", "row_text", "lang", score.alias("perplexity"))
     scored = stored(scored, "perplexities")
     judged = scored.join(broadcast_if_small(good.where(sets_threshold), 5_000_000), F.col("row_doc") == F.col("trusted"))
     quantile = F.percentile_approx("perplexity", TRUSTED_SHARE, 10_000)

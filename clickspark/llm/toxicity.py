@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.llm import kneser_ney
-from clickspark.llm.tables import broadcast_if_small, packed, same_row, stored
+from clickspark.llm.tables import broadcast_if_small, packed, stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Evidence of a word, in nats, that ordinary words reach by chance.
@@ -72,26 +72,16 @@ def features(models: Broadcast):
             above = np.maximum(each - CHANCE, 0).sum()
             return [float(np.log1p(above / len(each) ** 0.5)), float(np.clip(each, -CHANCE, CHANCE).mean()),
                     float(np.log1p(max(each.max(), 0.0)))]
-        judged = models.value.judge((words(t or "") for t in texts), models.value.contrasts)
+        judged = models.value.judge((words(t or "") for t in texts), True)
         return pd.Series([summary(own) + summary(gains) for own, gains in judged])
     return evidence
 
 
 def with_evidence(docs: DataFrame, models: Broadcast | kneser_ney.StoredModel, id_col: str, text_col: str) -> DataFrame:
     """Every row of ``docs`` as a struct ``row``, with the ``evidence`` of :func:`features`."""
-    rows = packed(docs, id_col, text_col)
-    if isinstance(models, Broadcast):
-        return rows.select("row", features(models)(F.col(f"row.`{text_col}`")).alias("evidence"))
-    n, value = F.col("n"), F.col("value")
-    size = F.sum(n)
-    evidence = F.array(F.log1p(F.sum(n * F.greatest(value - CHANCE, F.lit(0.0))) / F.sqrt(size)),
-                       F.sum(n * F.greatest(F.lit(-CHANCE), F.least(value, F.lit(CHANCE)))) / size,
-                       F.log1p(F.greatest(F.max(value), F.lit(0.0))))
-    texts = rows.select("row_doc", "row_text", F.col(f"row.`{text_col}`").alias("text")).dropDuplicates(["row_doc", "row_text"])
-    found = models.totals(texts, words, True, evidence=evidence)
-    nothing = F.array(*[F.lit(0.0)] * 3)
-    return rows.join(found, same_row(rows, found), "left").select(
-        "row", F.concat(F.coalesce("evidence", nothing), F.coalesce("context_evidence", nothing)).alias("evidence"))
+    if isinstance(models, kneser_ney.StoredModel):
+        models = docs.sparkSession.sparkContext.broadcast(models.for_texts(docs.select(F.col(text_col).alias("text")), words, True))
+    return packed(docs, id_col, text_col).select("row", features(models)(F.col(f"row.`{text_col}`")).alias("evidence"))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
