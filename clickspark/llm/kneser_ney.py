@@ -6,8 +6,8 @@ model knows rare and unseen words by their parts. Several classes of text can sh
 counts for the longest sequences, all back off to the same shorter ones.
 
 Spark counts sequences over all texts and works out every probability by joining
-each order with the next shorter one. A small finished model is broadcast whole; a larger one
-stays stored and is joined with the sequences of distinct words. Both give the same scores.
+each order with the next shorter one. The finished model is a table of values by hash, which
+workers hold themselves or, if it is large, share as files. Both give the same scores.
 """
 
 from __future__ import annotations
@@ -15,13 +15,12 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +29,8 @@ from clickspark.llm.tables import stored
 
 START, END = "\x02", "\x03"
 ORDER = 5
-#: Most sequences a broadcast model may hold (about 300 bytes each on a worker).
-MOST_SEQUENCES = 1_500_000
-#: Most pairs of words that each worker holds itself (16 bytes each); the workers of an executor share the files that have more.
+#: Most values of sequences, and of pairs of words, that each worker holds itself (15 bytes each); the workers of an executor share the files that have more.
+MOST_SEQUENCES = 4_000_000
 MOST_PAIRS = 4_000_000
 
 
@@ -84,257 +82,184 @@ def _discounted(table: DataFrame, counts: list[str]) -> DataFrame:
     return out
 
 
-class Memo(dict):
-    """Values of ``of`` for recent keys; emptied when it holds many."""
+#: What a value says of a sequence: how likely its last character is, or what it leaves to shorter ones, as a longest or a shared sequence.
+CHANCE, REST, SHARED_CHANCE, SHARED_REST = range(4)
+WEIGHTS = word_context.noise(64)
 
-    def __init__(self, of: Callable[[str], float | int]):
-        self.of = of
 
-    def __missing__(self, key: str) -> float | int:
-        if len(self) > 400_000:
-            self.clear()
-        value = self[key] = self.of(key)
-        return value
+def sequence_hashes(characters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, kind: int) -> np.ndarray:
+    """64-bit hashes of the sequences of so many ``characters`` from ``starts`` on."""
+    total = WEIGHTS[-1] * (sizes * 4 + kind).astype(np.uint64)
+    for i in range(int(sizes.max(initial=0))):
+        reach = np.minimum(starts + i, len(characters) - 1)
+        total += np.where(i < sizes, characters[reach], 0).astype(np.uint64) * WEIGHTS[i]
+    return word_context.mixed(total)
 
-    def array(self, keys: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, keys), dtype=float, count=len(keys))
 
+def read(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All characters of some texts, and where each text starts and how long it is."""
+    sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    return np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32), np.cumsum(sizes) - sizes, sizes
 
-def hashed(words: list[str], hashes: Memo) -> np.ndarray:
-    return np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)).view(np.int64)
 
+@dataclass
+class Sequences:
+    """Values of one kind, by sequence and class."""
+    kind: int
+    first: word_context.Lookup
+    contrast: word_context.Lookup | None
 
-def look_up(texts: Iterable[list[str]], *values: Callable[[list[str]], np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each text, what ``values`` give for its words, or for all but the first. Short texts are looked up together."""
-    def together() -> Iterator[tuple[np.ndarray, ...]]:
-        parts = list(chain.from_iterable(waiting))
-        found = [each(parts) for each in values]
-        start = 0
-        for text in waiting:
-            end = start + len(text)
-            yield tuple(each[start:max(start, end - len(parts) + len(each))] for each in found)
-            start = end
-        waiting.clear()
-    waiting: list[list[str]] = []
-    size = 0
-    for text in texts:
-        waiting.append(text)
-        size += len(text)
-        if size > 50_000:
-            yield from together()
-            size = 0
-    yield from together()
+    def get(self, gram: str, default: tuple[float, ...] | None = None) -> tuple[float, ...] | None:
+        wanted = sequence_hashes(*read([gram]), self.kind)
+        value, there = self.first.find(wanted)
+        if not there[0]:
+            return default
+        return (value[0],) if self.contrast is None else (value[0], value[0] + self.contrast.find(wanted)[0][0])
 
 
 @dataclass
 class Model:
     """A finished model: log-probabilities of a word's characters, by the sequences that end in them.
 
-    It travels as Arrow tables, or files for very many pairs, and is indexed where it is first used. ``longest``
-    has a ``gram``, and for each class the log-probability ``p<class>`` of its last
-    character and ``rest<class>``, what its context leaves to shorter sequences;
-    ``shorter`` has the same for the sequences that all classes share; ``pairs`` has
-    what neighbouring words add.
+    ``spelling`` has those of the first class, and what contexts leave to shorter sequences. ``contrasts`` has
+    what the second class has more, if there is one. ``pairs`` has what neighbouring words add.
     """
     order: int
-    classes: int
-    longest: pa.Table
-    shorter: pa.Table
     letters: int
+    spelling: word_context.Values | None
+    contrasts: word_context.Values | None
     pairs: word_context.Values | None = None
 
     def __getstate__(self) -> dict:
         return {name: self.__dict__[name] for name in self.__dataclass_fields__}
 
-    def _by_class(self, name: str) -> list[tuple[float, ...]]:
-        return list(zip(*[self.longest[f"{name}{c}"].to_pylist() for c in range(self.classes)], strict=True))
-
-    @cached_property
-    def top(self) -> dict[str, tuple[float, ...]]:
-        return dict(zip(self.longest["gram"].to_pylist(), self._by_class("p"), strict=True))
-
-    @cached_property
-    def top_rest(self) -> dict[str, tuple[float, ...]]:
-        return {g[:-1]: rest for g, rest in zip(self.longest["gram"].to_pylist(), self._by_class("rest"), strict=True)}
-
-    @cached_property
-    def low(self) -> dict[str, float]:
-        return dict(zip(self.shorter["gram"].to_pylist(), self.shorter["p"].to_pylist(), strict=True))
-
-    @cached_property
-    def low_rest(self) -> dict[str, float]:
-        return {g[:-1]: rest for g, rest in zip(self.shorter["gram"].to_pylist(), self.shorter["rest"].to_pylist(), strict=True)}
-
-    @cached_property
-    def unseen(self) -> float:
-        return self.low_rest[""] - math.log(self.letters)
-
     @cached_property
-    def likelihoods(self) -> Memo:
-        return Memo(self.likelihood)
+    def own(self) -> word_context.Lookup:
+        return self.spelling.lookup()
 
     @cached_property
-    def contrasts(self) -> Memo:
-        return Memo(self.contrast)
-
-    @cached_property
-    def hashes(self) -> Memo:
-        return Memo(word_context.word_hash)
+    def differences(self) -> word_context.Lookup | None:
+        return self.contrasts and self.contrasts.lookup()
 
     @cached_property
     def gains(self) -> word_context.Lookup:
         return self.pairs.lookup()
 
+    @property
+    def top(self) -> Sequences:
+        return Sequences(CHANCE, self.own, self.differences)
+
+    @property
+    def top_rest(self) -> Sequences:
+        return Sequences(REST, self.own, self.differences)
+
     def context_gains(self, parts: list[str]) -> np.ndarray:
         """What the word before adds to the log-probability (or contrast) of every word but the first."""
-        return self.gains(hashed(parts, self.hashes))
+        return self.gains.gains(word_context.word_hashes(parts))
+
+    def judge(self, texts: Iterable[list[str]], contrast: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For the words of each text, their :meth:`contrast` or :meth:`likelihood`, and their :meth:`context_gains`.
 
-    def judge(self, texts: Iterable[list[str]], contrast: bool) -> Iterator[tuple[np.ndarray, ...]]:
-        """For the words of each text, their :meth:`contrast` or :meth:`likelihood`, and their :meth:`context_gains`."""
-        return look_up(texts, (self.contrasts if contrast else self.likelihoods).array, self.context_gains)
+        Short texts are looked up together, and each of their words once.
+        """
+        def together() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            parts = list(chain.from_iterable(waiting))
+            hashes = word_context.word_hashes(parts)
+            numbers, distinct = pd.factorize(hashes)
+            places = np.empty(len(distinct), dtype=np.int64)
+            places[numbers] = np.arange(len(parts))
+            own, gains = self.values([parts[i] for i in places], contrast)[numbers], self.gains.gains(hashes)
+            start = 0
+            for text in waiting:
+                end = start + len(text)
+                yield own[start:end], gains[start:max(start, end - 1)]
+                start = end
+            waiting.clear()
+        waiting: list[list[str]] = []
+        size = 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size > 200_000:
+                yield from together()
+                size = 0
+        yield from together()
 
     def spelled(self, words: DataFrame) -> DataFrame:
         """(word, value) for distinct words: their :meth:`likelihood`."""
-        model = words.sparkSession.sparkContext.broadcast(self)
+        model = words.sparkSession.sparkContext.broadcast(replace(self, contrasts=None))
 
         @F.pandas_udf("double")
         def likelihood(each: pd.Series) -> pd.Series:
-            return pd.Series([model.value.likelihood(word) for word in each], dtype="float64")
+            return pd.Series(model.value.values(list(each), False))
         return words.select("word", likelihood("word").alias("value"))
 
+    def _shared(self, characters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Log-probabilities of the last characters of shorter sequences, after those before them."""
+        total, left = np.zeros(len(starts)), np.arange(len(starts))
+        nothing = self.own.find(sequence_hashes(characters, np.zeros(1, np.int64), np.zeros(1, np.int64), SHARED_REST))[0][0]
+        while len(left):
+            found, there = self.own.find(sequence_hashes(characters, starts, sizes, SHARED_CHANCE))
+            total[left] += found
+            left, starts, sizes = left[~there], starts[~there], sizes[~there]
+            total[left[sizes == 1]] += nothing - math.log(self.letters)
+            left, starts, sizes = left[sizes > 1], starts[sizes > 1], sizes[sizes > 1] - 1
+            total[left] += self.own.find(sequence_hashes(characters, starts, sizes, SHARED_REST))[0]
+            starts = starts + 1
+        return total
+
     def shared(self, gram: str) -> float:
         """Log-probability of the last character of a shorter sequence, after those before it."""
-        known = self.low.get(gram)
-        if known is not None:
-            return known
-        if len(gram) == 1:
-            return self.unseen
-        return self.low_rest.get(gram[:-1], 0.0) + self.shared(gram[1:])
-
-    def sequences(self, word: str) -> list[str]:
-        marked, order = START + word + END, self.order
-        return [marked[max(0, end - order):end] for end in range(2, len(marked) + 1)]
+        return float(self._shared(*read([gram]))[0])
+
+    def values(self, words: list[str], contrast: bool) -> np.ndarray:
+        """The :meth:`contrast` or :meth:`likelihood` of each word."""
+        if not words:
+            return np.zeros(0)
+        characters, begins, lengths = read([START + word + END for word in words])
+        each = np.zeros(len(characters))
+        for block in range(0, len(characters), 400_000):
+            at = np.arange(block, min(block + 400_000, len(characters)))
+            begin = begins[np.searchsorted(begins, at, "right") - 1]
+            at, begin = at[at > begin], begin[at > begin]
+            starts = np.maximum(begin, at - self.order + 1)
+            sizes = at - starts + 1
+            lookup = self.differences if contrast else self.own
+            found, there = lookup.find(sequence_hashes(characters, starts, sizes, CHANCE))
+            new, starts, sizes = np.flatnonzero(~there), starts[~there], sizes[~there] - 1
+            found[new] = lookup.find(sequence_hashes(characters, starts, sizes, REST))[0]
+            if not contrast:
+                found[new] += self._shared(characters, starts + 1, sizes)
+            each[at] = found
+        return np.add.reduceat(each, begins)
 
     def likelihood(self, word: str) -> float:
         """Log-probability of a word under the first class."""
-        total = 0.0
-        for gram in self.sequences(word):
-            known = self.top.get(gram)
-            total += known[0] if known else self.top_rest.get(gram[:-1], (0.0,))[0] + self.shared(gram[1:])
-        return total
+        return float(self.values([word], False)[0])
 
     def contrast(self, word: str) -> float:
         """Log-probability of a word under the second class less that under the first.
 
         Where a sequence is new to both, what they share cancels out.
         """
-        total = 0.0
-        for gram in self.sequences(word):
-            known = self.top.get(gram) or self.top_rest.get(gram[:-1])
-            if known:
-                total += known[1] - known[0]
-        return total
+        return float(self.values([word], True)[0])
 
 
-@dataclass
-class JudgedWords:
-    """Values of all words of certain texts, worked out by a :class:`StoredModel`, and what neighbours add. Judges like a :class:`Model`."""
-    own: word_context.Values
-    pairs: word_context.Values
-
-    def __getstate__(self) -> dict:
-        return {name: self.__dict__[name] for name in self.__dataclass_fields__}
-
-    @cached_property
-    def hashes(self) -> Memo:
-        return Memo(word_context.word_hash)
-
-    @cached_property
-    def lookups(self) -> tuple[word_context.Lookup, word_context.Lookup]:
-        return self.own.lookup(), self.pairs.lookup()
-
-    def judge(self, texts: Iterable[list[str]], contrast: bool) -> Iterator[tuple[np.ndarray, ...]]:
-        own, gains = self.lookups
-        return look_up(texts, lambda parts: own.single(hashed(parts, self.hashes)), lambda parts: gains(hashed(parts, self.hashes)))
-
-
-def distinct_words(docs: DataFrame, words: Callable[[str], list[str]]) -> DataFrame:
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[str] = set()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update(words(text or ""))
-                if len(seen) > 500_000:
-                    yield pd.DataFrame({"word": list(seen)})
-                    seen.clear()
-        yield pd.DataFrame({"word": pd.Series(list(seen), dtype="object")})
-    return docs.select("text").mapInPandas(found, "word string").distinct()
-
-
-@dataclass
-class StoredModel:
-    """A finished model with too many sequences to broadcast: the tables of :class:`Model`, stored.
-
-    Each distinct word is scored once, by joining its sequences with them.
-    """
-    order: int
-    classes: int
-    longest: DataFrame
-    shorter: DataFrame
-    letters: int
-    most_pairs: int
-    pairs: word_context.Values | None = None
-
-    def _shared(self, grams: DataFrame) -> DataFrame:
-        """(suffix, below): :meth:`Model.shared` of all that follows the first character of each ``gram``."""
-        size = F.char_length("gram")
-        suffixes = F.transform(F.sequence(F.lit(2), size), lambda start: F.substring("gram", start, F.lit(self.order)))
-        needed = stored(grams.select(F.explode(suffixes).alias("gram")).distinct(), "needed-sequences")
-        unseen = self.shorter.where(size == 1).first()["rest"] - math.log(self.letters)
-        known = self.shorter.select("gram", "p")
-        rests = self.shorter.select(F.substring("gram", F.lit(1), size - 1).alias("context"), "rest").dropDuplicates(["context"])
-        level = needed.where(size == 1).join(known, "gram", "left").select(F.col("gram").alias("suffix"), F.coalesce("p", F.lit(unseen)).alias("below"))
-        levels = level
-        for n in range(2, self.order):
-            level = (needed.where(size == n).join(known, "gram", "left").withColumn("context", F.substring("gram", 1, n - 1))
-                     .join(rests, "context", "left").withColumn("suffix", F.substring("gram", 2, n)).join(level, "suffix")
-                     .select(F.col("gram").alias("suffix"), F.coalesce("p", F.coalesce("rest", F.lit(0.0)) + F.col("below")).alias("below")))
-            levels = levels.union(level)
-        return levels
-
-    def spelled(self, words: DataFrame) -> DataFrame:
-        return self._values(words, contrast=False)
-
-    def _values(self, words: DataFrame, contrast: bool) -> DataFrame:
-        """(word, value) for distinct words: their :meth:`Model.contrast` or :meth:`Model.likelihood`."""
-        marked, size = F.concat(F.lit(START), "word", F.lit(END)), F.char_length("gram")
-        grams = F.transform(F.sequence(F.lit(2), F.char_length(marked)), lambda end: F.substring(
-            marked, F.greatest(F.lit(1), end - self.order + 1), F.least(end, F.lit(self.order))))
-        each = stored(words.select("word", F.explode(grams).alias("gram")), "word-sequences")
-        names = [f"rest{c}" for c in range(self.classes)]
-        rests = self.longest.select(F.substring("gram", F.lit(1), size - 1).alias("context"), *names).dropDuplicates(["context"])
-        distinct = each.select("gram").distinct()
-        known = (distinct.join(self.longest.drop(*names), "gram", "left").withColumn("context", F.substring("gram", F.lit(1), size - 1))
-                 .join(rests, "context", "left"))
-        if contrast:
-            value = F.coalesce(F.col("p1") - F.col("p0"), F.col("rest1") - F.col("rest0"), F.lit(0.0))
-        else:
-            known = known.withColumn("suffix", F.substring("gram", 2, self.order)).join(self._shared(distinct), "suffix")
-            value = F.coalesce("p0", F.coalesce("rest0", F.lit(0.0)) + F.col("below"))
-        return each.join(known.select("gram", value.alias("value")), "gram").groupBy("word").agg(F.sum("value").alias("value"))
-
-    def for_texts(self, texts: DataFrame, words: Callable[[str], list[str]], contrast: bool) -> JudgedWords:
-        """What is needed to judge the column ``text``, by :meth:`Model.contrast` or :meth:`Model.likelihood`."""
-        values = self._values(stored(distinct_words(texts, words), "distinct-words"), contrast)
-        values = stored(values.select(F.xxhash64("word").alias("key"), "value"), "word-values")
-        return JudgedWords(word_context.shipped(values, self.most_pairs), self.pairs)
+def keyed(*tables: tuple[DataFrame, int, Column, Column]) -> DataFrame:
+    """Values of sequences as (key, value), from tables with the kind of value, the sequence and the value itself."""
+    @F.pandas_udf("long")
+    def key(grams: pd.Series, kinds: pd.Series) -> pd.Series:
+        return pd.Series(sequence_hashes(*read(list(grams)), kinds.to_numpy()))
+    rows = [table.select(gram.alias("gram"), F.lit(kind).alias("kind"), value.alias("value")) for table, kind, gram, value in tables]
+    rows = [r if t[1] in (CHANCE, SHARED_CHANCE) else r.groupBy("gram", "kind").agg(F.first("value").alias("value")) for r, t in zip(rows, tables, strict=True)]
+    return stored(reduce(DataFrame.union, rows).select(key("gram", "kind").alias("key"), "value"), "sequence-values")
 
 
 def fit(texts: DataFrame, words: Callable[[str], list[str]], classes: int, order: int = ORDER, most: int = MOST_SEQUENCES,
-        most_pairs: int = MOST_PAIRS) -> Model | StoredModel | None:
+        most_pairs: int = MOST_PAIRS) -> Model | None:
     """Learn from (class int, text); None if there are no words.
 
-    With more than ``most`` sequences the model stays stored. More than ``most_pairs`` pairs of words travel as files.
+    More than ``most`` values of sequences, or ``most_pairs`` pairs of words, travel as files.
     """
     counts = count_sequences(texts, words, classes, order)
     counts = stored(counts, "sequence-counts")
@@ -363,12 +288,15 @@ def fit(texts: DataFrame, words: Callable[[str], list[str]], classes: int, order
         "gram", *[F.log(F.col(f"share_{n}") + F.col(f"rest_{n}") * F.col("p")).alias(f"p{c}") for c, n in enumerate(names)],
         *[F.log(F.greatest(f"rest_{n}", F.lit(1e-12))).alias(f"rest{c}") for c, n in enumerate(names)])
     low = low.select("gram", F.log("p").alias("p"), F.log(F.greatest("rest_n", F.lit(1e-12))).alias("rest"))
-    large = StoredModel(order, classes, stored(top, "longest-probabilities"), stored(low, "shorter-logarithms"), letters, most_pairs)
-    small = None
-    if sum(sizes.values()) <= most:
-        small = Model(order, classes, large.longest.toArrow(), large.shorter.toArrow(), letters)
+    top, low = stored(top, "longest-probabilities"), stored(low, "shorter-logarithms")
+    gram, context = F.col("gram"), F.substring("gram", F.lit(1), size - 1)
+    spelling = keyed((top, CHANCE, gram, F.col("p0")), (top, REST, context, F.col("rest0")),
+                     (low, SHARED_CHANCE, gram, F.col("p")), (low, SHARED_REST, context, F.col("rest")))
+    contrasts = None
+    if classes == 2:
+        contrasts = word_context.shipped(keyed((top, CHANCE, gram, F.col("p1") - F.col("p0")), (top, REST, context, F.col("rest1") - F.col("rest0"))), most)
+    model = Model(order, letters, word_context.shipped(spelling, most), contrasts)
     pairs = word_context.count_pairs(texts, words, classes)
-    gains = stored(word_context.pair_keys(word_context.pair_gains(pairs, classes, (small or large).spelled)), "pair-gains")
-    model = small or large
+    gains = stored(word_context.pair_keys(word_context.pair_gains(pairs, classes, model.spelled)), "pair-gains")
     model.pairs = word_context.shipped(gains, most_pairs)
     return model

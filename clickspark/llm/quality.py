@@ -50,8 +50,6 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     model = kneser_ney.fit(known.where(~sets_threshold).withColumn("class", F.lit(0)), str.split, 1)
     rows = docs.select(F.col(id_col).alias("row_doc"), text_hash(F.col(text_col)).alias("row_text"), F.col(lang_col).alias("lang"),
                        F.col(text_col).alias("text"))
-    if isinstance(model, kneser_ney.StoredModel):
-        model = model.for_texts(texts, str.split, False)
     score = perplexity(spark.sparkContext.broadcast(model), F.col("text")) if model else F.when(F.trim("text") != "", 1.0)
     scored = rows.select("row_doc", "row_text", "lang", score.alias("perplexity"))
     scored = stored(scored, "perplexities")

@@ -5,11 +5,15 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickspark.llm import kneser_ney, quality, toxicity, word_context
+from clickspark.llm.tables import stored
 
 # Words and texts are made up for the test.
 VERSES = ["the miller sings", "a grey heron waits", "under the old bridge", "nobody counts the boats", "rain falls on slate", "we carry bread home"]
@@ -82,3 +86,28 @@ def test_no_pairs(spark):
     texts = spark.createDataFrame([(0, "one"), (0, ""), (0, None)], "class int, text string")
     model = kneser_ney.fit(texts, str.split, 1)
     assert list(model.context_gains(["one", "one"])) == [0.0] and len(model.context_gains([])) == 0
+
+
+def test_large_models_keep_no_table_of_the_words_of_texts(spark, monkeypatch):
+    tables = []
+
+    def noted(df, name):
+        tables.append(set(df.columns))
+        return stored(df, name)
+    for module in (kneser_ney, quality):
+        monkeypatch.setattr(module, "stored", noted)
+    monkeypatch.setattr(kneser_ney, "fit", partial(kneser_ney.fit, most=10))
+    docs = spark.createDataFrame([(i, prose(random.Random(i)), "en") for i in range(40)], "doc_id long, text string, lang string")
+    assert quality.judge(docs, docs.select("doc_id").where("doc_id < 20")).where("perplexity > 1").count() == 40
+    assert tables and not any("word" in columns and columns & {"gram", "row_doc"} for columns in tables)
+
+
+def test_values_are_found_by_hash():
+    keys = np.sort(word_context.word_hashes([f"w{i}" for i in range(5000)]))
+    for count in (0, 1, 2, 3, 5000):
+        arrays = [np.zeros(size, kind) for size, kind in zip(
+            (2 ** max(1, count.bit_length() - 1) + 1, count, count), word_context.PARTS.values(), strict=True)]
+        parts = [pa.table({"key": part, "value": part / 7}) for part in (keys[:count // 3], keys[count // 3:count])]
+        values, there = word_context.Lookup(*arrays).fill(parts).find(keys)
+        assert list(there) == [i < count for i in range(5000)]
+        assert list(values) == [key / 7 if i < count else 0 for i, key in enumerate(keys)]
