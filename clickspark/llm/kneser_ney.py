@@ -42,7 +42,7 @@ def count_sequences(texts: DataFrame, words: Callable[[str], list[str]], classes
             for label, text in zip(batch["class"], batch["text"], strict=True):
                 if text:
                     totals[label].update(words(text))
-            if sum(map(len, totals)) > 1_000_000:
+            if sum(map(len, totals)) > 200_000:
                 yield from cut(totals)
         yield from cut(totals)
 

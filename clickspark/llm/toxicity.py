@@ -11,7 +11,7 @@ that the models have not seen.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -94,7 +94,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     model = kneser_ney.fit(known.where(~calibrates), words, 2) if 0 < share < 1 else None
     if model is None:
         return ToxicityModel(None, constant=float(share))
-    models = docs.sparkSession.sparkContext.broadcast(model)
+    models = docs.sparkSession.sparkContext.broadcast(replace(model, spelling=None))
     judged = stored(with_evidence(known.where(calibrates), models, "id", "text").select("row.class", "evidence"), "evidence")
     toxic, ordinary = judged.agg(F.count_if(F.col("class") == 1), F.count_if(F.col("class") == 0)).first()
     if not toxic or not ordinary:

@@ -111,3 +111,12 @@ def test_values_are_found_by_hash():
         values, there = word_context.Lookup(*arrays).fill(parts).find(keys)
         assert list(there) == [i < count for i in range(5000)]
         assert list(values) == [key / 7 if i < count else 0 for i, key in enumerate(keys)]
+
+
+def test_scoring_toxicity_holds_few_bytes_a_value(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, prose(rng) + " grobwix" * (i % 2), i % 2) for i in range(60)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic")).models.value
+    assert model.spelling is None
+    for held in (model.contrasts, model.pairs):
+        assert sum(array.nbytes for array in held.arrays) <= 16 * len(held.arrays[-1]) + 4
