@@ -74,8 +74,10 @@ FRAMES = ["Licensed under the {}.", "Licensed under {}.", "Released under the {}
 #: Lines with one of these may be notices of any licence, so they are no examples of ordinary text.
 CUES = ("licen", "gpl", "bsd", "mpl", "cc by", "cc-by", "cc0", "creative commons", "rights reserved", "copyright", "public domain")
 ORDINARY = "none"
-#: Ordinary lines to learn from: those with the smallest hashes. Fitting needs no more, so this bounds it.
-ORDINARY_LINES = 4000
+#: All ordinary lines together weigh as much as so many in training, and one in so many may pass for a notice.
+ORDINARY_WEIGHT = 4000
+#: Bounds of the least probability of a notice.
+LEAST, MOST = 0.5, 0.9
 FEATURES = 1 << 14
 #: Share of a template's words that a notice must have.
 RESEMBLANCE = 0.6
@@ -158,21 +160,32 @@ def _vectors(lines: DataFrame) -> DataFrame:
         lines.withColumn("grams", ngrams(words(F.col("line")))))
 
 
-def fit(lines: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """Train on the templates and ordinary lines; returns the model and the least probability of a notice."""
+def ordinary_lines(lines: DataFrame) -> DataFrame:
+    """Those that neither hold a cue nor are like a notice or licence text."""
+    short = F.broadcast(template_words(lines.sparkSession).where(F.size("name") > 0).drop("family"))
+    # A notice has all words of a name, so only lines with a first word are compared with the templates.
+    firsts = {name.lower().split()[0] for names in SHORT_NAMES.values() for name in names}
+    plain = (lines.where(~has_cue(F.col("line"))).withColumn("parts", words(F.col("line")))
+             .where(F.size(passages(F.col("parts"), body_grams(lines.sparkSession))) == 0)
+             .withColumn("named", F.arrays_overlap("parts", F.array(*map(F.lit, sorted(firsts))))))
+    return plain.join(short, F.col("named") & resembles(F.col("parts")), "left_anti").drop("parts", "named")
+
+
+def fit(lines: DataFrame, count: int) -> LogisticRegressionModel:
+    """Train on the templates, the licence texts and every ordinary one of ``count`` lines."""
     families = [ORDINARY, *NAMES]
     known = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    ordinary = (lines.select("line").where(~has_cue(F.col("line")))
-                .orderBy(F.xxhash64("line")).limit(ORDINARY_LINES).where(F.size(passages(words(F.col("line")), body_grams(lines.sparkSession))) == 0)
-                .withColumn("family", F.lit(ORDINARY)))
-    notices = templates(lines.sparkSession).drop("name").unionByName(pieces(lines.sparkSession))
-    short = F.broadcast(template_words(lines.sparkSession).where(F.size("name") > 0).drop("family"))
-    ordinary = ordinary.join(short, resembles(words(F.col("line"))), "left_anti")
-    rows = stored(notices.unionByName(ordinary).withColumn("label", known.cast("double")), "licence-examples")
-    model = LogisticRegression(featuresCol="vector", labelCol="label", family="multinomial", regParam=0.001, maxIter=40).fit(_vectors(rows))
-    judged = model.transform(_vectors(rows.where(F.col("family") == ORDINARY)))
-    reached = judged.agg(F.max(1 - vector_to_array("probability")[0])).first()[0] or 0.0
-    return model, max(0.5, min(0.9, reached))
+    notices = templates(lines.sparkSession).drop("name").unionByName(pieces(lines.sparkSession)).withColumn("weight", F.lit(1.0))
+    ordinary = ordinary_lines(lines.select("line")).select(
+        F.lit(ORDINARY).alias("family"), "line", F.lit(min(1.0, ORDINARY_WEIGHT / max(1, count))).alias("weight"))
+    rows = _vectors(notices.unionByName(ordinary)).select(known.cast("double").alias("label"), "weight", "vector")
+    return LogisticRegression(featuresCol="vector", labelCol="label", weightCol="weight", family="multinomial", regParam=0.001, maxIter=40).fit(rows)
+
+
+def least_probability(judged: DataFrame, count: int) -> float:
+    """What all but one in ``ORDINARY_WEIGHT`` ordinary lines stay below, from the likeliest notices (``notice``) of ``count`` lines."""
+    reached = ordinary_lines(judged).orderBy(F.desc("notice")).offset(count // ORDINARY_WEIGHT).select("notice").first()
+    return min(MOST, reached.notice) if reached else LEAST
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,9 +198,12 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     have none.
     """
     lines = paragraphs(docs, id_col, text_col)
-    model, least = fit(lines)
+    count = lines.count()
     probability = vector_to_array("probability")
-    judged = (model.transform(_vectors(lines)).where(1 - probability[0] >= least)
+    judged = stored(fit(lines, count).transform(_vectors(lines)).withColumn("notice", 1 - probability[0]).where(F.col("notice") >= LEAST)
+                    .select("row_doc", "row_text", "at", "line", "notice", probability.alias("probability")), "likely-notices")
+    probability = F.col("probability")
+    judged = (judged.where(F.col("notice") >= least_probability(judged, count))
               .select("row_doc", "row_text", "at", words(F.col("line")).alias("words"),
                       F.element_at(F.array(*map(F.lit, NAMES)), F.array_position(
                           F.slice(probability, 2, len(NAMES)), F.array_max(F.slice(probability, 2, len(NAMES)))).cast("int")).alias("family")))

@@ -81,6 +81,24 @@ def test_notices_without_the_word_licence_and_licence_texts(spark):
     assert {r.row_doc: r.licences for r in got if r.licences} == {1: ["Apache-2.0"], 2: ["MIT"], 4: ["BSD"], 5: ["MIT"], 6: ["BSD"], 7: ["ISC"]}
 
 
+def test_every_ordinary_line_is_learned_from(spark, monkeypatch):
+    # The prose is made up for the test.
+    lines = [f"{a} {b} walks over the river" for a in ("nobody", "somebody", "a heron") for b in range(40)]
+    seen = []
+
+    def noted(rows):
+        seen.append(rows)
+        return vectors(rows)
+    vectors = licences._vectors
+    monkeypatch.setattr(licences, "_vectors", noted)
+    monkeypatch.setattr(licences, "ORDINARY_WEIGHT", 30)
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert licences.find_licences(docs).where("notices > 0").count() == 0
+    ordinary = seen[0].where(F.col("family") == licences.ORDINARY)
+    assert sorted(r.line for r in ordinary.collect()) == sorted(lines)
+    assert ordinary.agg(F.sum("weight")).first()[0] == pytest.approx(30)
+
+
 def test_counts_after_edits_equal_a_new_encoding(spark):
     tokenizer = token_counts.load_tokenizer(spark, os.environ["TOKENIZER_DIR"]).value
     rng = random.Random(11)
