@@ -1,9 +1,10 @@
 """Licence notices in texts, by a logistic regression on word n-grams.
 
 The classifier learns licence families from short notices and licence texts, and an
-ordinary class from lines of the corpus. It reads every line. A line counts as a notice
-only if its probability is above what ordinary lines reach and if it resembles a template
-of the predicted family or is a passage of a licence text.
+ordinary class from lines of the corpus. It reads every line: the words and pairs that
+notices have, and the number of all others. A line counts as a notice only if its
+probability is above what ordinary lines reach and if it resembles a template of the
+predicted family or is a passage of a licence text.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +79,6 @@ ORDINARY = "none"
 ORDINARY_WEIGHT = 4000
 #: Bounds of the least probability of a notice.
 LEAST, MOST = 0.5, 0.9
-FEATURES = 1 << 14
 #: Share of a template's words that a notice must have.
 RESEMBLANCE = 0.6
 #: Share of a line's words and pairs that a licence text must have, and the least words of such a line.
@@ -99,8 +99,9 @@ def ngrams(parts: Column) -> Column:
 
 
 def has_cue(line: Column) -> Column:
-    folded = F.lower(line)
-    return reduce(lambda a, b: a | b, [F.contains(folded, F.lit(cue)) for cue in CUES])
+    def any_cue(folded: Column) -> Column:
+        return reduce(lambda a, b: a | b, [F.contains(folded, F.lit(cue)) for cue in CUES])
+    return F.transform(F.array(F.lower(line)), any_cue)[0]
 
 
 def templates(spark: SparkSession) -> DataFrame:
@@ -114,10 +115,10 @@ def template_words(spark: SparkSession) -> DataFrame:
     return templates(spark).select("family", words(F.col("line")).alias("template"), words(F.col("name")).alias("name"))
 
 
-def resembles(parts: Column) -> Column:
-    """Whether a line, given by its words, is like the ``template`` beside it and has its ``name``."""
-    shared = F.size(F.array_intersect(parts, "template")) / F.size(F.array_distinct("template"))
-    return (shared >= RESEMBLANCE) & (F.size(F.array_except("name", parts)) == 0)
+def resembles(template: Column, name: Column) -> Column:
+    """Whether a line, given by its ``known`` words, is like a template and has its name."""
+    shared = F.size(F.array_intersect("known", template)) / F.size(F.array_distinct(template))
+    return (shared >= RESEMBLANCE) & (F.size(F.array_except(name, F.col("known"))) == 0)
 
 
 def pieces(spark: SparkSession) -> DataFrame:
@@ -136,17 +137,31 @@ def body_grams(spark: SparkSession) -> dict[str, Column]:
     return {r.family: F.array(*map(F.lit, r.grams)) for r in rows}
 
 
-def passages(parts: Column, known_grams: dict[str, Column]) -> Column:
-    """Families whose licence texts have the line, given by its words; those that have most of it."""
-    def shares(grams: Column) -> Column:
-        return F.array(*[F.struct((F.size(F.array_intersect(grams, own)) / F.size(grams)).alias("share"), F.lit(family).alias("family"))
-                         for family, own in known_grams.items()])
+def notice_grams(spark: SparkSession) -> list[str]:
+    """Words and pairs of all templates and licence texts, a fixed set."""
+    lines = templates(spark).select("line").unionByName(pieces(spark).select("line"))
+    return sorted(r.gram for r in lines.select(F.explode(ngrams(words(F.col("line")))).alias("gram")).distinct().collect())
+
+
+def with_known(lines: DataFrame) -> DataFrame:
+    """Adds the number of words (``words``), that of different words and pairs (``grams``), and those that notices have (``known``)."""
+    in_notices = notice_grams(lines.sparkSession)
+    return (lines.withColumn("parts", words(F.col("line"))).withColumn("own", F.array_distinct(ngrams(F.col("parts"))))
+            .select(*lines.columns, F.size("parts").alias("words"), F.size("own").alias("grams"),
+                    F.filter("own", lambda gram: gram.isin(in_notices)).alias("known")))
+
+
+def passages(body_grams: dict[str, Column]) -> Column:
+    """Families whose licence texts have the line, given by its ``known`` words and pairs; those that have most of it."""
+    shares = F.array(*[F.struct((F.size(F.array_intersect("known", own)) / F.col("grams")).alias("share"), F.lit(family).alias("family"))
+                       for family, own in body_grams.items()])
 
     def best(found: Column) -> Column:
         most = F.array_max(found)["share"]
         return F.transform(F.filter(found, lambda x: (x["share"] >= PASSAGE) & (x["share"] == most)), lambda x: x["family"])
-    known = F.transform(F.transform(F.array(F.array_distinct(ngrams(parts))), shares), best)[0]
-    return F.when(F.size(parts) >= PASSAGE_WORDS, known).otherwise(F.array().cast("array<string>"))
+    # No licence text has more of a line than all notices together, so most lines need no comparison.
+    possible = (F.col("words") >= PASSAGE_WORDS) & (F.size("known") / F.col("grams") >= PASSAGE)
+    return F.when(possible, F.transform(F.array(shares), best)[0]).otherwise(F.array().cast("array<string>"))
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -155,36 +170,42 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.posexplode(F.split(text_col, r"[\r\n]+")).alias("at", "line")).where(F.trim("line") != "")
 
 
-def _vectors(lines: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="vector").transform(
-        lines.withColumn("grams", ngrams(words(F.col("line")))))
+def is_ordinary(spark: SparkSession) -> Column:
+    """Whether a line neither holds a cue nor is like a notice or licence text."""
+    rows = template_words(spark).where(F.size("name") > 0).collect()  # a fixed table of some 150 rows
+    short = F.array(*[F.struct(F.lit(r.template).alias("template"), F.lit(r.name).alias("name")) for r in rows])
+    # A notice has all words of a name, so only lines with a first word are compared with the templates.
+    named = F.exists("known", lambda gram: gram.isin(sorted({r.name[0] for r in rows})))
+    like_notice = F.when(named, F.exists(short, lambda x: resembles(x["template"], x["name"]))).otherwise(False)
+    return ~has_cue(F.col("line")) & (F.size(passages(body_grams(spark))) == 0) & ~like_notice
 
 
-def ordinary_lines(lines: DataFrame) -> DataFrame:
-    """Those that neither hold a cue nor are like a notice or licence text."""
-    short = F.broadcast(template_words(lines.sparkSession).where(F.size("name") > 0).drop("family"))
-    # A notice has all words of a name, so only lines with a first word are compared with the templates.
-    firsts = {name.lower().split()[0] for names in SHORT_NAMES.values() for name in names}
-    plain = (lines.where(~has_cue(F.col("line"))).withColumn("parts", words(F.col("line")))
-             .where(F.size(passages(F.col("parts"), body_grams(lines.sparkSession))) == 0)
-             .withColumn("named", F.arrays_overlap("parts", F.array(*map(F.lit, sorted(firsts))))))
-    return plain.join(short, F.col("named") & resembles(F.col("parts")), "left_anti").drop("parts", "named")
+def examples(lines: DataFrame, count: int) -> DataFrame:
+    """The templates, the licence texts and all ``count`` lines, with the ``family`` to learn; null for lines that may be notices."""
+    spark = lines.sparkSession
+    notices = templates(spark).drop("name").unionByName(pieces(spark)).withColumn("weight", F.lit(1.0))
+    rows = notices.unionByName(lines.withColumn("weight", F.lit(min(1.0, ORDINARY_WEIGHT / max(1, count)))), allowMissingColumns=True)
+    return with_known(rows).withColumn("family", F.coalesce("family", F.when(is_ordinary(spark), ORDINARY)))
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    """Adds ``vector``: which words and pairs of notices a line has, and how many others."""
+    counts = CountVectorizerModel.from_vocabulary(notice_grams(rows.sparkSession), inputCol="known", outputCol="has").setBinary(True)
+    return VectorAssembler(inputCols=["has", "others"], outputCol="vector").transform(
+        counts.transform(rows).withColumn("others", F.col("grams") - F.size("known"))).drop("has", "others")
 
 
-def fit(lines: DataFrame, count: int) -> LogisticRegressionModel:
-    """Train on the templates, the licence texts and every ordinary one of ``count`` lines."""
-    families = [ORDINARY, *NAMES]
-    known = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    notices = templates(lines.sparkSession).drop("name").unionByName(pieces(lines.sparkSession)).withColumn("weight", F.lit(1.0))
-    ordinary = ordinary_lines(lines.select("line")).select(
-        F.lit(ORDINARY).alias("family"), "line", F.lit(min(1.0, ORDINARY_WEIGHT / max(1, count))).alias("weight"))
-    rows = _vectors(notices.unionByName(ordinary)).select(known.cast("double").alias("label"), "weight", "vector")
-    return LogisticRegression(featuresCol="vector", labelCol="label", weightCol="weight", family="multinomial", regParam=0.001, maxIter=40).fit(rows)
+def fit(rows: DataFrame) -> LogisticRegressionModel:
+    """Train on all rows that have a ``family``."""
+    known = F.array_position(F.array(*map(F.lit, [ORDINARY, *NAMES])), F.col("family")) - 1
+    labelled = rows.where(F.col("family").isNotNull()).select(known.cast("double").alias("label"), "weight", "vector")
+    return LogisticRegression(featuresCol="vector", labelCol="label", weightCol="weight", family="multinomial", regParam=0.001, maxIter=40).fit(labelled)
 
 
 def least_probability(judged: DataFrame, count: int) -> float:
     """What all but one in ``ORDINARY_WEIGHT`` ordinary lines stay below, from the likeliest notices (``notice``) of ``count`` lines."""
-    reached = ordinary_lines(judged).orderBy(F.desc("notice")).offset(count // ORDINARY_WEIGHT).select("notice").first()
+    ordinary = judged.where(F.col("family") == ORDINARY)
+    reached = ordinary.orderBy(F.desc("notice")).offset(count // ORDINARY_WEIGHT).select("notice").first()
     return min(MOST, reached.notice) if reached else LEAST
 
 
@@ -199,17 +220,17 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     lines = paragraphs(docs, id_col, text_col)
     count = lines.count()
+    read = stored(_vectors(examples(lines, count)).drop("line"), "line-words")
     probability = vector_to_array("probability")
-    judged = stored(fit(lines, count).transform(_vectors(lines)).withColumn("notice", 1 - probability[0]).where(F.col("notice") >= LEAST)
-                    .select("row_doc", "row_text", "at", "line", "notice", probability.alias("probability")), "likely-notices")
-    probability = F.col("probability")
-    judged = (judged.where(F.col("notice") >= least_probability(judged, count))
-              .select("row_doc", "row_text", "at", words(F.col("line")).alias("words"),
-                      F.element_at(F.array(*map(F.lit, NAMES)), F.array_position(
-                          F.slice(probability, 2, len(NAMES)), F.array_max(F.slice(probability, 2, len(NAMES)))).cast("int")).alias("family")))
-    notices = (judged.withColumn("passage", passages(F.col("words"), body_grams(docs.sparkSession)))
+    judged = stored(fit(read).transform(read.where(F.col("at").isNotNull())).withColumn("notice", 1 - probability[0])
+                    .where(F.col("notice") >= LEAST).withColumn("probability", probability).drop("vector", "rawPrediction", "prediction"), "likely-notices")
+    likeliest = F.slice("probability", 2, len(NAMES))
+    judged = judged.where(F.col("notice") >= least_probability(judged, count)).withColumn(
+        "family", F.element_at(F.array(*map(F.lit, NAMES)), F.array_position(likeliest, F.array_max(likeliest)).cast("int")))
+    notices = (judged.withColumn("passage", passages(body_grams(docs.sparkSession)))
                .join(F.broadcast(template_words(docs.sparkSession)), "family")  # a fixed table of some 330 rows
-               .groupBy("row_doc", "row_text", "at", "family", "passage").agg(F.max(resembles(F.col("words"))).alias("resembles")))
+               .groupBy("row_doc", "row_text", "at", "family", "passage")
+               .agg(F.max(resembles(F.col("template"), F.col("name"))).alias("resembles")))
     confirmed = F.col("resembles") | (F.size("passage") > 0)
     named = F.when(F.col("resembles"), F.col("family")).when(F.size("passage") == 1, F.get("passage", F.lit(0)))
     found = notices.groupBy("row_doc", "row_text").agg(

@@ -99,6 +99,25 @@ def test_every_ordinary_line_is_learned_from(spark, monkeypatch):
     assert ordinary.agg(F.sum("weight")).first()[0] == pytest.approx(30)
 
 
+def test_lines_become_vectors_once_and_of_what_notices_have(spark, monkeypatch):
+    # The prose is made up for the test.
+    long_line = " ".join(f"word{i}" for i in range(500)) + " under the river"
+    seen = []
+
+    def noted(rows):
+        seen.append(vectors(rows))
+        return seen[-1]
+    vectors = licences._vectors
+    monkeypatch.setattr(licences, "_vectors", noted)
+    docs = spark.createDataFrame([(1, long_line), (2, "Released under the MIT License.")], "doc_id long, text string")
+    assert {r.row_doc: r.licences for r in licences.find_licences(docs).collect()} == {1: [], 2: ["MIT"]}
+    assert len(seen) == 1
+    row = seen[0].where(F.col("line") == long_line).first()
+    assert sorted(row.known) == ["the", "under", "under the"]
+    assert row.vector.numNonzeros() == 4  # these three, and the number of all others
+    assert row.vector[row.vector.size - 1] == 503 + 502 - 3
+
+
 def test_counts_after_edits_equal_a_new_encoding(spark):
     tokenizer = token_counts.load_tokenizer(spark, os.environ["TOKENIZER_DIR"]).value
     rng = random.Random(11)
