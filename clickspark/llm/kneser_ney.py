@@ -186,13 +186,14 @@ class Model:
         yield from together()
 
     def spelled(self, words: DataFrame) -> DataFrame:
-        """(word, value) for distinct words: their :meth:`likelihood`."""
+        """Rows with a ``word``, and its :meth:`likelihood` as ``value``."""
         model = words.sparkSession.sparkContext.broadcast(replace(self, contrasts=None))
 
         @F.pandas_udf("double")
         def likelihood(each: pd.Series) -> pd.Series:
-            return pd.Series(model.value.values(list(each), False))
-        return words.select("word", likelihood("word").alias("value"))
+            numbers, distinct = pd.factorize(each)
+            return pd.Series(model.value.values(list(distinct), False)[numbers])
+        return words.withColumn("value", likelihood("word"))
 
     def _shared(self, characters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Log-probabilities of the last characters of shorter sequences, after those before them."""

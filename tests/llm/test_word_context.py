@@ -120,3 +120,25 @@ def test_scoring_toxicity_holds_few_bytes_a_value(spark):
     assert model.spelling is None
     for held in (model.contrasts, model.pairs):
         assert sum(array.nbytes for array in held.arrays) <= 16 * len(held.arrays[-1]) + 4
+
+
+def test_values_pass_the_driver_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(word_context, "SLICE", 100, raising=False)
+    sizes, fill = [], word_context.Lookup.fill
+
+    def noted(self, parts):
+        return fill(self, (sizes.append(len(part)) or part for part in parts))
+    monkeypatch.setattr(word_context.Lookup, "fill", noted)
+    keys = word_context.word_hashes([f"w{i}" for i in range(1000)])
+    rows = spark.createDataFrame([(int(key), float(i)) for i, key in enumerate(keys)], "key long, value double")
+    values, there = word_context.shipped(rows, 5000).lookup().find(keys)
+    assert there.all() and list(values) == list(range(1000))
+    assert sum(sizes) == 1000 and max(sizes) < 200
+
+
+def test_pairs_meet_one_table_of_contexts(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(word_context, "broadcast_if_small", lambda table: sent.append(table.columns) or table)
+    texts = spark.createDataFrame([(i % 2, prose(random.Random(i))) for i in range(20)], "class int, text string")
+    model = kneser_ney.fit(texts, str.split, 2)
+    assert len(sent) == 1 and model.context_gains(["miller", "sings"])[0] != 0
